@@ -29,6 +29,11 @@ def data_root() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_root() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
 @pytest.fixture(scope="session")
 def small_root() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
