@@ -82,3 +82,15 @@ def test_replayed_batch_overwrites_itself(spark, data_root, tmp_path):
 ])
 def test_stream_jobs_equal_batch(spark, duck, data_root, name, sql):
     assert_same_rows(getattr(S, name)(spark, data_root), duck, sql)
+
+
+def test_analytic_run(spark, small_root):
+    from lakeforge.plans.studies import web_log_analytic_run
+
+    rows = web_log_analytic_run(spark, small_root).collect()
+    raw = {r.report: r for r in rows if r.source == "raw"}
+    rolled = {r.report: r for r in rows if r.source == "rollup"}
+    assert len(raw) == 5 and len(rolled) == 4
+    for name, r in rolled.items():
+        assert r.rows_out == raw[name].rows_out
+        assert r.rows_read <= raw[name].rows_read
