@@ -114,3 +114,11 @@ def import_product_csv(spark: SparkSession, csv_path: str, parquet_path: str, ta
     appended = spark.read.parquet(batch)
     appended.write.mode("append").parquet(target)
     return appended
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DECIMAL_PRECISION_VIOLATIONS_SQL = """
+SELECT product_id, price FROM shop_products
+WHERE price IS NOT NULL AND (price * 100 != floor(price * 100) OR abs(price) >= 100000000000)
+"""
