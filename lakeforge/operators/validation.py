@@ -78,26 +78,35 @@ def keep_lowest_seq(df: DataFrame, rule: str, key: Sequence[str], seq: str) -> D
     return out.drop("_keep_seq", *[f"_k_{k}" for k in key])
 
 
-def reject_repeats(df: DataFrame, rule: str, key: Sequence[str]) -> DataFrame:
-    """Tag every alive row whose non-null ``key`` occurs on more than one alive row."""
-    key = list(key)
-    repeated = (df.where(alive()).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-                .where("_n > 1").select(*[F.col(k).alias(f"_r_{k}") for k in key], F.lit(True).alias("_rep")))
-    cond = [F.col(k) == F.col(f"_r_{k}") for k in key]
-    joined = df.join(repeated, cond, "left")
-    out = reject_where(joined, rule, F.coalesce(F.col("_rep"), F.lit(False)))
-    return out.drop("_rep", *[f"_r_{k}" for k in key])
-
+def mark_clashes(df: DataFrame, flag: str, key: Sequence[str], existing: DataFrame | None = None) -> DataFrame:
+    """Add boolean ``flag``: the alive row's non-null ``key`` is stored in ``existing`` or repeats among alive rows.
 
-def reject_known(df: DataFrame, rule: str, key: Sequence[str], existing: DataFrame) -> DataFrame:
-    """Tag alive rows whose ``key`` already exists in ``existing``."""
+    Both tests run in one aggregation over the alive keys and the stored keys,
+    so several such flags can be combined into one rule on the same survivors.
+    """
     key = list(key)
-    known = (existing.select(*key).where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in key)))
-             .distinct().select(*[F.col(k).alias(f"_e_{k}") for k in key], F.lit(True).alias("_known")))
-    cond = [F.col(k) == F.col(f"_e_{k}") for k in key]
-    joined = df.join(known, cond, "left")
-    out = reject_where(joined, rule, F.coalesce(F.col("_known"), F.lit(False)))
-    return out.drop("_known", *[f"_e_{k}" for k in key])
+    present = F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in key))
+    keys = df.where(alive() & present).select(*key, F.lit(1).alias("_batch"), F.lit(0).alias("_stored"))
+    if existing is not None:
+        keys = keys.unionByName(existing.where(present).select(*key, F.lit(0).alias("_batch"),
+                                                               F.lit(1).alias("_stored")))
+    clashing = (keys.groupBy(*key).agg(F.sum("_batch").alias("_nb"), F.max("_stored").alias("_ns"))
+                .where((F.col("_nb") > 1) | ((F.col("_nb") > 0) & (F.col("_ns") > 0)))
+                .select(*[F.col(k).alias(f"_c_{k}") for k in key], F.lit(True).alias("_clash")))
+    cond = [F.col(k) == F.col(f"_c_{k}") for k in key]
+    joined = df.join(clashing, cond, "left")
+    return (joined.withColumn(flag, alive() & F.coalesce(F.col("_clash"), F.lit(False)))
+            .drop("_clash", *[f"_c_{k}" for k in key]))
+
+
+def reject_flagged(df: DataFrame, rule: str, flags: Sequence[str], extra: Column | None = None) -> DataFrame:
+    """Tag alive rows with any of the boolean ``flags`` (or ``extra``) set, then drop the flags."""
+    cond = F.lit(False)
+    for f in flags:
+        cond = cond | F.col(f)
+    if extra is not None:
+        cond = cond | F.coalesce(extra, F.lit(False))
+    return reject_where(df, rule, cond).drop(*flags)
 
 
 def require_parent(df: DataFrame, rule: str, fk: str, parent: DataFrame, pk: str = "id") -> DataFrame:

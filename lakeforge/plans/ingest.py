@@ -23,8 +23,8 @@ from lakeforge.functions.dates import DEFAULT_AS_OF, as_of_ntz
 from lakeforge.functions.text import EMAIL_PATTERN, whole_match
 from lakeforge.operators.ordinal import materialize, offset_keys
 from lakeforge.operators.validation import (
-    OUTCOME, conform, keep_lowest_seq, log_outcomes, outcome_counts, reject_known,
-    reject_repeats, reject_where, require_columns, require_parent, require_text)
+    OUTCOME, conform, keep_lowest_seq, log_outcomes, mark_clashes, outcome_counts,
+    reject_flagged, reject_where, require_columns, require_parent, require_text)
 from lakeforge.session import use_utc, work_path
 from lakeforge.sources.tables import read_table
 
@@ -55,12 +55,11 @@ def book_rules(batch: DataFrame, books: DataFrame, authors: DataFrame,
                                           & (F.col("copies_available") <= F.col("total_copies"))))
     df = keep_lowest_seq(df, "duplicate_isbn", ["isbn"], seq)
     df = require_parent(df, "missing_parent", "author_id", authors)
-    df = reject_known(df, QUARANTINED, ["isbn"], books)
-    df = reject_known(df, QUARANTINED, ["author_id", "title", "publication_year"], books)
-    df = reject_repeats(df, QUARANTINED, ["isbn"])
-    df = reject_repeats(df, QUARANTINED, ["author_id", "title", "publication_year"])
-    return reject_where(df, QUARANTINED, (F.col("total_copies") < 1) | (F.length("title") > 255)
-                        | (F.length("isbn") > 20) | (F.length("genre") > 100))
+    df = mark_clashes(df, "_isbn_clash", ["isbn"], books)
+    df = mark_clashes(df, "_title_clash", ["author_id", "title", "publication_year"], books)
+    return reject_flagged(df, QUARANTINED, ["_isbn_clash", "_title_clash"],
+                          (F.col("total_copies") < 1) | (F.length("title") > 255)
+                          | (F.length("isbn") > 20) | (F.length("genre") > 100))
 
 
 def reader_rules(batch: DataFrame, readers: DataFrame, seq: str = "seq") -> DataFrame:
@@ -68,10 +67,10 @@ def reader_rules(batch: DataFrame, readers: DataFrame, seq: str = "seq") -> Data
     df = keep_lowest_seq(df, "duplicate_row", list(READER_FIELDS), seq)
     df = reject_where(df, "bad_email", ~whole_match("email", EMAIL_PATTERN))
     df = require_text(df, "missing_or_blank", ["first_name", "last_name"], ["first_name", "last_name"])
-    df = reject_known(df, QUARANTINED, ["email"], readers)
-    df = reject_repeats(df, QUARANTINED, ["email"])
-    return reject_where(df, QUARANTINED, (F.length("first_name") > 100) | (F.length("last_name") > 100)
-                        | (F.length("email") > 255))
+    df = mark_clashes(df, "_email_clash", ["email"], readers)
+    return reject_flagged(df, QUARANTINED, ["_email_clash"],
+                          (F.length("first_name") > 100) | (F.length("last_name") > 100)
+                          | (F.length("email") > 255))
 
 
 def author_rules(batch: DataFrame, authors: DataFrame | None = None, seq: str = "seq") -> DataFrame:
@@ -79,11 +78,9 @@ def author_rules(batch: DataFrame, authors: DataFrame | None = None, seq: str =
     df = keep_lowest_seq(df, "duplicate_row", list(AUTHOR_FIELDS), seq)
     df = df.withColumn("birth_date", F.try_to_date("birth_date", "yyyy-M-d"))
     df = require_text(df, "missing_or_blank", list(AUTHOR_FIELDS), ["first_name", "last_name"])
-    key = ["first_name", "last_name", "birth_date"]
-    if authors is not None:
-        df = reject_known(df, QUARANTINED, key, authors)
-    df = reject_repeats(df, QUARANTINED, key)
-    return reject_where(df, QUARANTINED, (F.length("first_name") > 100) | (F.length("last_name") > 100))
+    df = mark_clashes(df, "_name_clash", ["first_name", "last_name", "birth_date"], authors)
+    return reject_flagged(df, QUARANTINED, ["_name_clash"],
+                          (F.length("first_name") > 100) | (F.length("last_name") > 100))
 
 
 def loan_rules(batch: DataFrame, books: DataFrame, readers: DataFrame, loans: DataFrame | None = None,
@@ -96,10 +93,8 @@ def loan_rules(batch: DataFrame, books: DataFrame, readers: DataFrame, loans: Da
     df = reject_where(df, "not_past_due", ~(F.col("due_date").cast("timestamp") < cutoff))
     df = require_parent(df, "missing_book", "book_id", books)
     df = require_parent(df, "missing_reader", "reader_id", readers)
-    key = ["reader_id", "book_id"]
-    if loans is not None:
-        df = reject_known(df, QUARANTINED, key, loans)
-    return reject_repeats(df, QUARANTINED, key)
+    df = mark_clashes(df, "_pair_clash", ["reader_id", "book_id"], loans)
+    return reject_flagged(df, QUARANTINED, ["_pair_clash"])
 
 
 # ---------------------------------------------------------------- writing a batch

@@ -35,13 +35,12 @@ def keep_first(rows, key, outcome, rule):
             seen.add(k)
 
 
-def repeats(rows, key, outcome, rule):
+def repeated(rows, key, outcome):
+    """Seqs of alive rows whose non-null key occurs on more than one alive row."""
     from collections import Counter
     alive = [r for r in rows if outcome[r["seq"]] is None and None not in key(r)]
     c = Counter(key(r) for r in alive)
-    for r in alive:
-        if c[key(r)] > 1:
-            outcome[r["seq"]] = rule
+    return {r["seq"] for r in alive if c[key(r)] > 1}
 
 
 def model_books(batch, books, authors):
@@ -71,14 +70,12 @@ def model_books(batch, books, authors):
             out[r["seq"]] = "missing_parent"
     isbns = {b.isbn for b in books}
     triples = {(b.author_id, b.title, b.publication_year) for b in books}
+    rep = repeated(rows, lambda r: (r["isbn"],), out) | repeated(
+        rows, lambda r: (r["author_id"], r["title"], r["publication_year"]), out)
     for r in rows:
-        if out[r["seq"]] is None and (r["isbn"] in isbns
-                                      or (r["author_id"], r["title"], r["publication_year"]) in triples):
-            out[r["seq"]] = "quarantined"
-    repeats(rows, lambda r: (r["isbn"],), out, "quarantined")
-    repeats(rows, lambda r: (r["author_id"], r["title"], r["publication_year"]), out, "quarantined")
-    for r in rows:
-        if out[r["seq"]] is None and (r["total_copies"] < 1 or len(r["title"]) > 255
+        if out[r["seq"]] is None and (r["isbn"] in isbns or r["seq"] in rep
+                                      or (r["author_id"], r["title"], r["publication_year"]) in triples
+                                      or r["total_copies"] < 1 or len(r["title"]) > 255
                                       or len(r["isbn"]) > 20 or len(r["genre"]) > 100):
             out[r["seq"]] = "quarantined"
     return out
@@ -96,13 +93,10 @@ def model_readers(batch, readers):
         if out[r["seq"]] is None and (blank(r["first_name"]) or blank(r["last_name"])):
             out[r["seq"]] = "missing_or_blank"
     emails = {x.email for x in readers}
+    rep = repeated(rows, lambda r: (r["email"],), out)
     for r in rows:
-        if out[r["seq"]] is None and r["email"] in emails:
-            out[r["seq"]] = "quarantined"
-    repeats(rows, lambda r: (r["email"],), out, "quarantined")
-    for r in rows:
-        if out[r["seq"]] is None and (len(r["first_name"]) > 100 or len(r["last_name"]) > 100
-                                      or len(r["email"]) > 255):
+        if out[r["seq"]] is None and (r["email"] in emails or r["seq"] in rep or len(r["first_name"]) > 100
+                                      or len(r["last_name"]) > 100 or len(r["email"]) > 255):
             out[r["seq"]] = "quarantined"
     return out
 
@@ -152,6 +146,21 @@ def test_missing_column_fails(spark):
         I.reader_rules(df, df)
 
 
+def test_quarantine_judges_one_survivor_set(spark):
+    # Made-up batch: row 1 reuses a stored ISBN; row 2 shares row 1's title key but not its ISBN.
+    batch = spark.createDataFrame([
+        (1, "T", "5", "ISBN-1", "2000", "g", "1", "1"),
+        (2, "T", "5", "ISBN-2", "2000", "g", "1", "1"),
+        (3, "U", "5", "ISBN-3", "2000", "g", "1", "1"),
+    ], "seq bigint, title string, author_id string, isbn string, publication_year string, genre string, "
+       "copies_available string, total_copies string")
+    books = spark.createDataFrame([(9, "ISBN-1", 7, "Z", 1990)],
+                                  "id bigint, isbn string, author_id bigint, title string, publication_year int")
+    authors = spark.createDataFrame([(5, None)], "id bigint, deleted_at timestamp_ntz")
+    got = {r.seq: r._outcome for r in I.book_rules(batch, books, authors).collect()}
+    assert got == {1: "quarantined", 2: "quarantined", 3: None}
+
+
 def test_blank_names_and_emails(spark):
     # Made-up submissions exercising blanks, a no-break space and a trailing CR.
     batch = spark.createDataFrame([
