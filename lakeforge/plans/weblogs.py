@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.dates import as_of_ts, day_start, hour_start, status_class, utc_date
+from lakeforge.operators.ordinal import materialize
 from lakeforge.session import use_utc
 from lakeforge.sources.tables import read_table
 
@@ -129,13 +130,13 @@ def hourly_active_users_approx(spark: SparkSession, root: str, as_of: dt.datetim
 
     One sketch per hour is merged from per-task partial sketches, so no user
     list is shuffled. Small hours, where a sketch's collisions would show,
-    are recounted exactly: the sketch marks them (at most one row per hour of
-    the week, a proven bound, so the hour list is broadcast) and only their
-    rows are deduplicated.
+    are recounted exactly: the per-hour estimates (at most one row per hour of
+    the week, a proven bound, so they are broadcast) are written once and mark
+    the hours whose rows are deduplicated in a second scan.
     """
     week = _last_week(spark, root, as_of).select(hour_start("timestamp").alias("hour"), "user_id")
-    sketch = week.groupBy("hour").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate"))
+    sketch = materialize(week.groupBy("hour").agg(
+        F.approx_count_distinct("user_id", rsd).alias("estimate")), "hourly_sketch")
     small = sketch.where(F.col("estimate") < exact_below).select("hour")
     exact = (week.join(F.broadcast(small), "hour", "left_semi")
              .groupBy("hour").agg(F.count_distinct("user_id").alias("exact")))
