@@ -34,17 +34,14 @@ def unique_violations(df: DataFrame, table: str, key: Sequence[str], id_col: str
 
 
 def row_rule_violations(df: DataFrame, table: str, rules: dict[str, Column], id_col: str = "id") -> DataFrame:
-    """``rules`` maps a column to a predicate that must hold; a null predicate passes."""
-    parts = [
-        df.where(~F.coalesce(pred, F.lit(True))).select(
-            F.lit(table).alias("table_name"), F.lit(f"row:{col}").alias("rule_name"),
-            F.col(id_col).alias("row_id"))
-        for col, pred in rules.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """``rules`` maps a column to a predicate that must hold; a null predicate passes.
+
+    All rules of a table are evaluated in one scan: each row yields the names
+    of the rules it breaks, which are then exploded into one row per breach.
+    """
+    broken = F.array(*[F.when(~F.coalesce(pred, F.lit(True)), F.lit(f"row:{col}")) for col, pred in rules.items()])
+    return (df.select(F.col(id_col).alias("row_id"), F.explode(F.array_compact(broken)).alias("rule_name"))
+            .select(F.lit(table).alias("table_name"), "rule_name", "row_id"))
 
 
 def not_null_and_length(col: str, limit: int | None = None) -> Column:

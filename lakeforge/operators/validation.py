@@ -127,3 +127,9 @@ def log_outcomes(tagged: DataFrame, name: str) -> None:
     if log.isEnabledFor(logging.INFO):
         for row in outcome_counts(tagged).collect():
             log.info("%s: %s %d rows", name, row.outcome, row.row_count)
+
+
+def apply_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
+    """Add each column of ``defaults`` that ``df`` lacks; columns the batch supplies are kept."""
+    missing = {c: v for c, v in defaults.items() if c not in df.columns}
+    return df.withColumns(missing) if missing else df

@@ -23,7 +23,7 @@ from lakeforge.functions.dates import DEFAULT_AS_OF, as_of_ntz
 from lakeforge.functions.text import EMAIL_PATTERN, whole_match
 from lakeforge.operators.ordinal import materialize, offset_keys
 from lakeforge.operators.validation import (
-    OUTCOME, conform, keep_lowest_seq, log_outcomes, mark_clashes, outcome_counts,
+    OUTCOME, apply_defaults, conform, keep_lowest_seq, log_outcomes, mark_clashes, outcome_counts,
     reject_flagged, reject_where, require_columns, require_parent, require_text)
 from lakeforge.session import use_utc, work_path
 from lakeforge.sources.tables import read_table
@@ -113,7 +113,7 @@ def ingest(tagged: DataFrame, existing: DataFrame | None, stamp: dict, table_col
     batch = materialize(tagged, f"{name}-batch")
     log_outcomes(batch, name)
     accepted = offset_keys(batch.where(F.col(OUTCOME).isNull()), seq, existing, "id", "id")
-    accepted = accepted.withColumns(stamp)
+    accepted = apply_defaults(accepted, stamp)
     accepted.select(*table_columns).write.mode("append").parquet(target)
     rejected = batch.where(F.col(OUTCOME).isNotNull()).withColumnRenamed(OUTCOME, "rule")
     return Ingested(accepted.select(*output_columns), rejected, outcome_counts(batch), target)
