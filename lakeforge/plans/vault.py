@@ -93,16 +93,22 @@ class Vault:
 # ---------------------------------------------------------------- hubs
 
 def hub_candidates(tables: dict[str, DataFrame], hub: str) -> DataFrame:
-    """Distinct business keys of a hub with the first source table that holds each."""
+    """Distinct business keys of a hub with the first source table that holds each.
+
+    Keys are grouped in their stored type with an integer source rank, so the
+    aggregation is a hash aggregation; text and hashes are made per distinct key.
+    """
+    sources = HUB_SOURCES[hub]
     parts = [tables[s.table].where(F.col(s.column).isNotNull())
-             .select(key_text(s.column).alias("business_key"),
-                     F.struct(F.lit(i).alias("rank"), F.lit(s.table).alias("table")).alias("_src"))
-             for i, s in enumerate(HUB_SOURCES[hub])]
+             .select(F.col(s.column).alias("_key"), F.lit(i).alias("_rank"))
+             for i, s in enumerate(sources)]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return (union.groupBy("business_key").agg(F.min("_src").alias("_src"))
-            .select("business_key", F.col("_src.table").alias("record_source")))
+    names = F.array(*[F.lit(s.table) for s in sources])
+    return (union.groupBy("_key").agg(F.min("_rank").alias("_rank"))
+            .select(F.col("_key").cast("string").alias("business_key"),
+                    F.element_at(names, F.col("_rank") + 1).alias("record_source")))
 
 
 def load_hubs(vault: Vault, tables: dict[str, DataFrame], as_of: dt.datetime | None = None) -> DataFrame:
@@ -125,8 +131,8 @@ def load_hubs(vault: Vault, tables: dict[str, DataFrame], as_of: dt.datetime | N
 def satellite_snapshot(tables: dict[str, DataFrame], satellite: str) -> DataFrame:
     table, key, attr = SATELLITE_SOURCES[satellite]
     rows = tables[table].where(F.col(key).isNotNull() & F.col(attr).isNotNull())
-    return (rows.groupBy(key_text(key).alias("_key")).agg(F.min(F.col(attr).cast("string")).alias("value"))
-            .select(F.md5("_key").alias("hash_key"), "value"))
+    return (rows.groupBy(F.col(key).alias("_key")).agg(F.min(F.col(attr).cast("string")).alias("value"))
+            .select(F.md5(key_text("_key")).alias("hash_key"), "value"))
 
 
 def load_satellites(vault: Vault, tables: dict[str, DataFrame], as_of: dt.datetime | None = None) -> DataFrame:
@@ -166,7 +172,8 @@ def load_satellites(vault: Vault, tables: dict[str, DataFrame], as_of: dt.dateti
 def link_candidates(tables: dict[str, DataFrame], link: str) -> DataFrame:
     table, order_key, other_key, _ = LINK_SOURCES[link]
     pairs = (tables[table].where(F.col(order_key).isNotNull() & F.col(other_key).isNotNull())
-             .select(key_text(order_key).alias("_o"), key_text(other_key).alias("_x")).distinct())
+             .select(F.col(order_key).alias("_o"), F.col(other_key).alias("_x")).distinct()
+             .select(F.col("_o").cast("string").alias("_o"), F.col("_x").cast("string").alias("_x")))
     return pairs.select(F.md5(F.concat(F.col("_o"), F.lit("|"), F.col("_x"))).alias("link_hash"),
                         F.md5("_o").alias("order_hashkey"), F.md5("_x").alias("other_hashkey"))
 
