@@ -52,9 +52,14 @@ def not_null_and_length(col: str, limit: int | None = None) -> Column:
 
 
 def missing_parent_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str = "id") -> DataFrame:
-    """Child rows whose non-null foreign key matches no parent row."""
-    parents = parent.select(F.col(pk).alias(fk))
-    return child.where(F.col(fk).isNotNull()).join(parents, fk, "left_anti")
+    """Child rows whose non-null foreign key matches no parent row.
+
+    The parent test runs on the distinct keys first, so only rows of missing
+    keys are joined, and a popular key never meets the parent table row by row.
+    """
+    keys = child.select(fk).where(F.col(fk).isNotNull()).distinct()
+    missing = keys.join(parent.select(F.col(pk).alias(fk)), fk, "left_anti")
+    return child.join(missing, fk, "left_semi")
 
 
 def foreign_key_violations(child: DataFrame, table: str, fk: str, parent: DataFrame,

@@ -1,0 +1,24 @@
+"""Joins whose strategy depends on a measured size.
+
+A broadcast join copies the small side to every executor and leaves the large
+side where it is, which also makes a skewed key on the large side harmless. It
+is only safe when the small side is known to be small, so the side is counted
+first (a persisted table answers from file metadata and row-group statistics)
+and broadcast only under a row limit; above it the join is left to the planner
+and adaptive execution, which splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "inner",
+               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when it has at most ``max_rows`` rows."""
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
