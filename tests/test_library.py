@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from lakeforge.operators.ordinal import number_within_groups
 from lakeforge.plans import library as L
