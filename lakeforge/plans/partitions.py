@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions.dates import year_month
 from lakeforge.plans import weblogs as W
 from lakeforge.session import use_utc, work_path
-from lakeforge.sources.layout import range_label, scan_window, write_sorted_partitions, yearly_ranges
+from lakeforge.sources.layout import range_label, scan_windows, write_sorted_partitions, yearly_ranges
 from lakeforge.sources.tables import read_table
 
 # Yearly load-date ranges of the order store and its catch-all partition.
@@ -34,16 +34,11 @@ def range_orders_partition_store(spark: SparkSession, root: str, store: str | No
 
 
 def window_scans(spark: SparkSession, path: str, years=WINDOW_YEARS) -> DataFrame:
-    """3 March to 3 April (midnight, both ends inclusive) of each year, one pruned scan per year."""
-    scans = []
-    for y in years:
-        lo, hi = dt.datetime(y, 3, 3), dt.datetime(y, 4, 3)
-        rows = scan_window(spark, path, "load_date", lo, hi, "partition_name", ORDER_RANGES, DEFAULT_PARTITION)
-        scans.append(rows.select(F.lit(y).alias("scan_year"), "order_id", "price", "load_date"))
-    out = scans[0]
-    for s in scans[1:]:
-        out = out.unionByName(s)
-    return out
+    """3 March to 3 April (midnight, both ends inclusive) of each year, in one pruned scan."""
+    windows = [(y, dt.datetime(y, 3, 3), dt.datetime(y, 4, 3)) for y in years]
+    rows = scan_windows(spark, path, "load_date", windows, "partition_name", ORDER_RANGES, DEFAULT_PARTITION,
+                        tag="scan_year")
+    return rows.select(F.col("scan_year").cast("int"), "order_id", "price", "load_date")
 
 
 def range_orders_window_scan(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -68,3 +68,25 @@ def scan_window(spark: SparkSession, path: str, col: str, lo: dt.datetime, hi: d
     store = spark.read.parquet(path)
     wanted = labels_for_window(lo, hi, ranges, default)
     return store.where(F.col(label).isin(wanted) & F.col(col).between(wall_clock(lo), wall_clock(hi)))
+
+
+def scan_windows(spark: SparkSession, path: str, col: str, windows: Sequence[tuple[int, dt.datetime, dt.datetime]],
+                 label: str, ranges: Sequence[YearRange], default: str, tag: str = "window") -> DataFrame:
+    """Rows inside any ``(tag, lo, hi)`` window (both ends inclusive), tagged with its window, in one scan.
+
+    The partition filter is the union of the partitions each window can touch,
+    and the row filter is the OR of the windows, which Parquet row-group
+    statistics also use. Windows must not overlap.
+    """
+    wanted: list[str] = []
+    cond = None
+    tagged = None
+    for key, lo, hi in windows:
+        for name in labels_for_window(lo, hi, ranges, default):
+            if name not in wanted:
+                wanted.append(name)
+        inside = F.col(col).between(wall_clock(lo), wall_clock(hi))
+        cond = inside if cond is None else cond | inside
+        tagged = F.when(inside, F.lit(key)) if tagged is None else tagged.when(inside, F.lit(key))
+    store = spark.read.parquet(path)
+    return store.where(F.col(label).isin(wanted) & cond).withColumn(tag, tagged)
