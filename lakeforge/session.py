@@ -60,15 +60,3 @@ def shared_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh location for one run's table ``name`` inside the shared folder."""
     return f"{shared_root(spark)}/lakeforge-work/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable: reuse the configured folder, else derive one."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or f"{shared_root(spark)}/lakeforge-checkpoints"
-    sc.setCheckpointDir(target)
-    return target

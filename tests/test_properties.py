@@ -65,3 +65,29 @@ def test_keep_lowest_seq_keeps_one_per_key(spark, rows):
             seen.add(key)
     assert kept == firsts
     assert tagged.count() == len(rows)
+
+
+def test_hot_isbn_and_replayed_hash(spark):
+    # Made-up batch where one ISBN and one exact row fill a third of all submissions.
+    n = 3000
+    rows = []
+    for i in range(1, n + 1):
+        hot = i % 3 == 0
+        rows.append((i, "Hot Title" if hot else f"T{i}", "5", "ISBN-1" if hot else f"ISBN-{i + 10}", "2000",
+                     "g", "1", "2"))
+    batch = spark.createDataFrame(rows, "seq bigint, title string, author_id string, isbn string, "
+                                  "publication_year string, genre string, copies_available string, "
+                                  "total_copies string")
+    books = spark.createDataFrame([], "id bigint, isbn string, author_id bigint, title string, publication_year int")
+    authors = spark.createDataFrame([(5, None)], "id bigint, deleted_at timestamp_ntz")
+    from lakeforge.plans.ingest import book_rules
+    got = {r.seq: r._outcome for r in book_rules(batch, books, authors).collect()}
+    assert got[3] is None
+    assert all(got[i] == "duplicate_row" for i in range(6, n + 1, 3))
+    assert all(got[i] is None for i in range(1, n + 1) if i % 3)
+
+    feed = spark.createDataFrame([(i, 1 if i % 3 == 0 else i, "a", "b") for i in range(1, n + 1)], FEED_SCHEMA)
+    res = load_scd2(feed, None, as_of=AS_OF, **SPEC)
+    outcomes = {r.seq: r.outcome for r in res.outcomes.collect()}
+    assert outcomes[3] == "inserted" and all(outcomes[i] == "refused" for i in range(6, n + 1, 3))
+    assert res.dimension.count() == n - (n // 3) + 1
