@@ -86,7 +86,7 @@ def test_hot_isbn_and_replayed_hash(spark):
     assert all(got[i] == "duplicate_row" for i in range(6, n + 1, 3))
     assert all(got[i] is None for i in range(1, n + 1) if i % 3)
 
-    feed = spark.createDataFrame([(i, 1 if i % 3 == 0 else i, "a", "b") for i in range(1, n + 1)], FEED_SCHEMA)
+    feed = spark.createDataFrame([(i, 1 if i % 3 == 0 else i + 10, "a", "b") for i in range(1, n + 1)], FEED_SCHEMA)
     res = load_scd2(feed, None, as_of=AS_OF, **SPEC)
     outcomes = {r.seq: r.outcome for r in res.outcomes.collect()}
     assert outcomes[3] == "inserted" and all(outcomes[i] == "refused" for i in range(6, n + 1, 3))
