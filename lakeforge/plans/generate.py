@@ -155,3 +155,72 @@ def generate_library(spark: SparkSession, root: str, seed: int = 42, as_of: dt.d
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- shop
+
+def shop_product_rows(spine: DataFrame, seed: int = 42, as_of: dt.datetime | None = None) -> DataFrame:
+    """Products named ``Product n`` priced 5.00..105.00."""
+    return spine.select(
+        F.col("id").alias("product_id"), F.concat(F.lit("Product "), F.col("id").cast("string")).alias("name"),
+        F.round(5 + uniform(seed, "p_price", "id") * 100, 2).cast("decimal(13,2)").alias("price"),
+        as_of_ts(as_of).cast("timestamp_ntz").alias("created_at"))
+
+
+def shop_order_rows(spine: DataFrame, seed: int = 42, as_of: dt.datetime | None = None) -> DataFrame:
+    """Orders created in the 30 days before ``as_of``."""
+    ago = F.make_dt_interval(secs=uniform_int(seed, "o_ago", 0, 30 * 86400 - 1, "id"))
+    return spine.select(F.col("id").alias("order_id"), (as_of_ts(as_of) - ago).cast("timestamp_ntz").alias("created_at"))
+
+
+def order_entry_rows(orders: DataFrame, products: DataFrame, entries: int, seed: int = 42) -> DataFrame:
+    """``entries`` distinct random (order, product) pairs with quantity 1..5, without enumerating all pairs.
+
+    Orders and products are numbered densely (skew-safe numbering); candidate
+    pair numbers are drawn by hash, decoded into an order number and a product
+    number, joined back by equality, de-duplicated, and the lowest draws kept.
+    When every pair is wanted, each order expands to all product numbers.
+    """
+    from lakeforge.operators.ordinal import number_within_groups
+
+    spark = orders.sparkSession
+    o = number_within_groups(orders.select("order_id"), [], "order_id", "_o")
+    p = number_within_groups(products.select("product_id"), [], "product_id", "_p")
+    n_o, n_p = o.count(), p.count()
+    total = n_o * n_p
+    if total == 0 or entries <= 0:
+        return spark.createDataFrame([], "order_id bigint, product_id bigint, quantity int")
+    if entries >= total:
+        pairs = o.select("_o", F.explode(F.sequence(F.lit(1), F.lit(n_p))).alias("_p"))
+    else:
+        draws = spark.range(entries * 2 + 64).select(
+            uniform_int(seed, "pair", 0, total - 1, "id").alias("_pair"))
+        pairs = (draws.distinct()
+                 .select((F.col("_pair") / n_p).cast("long").alias("_o0"), (F.col("_pair") % n_p).alias("_p0"))
+                 .select((F.col("_o0") + 1).cast("int").alias("_o"), (F.col("_p0") + 1).cast("int").alias("_p")))
+    picked = (pairs.join(o, "_o").join(p, "_p")
+              .withColumn("_rank", uniform(seed, "entry", "order_id", "product_id"))
+              .orderBy("_rank", "order_id", "product_id").limit(entries))
+    return picked.select("order_id", "product_id",
+                         uniform_int(seed, "qty", 1, 5, "order_id", "product_id").cast("int").alias("quantity"))
+
+
+def generate_shop_products(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """As many generated shop products as the stored product table holds."""
+    use_utc(spark)
+    return shop_product_rows(read_table(spark, root, "shop_products").select(F.col("product_id").alias("id")), seed)
+
+
+def generate_shop_orders(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Two generated orders per stored shop product."""
+    use_utc(spark)
+    n = read_table(spark, root, "shop_products").count()
+    return shop_order_rows(spark.range(1, 2 * n + 1), seed)
+
+
+def generate_order_entries(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Four distinct random order-product pairs per stored product, over generated orders and the products."""
+    use_utc(spark)
+    products = read_table(spark, root, "shop_products")
+    orders = generate_shop_orders(spark, root, seed)
+    return order_entry_rows(orders, products, 4 * products.count(), seed)

@@ -34,3 +34,33 @@ def test_generate_library_feeds_ingestion(spark, small_root):
         n = spark.read.parquet(f"{small_root}/{table}.parquet").count()
         assert sum(v for (e, _), v in counts.items() if e == entity) == n
         assert counts.get((entity, "accepted"), 0) > 0
+
+
+def test_order_entries_are_distinct_pairs(spark):
+    orders = G.shop_order_rows(spark.range(1, 11))
+    products = G.shop_product_rows(spark.range(1, 6))
+    rows = G.order_entry_rows(orders, products, 20).collect()
+    pairs = [(r.order_id, r.product_id) for r in rows]
+    assert len(pairs) == 20 == len(set(pairs))
+    assert all(1 <= r.order_id <= 10 and 1 <= r.product_id <= 5 and 1 <= r.quantity <= 5 for r in rows)
+    every = G.order_entry_rows(orders, products, 50).collect()
+    assert len({(r.order_id, r.product_id) for r in every}) == 50
+
+
+def test_order_entries_cover_pairs_evenly(spark):
+    orders = G.shop_order_rows(spark.range(1, 5))
+    products = G.shop_product_rows(spark.range(1, 4))
+    counts = {}
+    for seed in range(12):
+        for r in G.order_entry_rows(orders, products, 3, seed).collect():
+            counts[(r.order_id, r.product_id)] = counts.get((r.order_id, r.product_id), 0) + 1
+    assert len(counts) >= 10
+    assert max(counts.values()) <= 3 * 12 * 3 / 12
+
+
+def test_shop_generators(spark, data_root):
+    prods = G.generate_shop_products(spark, data_root).collect()
+    assert all(5 <= float(r.price) <= 105 for r in prods)
+    entries = G.generate_order_entries(spark, data_root).collect()
+    assert len(entries) == 4 * len(prods)
+    assert len({(r.order_id, r.product_id) for r in entries}) == len(entries)
