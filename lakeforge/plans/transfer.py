@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,7 +103,7 @@ def import_product_csv(spark: SparkSession, csv_path: str, parquet_path: str, ta
     rows = spark.read.parquet(parquet_path).withColumnsRenamed({"Product": "name", "Price": "price"})
     try:
         start = spark.read.parquet(target).select(F.max("product_id")).scalar()
-    except Exception:
+    except AnalysisException:
         start = F.lit(0)
     new = rows.select(
         (F.coalesce(start, F.lit(0)).cast("long") + 1 + F.monotonically_increasing_id()).alias("product_id"),

@@ -14,10 +14,10 @@ with a third of all orders costs no more than any other key.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeforge.functions.dates import DEFAULT_AS_OF
@@ -81,12 +81,11 @@ class Vault:
         return self.spark.read.parquet(p).select(*columns)
 
     def _exists(self, p: str) -> bool:
-        if "://" not in p:
-            return os.path.isdir(p)
+        """Whether a table has been written at ``p`` (any file system Spark can read)."""
         try:
             self.spark.read.parquet(p).schema
             return True
-        except Exception:
+        except AnalysisException:
             return False
 
 
@@ -160,9 +159,13 @@ def load_satellites(vault: Vault, tables: dict[str, DataFrame], as_of: dt.dateti
                                       when.alias("load_date"),
                                       F.lit(None).cast("timestamp_ntz").alias("load_end_date"))
             table = kept.unionByName(new_rows)
-        version = work_path(vault.spark, f"sat_{sat}")
-        table.write.parquet(version)
-        vault.spark.read.parquet(version).write.mode("overwrite").parquet(vault.path("sat", sat))
+        if existing is None:
+            table.write.parquet(vault.path("sat", sat))
+        else:
+            # The new version reads the current one, so it is written aside first, then copied over.
+            version = work_path(vault.spark, f"sat_{sat}")
+            table.write.parquet(version)
+            vault.spark.read.parquet(version).write.mode("overwrite").parquet(vault.path("sat", sat))
         out.append(vault.read("sat", sat, SAT_COLUMNS))
     return _union(out)
 

@@ -36,3 +36,11 @@ def test_satellite_history_a_a_b_a(spark, tmp_path):
     assert rows == [("A", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 3)),
                     ("A", dt.datetime(2026, 1, 4), None),
                     ("B", dt.datetime(2026, 1, 3), dt.datetime(2026, 1, 4))]
+
+
+def test_reload_with_uri_paths(spark, data_root, tmp_path):
+    root = "file:" + str(tmp_path / "vault")
+    V.vault_hubs(spark, data_root, root)
+    first = V.Vault(spark, root).read("hub", "customers", ["hash_key"]).count()
+    V.vault_hubs(spark, data_root, root)
+    assert V.Vault(spark, root).read("hub", "customers", ["hash_key"]).count() == first
