@@ -7,12 +7,12 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The project's reference time: 2026-07-01 00:00:00 UTC.
+# The default as-of time: 2026-07-01 00:00:00 UTC.
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
 
 def as_of_ts(as_of: dt.datetime | str | None = None) -> Column:
-    """The reference time as a UTC timestamp literal."""
+    """The as-of time as a UTC timestamp literal."""
     value = as_of or DEFAULT_AS_OF
     if isinstance(value, str):
         return F.to_timestamp(F.lit(value))
@@ -20,7 +20,7 @@ def as_of_ts(as_of: dt.datetime | str | None = None) -> Column:
 
 
 def as_of_ntz(as_of: dt.datetime | str | None = None) -> Column:
-    """The reference time as a wall-clock (no zone) timestamp, for audit columns."""
+    """The as-of time as a wall-clock (no zone) timestamp, for audit columns."""
     return as_of_ts(as_of).cast("timestamp_ntz")
 
 

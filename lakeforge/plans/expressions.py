@@ -48,7 +48,7 @@ def fn_date_arithmetic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fn_clock(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Per loan: the reference time, its date, and whether the loan is overdue then."""
+    """Per loan: the as-of time, its date, and whether the loan is overdue then."""
     loans = _table(spark, root, "loans")
     now = as_of_ntz(as_of)
     return loans.select("id", now.alias("as_of"), F.to_date(now).alias("as_of_date"),
@@ -127,7 +127,7 @@ def fn_random_draws(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
         F.exp(5 + 1.5 * normal(seed, "ln", "order_id")).alias("log_normal"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 FN_DATE_BUCKETS_SQL = """
 SELECT "timestamp", CAST(timezone('UTC', "timestamp") AS DATE) AS date,

@@ -221,7 +221,7 @@ def random_n_rows(spark: SparkSession, root: str, n: int = 20, seed: int = 42,
             .orderBy("_u", key).limit(n).drop("_u"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 BOOKS_WITH_AUTHORS_SQL = """
 SELECT b.id, b.title, b.author_id, b.isbn, b.publication_year, b.genre, b.copies_available,

@@ -57,7 +57,7 @@ def web_logs_month_store(spark: SparkSession, root: str, store: str | None = Non
     return spark.read.parquet(path)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 RANGE_ORDERS_PARTITION_STORE_SQL = """
 SELECT order_id, price, load_date,

@@ -135,7 +135,7 @@ def error_series_5xx(spark: SparkSession, root: str) -> DataFrame:
     return error_series(rollup_error_counts(spark, root), 5)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 ROLLUP_URL_RESPONSE_SQL = """
 SELECT url, CAST(coalesce(sum(response_time), 0) AS BIGINT) AS response_sum,

@@ -117,7 +117,7 @@ def import_product_csv(spark: SparkSession, csv_path: str, parquet_path: str, ta
     return appended
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 DECIMAL_PRECISION_VIOLATIONS_SQL = """
 SELECT product_id, price FROM shop_products

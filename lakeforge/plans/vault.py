@@ -277,7 +277,7 @@ def vault_integrity_check(spark: SparkSession, root: str, vault_root: str | None
     return integrity_violations(vault)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 VAULT_HUBS_SQL = """
 WITH k AS (

@@ -144,7 +144,7 @@ def hourly_active_users_approx(spark: SparkSession, root: str, as_of: dt.datetim
             .select("hour", F.coalesce("exact", "estimate").cast("long").alias("active_users")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 DAILY_REQUEST_COUNT_SQL = """
 SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS date, count(url) AS request_count
