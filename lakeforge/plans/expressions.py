@@ -44,7 +44,7 @@ def fn_date_arithmetic(spark: SparkSession, root: str) -> DataFrame:
         (F.col("due_date") + F.make_interval(days=F.lit(7))).cast("date").alias("due_plus_interval"),
         (F.col("loan_date").cast("timestamp_ntz") - F.make_dt_interval(hours=F.lit(1))).alias("hour_before_loan"),
         F.datediff("due_date", "loan_date").alias("loan_days"),
-        F.date_add("loan_date", (F.col("id") % 3).cast("int") * 10).alias("loan_plus_steps"))
+        F.date_add("loan_date", F.dayofweek("loan_date") * 10).alias("loan_plus_steps"))
 
 
 def fn_clock(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -107,7 +107,7 @@ def fn_null_and_membership(spark: SparkSession, root: str) -> DataFrame:
     return loans.select(
         "id", F.coalesce("return_date", "due_date").alias("settled_on"),
         F.col("return_date").isNull().alias("open"),
-        (F.col("id") % 10).isin(0, 5).alias("in_sample"),
+        F.month("loan_date").isin(6, 7, 8).alias("lent_in_summer"),
         F.col("loan_date").between(F.lit(dt.date(2020, 1, 1)), F.lit(dt.date(2020, 12, 31))).alias("lent_2020"))
 
 
@@ -141,7 +141,7 @@ FN_DATE_ARITHMETIC_SQL = """
 SELECT id, CAST(due_date + 7 AS DATE) AS due_plus_days, CAST(due_date + INTERVAL 7 DAY AS DATE) AS due_plus_interval,
        CAST(loan_date AS TIMESTAMP) - INTERVAL 1 HOUR AS hour_before_loan,
        CAST(due_date - loan_date AS INTEGER) AS loan_days,
-       CAST(loan_date + CAST((id % 3) * 10 AS INTEGER) AS DATE) AS loan_plus_steps
+       CAST(loan_date + CAST(dayofweek(loan_date) + 1 AS INTEGER) * 10 AS DATE) AS loan_plus_steps
 FROM loans
 """
 
@@ -166,7 +166,7 @@ FROM web_logs
 
 FN_NULL_AND_MEMBERSHIP_SQL = """
 SELECT id, coalesce(return_date, due_date) AS settled_on, return_date IS NULL AS open,
-       id % 10 IN (0, 5) AS in_sample, loan_date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31' AS lent_2020
+       month(loan_date) IN (6, 7, 8) AS lent_in_summer, loan_date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31' AS lent_2020
 FROM loans
 """
 
