@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeforge.session import work_path
+from lakeforge.session import partitions_for, work_path
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -67,11 +67,11 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order: str, name: s
 
     ``order`` must be unique within a group. Null keys form one group. The
     result is exact for any data; ``slices`` sets how many range partitions
-    the rows are cut into (default: the session's shuffle partitions).
+    the rows are cut into (default: the shuffle partitions, or the input's
+    file splits when there are more).
     """
     keys = list(keys)
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or partitions_for(df)
     ranged = (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], F.col(order).asc())
               .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys], F.col(order).asc()))
     schema = T.StructType(df.schema.fields + [T.StructField(name, T.LongType(), False),

@@ -60,3 +60,14 @@ def shared_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh location for one run's table ``name`` inside the shared folder."""
     return f"{shared_root(spark)}/lakeforge-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def partitions_for(df) -> int:
+    """Partitions for a sorted rewrite of ``df``: at least the session's shuffle partitions, and at
+    least as many as the input has file splits, so output partitions stay near the split size
+    however large the table grows."""
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        return max(base, df.rdd.getNumPartitions())
+    except Exception:
+        return base

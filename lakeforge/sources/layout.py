@@ -17,12 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.session import partitions_for
+
 
 def write_sorted_partitions(df: DataFrame, label: str, sort_keys: Sequence[str], path: str,
                             files: int | None = None) -> None:
     """Replace the store at ``path``: one folder per ``label`` value, rows sorted by ``sort_keys``."""
-    spark = df.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = files or partitions_for(df)
     order = [label, *sort_keys]
     (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
      .write.mode("overwrite").partitionBy(label).parquet(path))
