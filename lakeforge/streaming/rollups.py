@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakeforge.plans import rollups as R
 from lakeforge.plans import weblogs as W
 from lakeforge.session import use_utc, work_path
-from lakeforge.sources.tables import WEB_LOGS_SCHEMA
+from lakeforge.sources.tables import WEB_LOGS_SCHEMA, table_path
 
 Aggregate = Callable[[DataFrame], DataFrame]
 
@@ -62,11 +62,25 @@ def run_rollup_stream(spark: SparkSession, source_dir: str, aggregate: Aggregate
         raise query.exception()
 
 
+def log_source(spark: SparkSession, root: str, table: str = "web_logs") -> tuple[str, str, bool]:
+    """Folder, file pattern and recursion for streaming the table ``<root>/<table>.parquet``.
+
+    The table may be a single Parquet file in ``root`` or a folder of part files.
+    """
+    path = table_path(root, table)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet"):
+        return root, f"{table}.parquet", False
+    return path, "*.parquet", True
+
+
 def _stream_and_read(spark: SparkSession, root: str, name: str, aggregate: Aggregate,
                      reader: Callable[[DataFrame], DataFrame]) -> DataFrame:
     store = work_path(spark, f"{name}-rollup")
     schema = create_rollup(spark, aggregate, store)
-    run_rollup_stream(spark, root, aggregate, store, work_path(spark, f"{name}-checkpoint"))
+    source, pattern, recursive = log_source(spark, root)
+    run_rollup_stream(spark, source, aggregate, store, work_path(spark, f"{name}-checkpoint"),
+                      pattern=pattern, recursive=recursive)
     return reader(spark.read.schema(schema).parquet(store).drop("batch"))
 
 

@@ -94,3 +94,9 @@ def test_analytic_run(spark, small_root):
     for name, r in rolled.items():
         assert r.rows_out == raw[name].rows_out
         assert r.rows_read <= raw[name].rows_read
+
+
+def test_stream_job_reads_a_folder_table(spark, duck, data_root, tmp_path):
+    root = tmp_path / "tables"
+    W.web_logs(spark, data_root).repartition(4).write.parquet(str(root / "web_logs.parquet"))
+    assert_same_rows(S.stream_daily_requests(spark, str(root)), duck, W.DAILY_REQUEST_COUNT_SQL)
