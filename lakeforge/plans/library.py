@@ -118,10 +118,13 @@ def top_books_per_year(spark: SparkSession, root: str, max_year: int = MAX_REPOR
 def top_books_with_authors(spark: SparkSession, root: str, max_year: int = MAX_REPORT_YEAR) -> DataFrame:
     """Top three books per year with title and live author's name; deleted authors drop after the cut."""
     books, loans, authors = _tables(spark, root, "books", "loans", "authors")
+    # At most three rows per year and one year per calendar year up to max_year: a proven bound,
+    # so the top rows are broadcast and the books and authors tables are only scanned, never shuffled.
     top = top_per_year(loan_counts(books, loans), books, 3, max_year)
     b = live(books).select(F.col("id").alias("book_id"), "title", "author_id")
     a = live(authors).select(F.col("id").alias("author_id"), "first_name", "last_name")
-    return (top.join(b, "book_id").join(a, "author_id")
+    chosen = b.join(F.broadcast(top), "book_id")
+    return (a.join(F.broadcast(chosen), "author_id")
             .select("book_id", "publication_year", "author_id", "title",
                     F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("author_name")))
 
