@@ -17,7 +17,7 @@ from lakeforge.operators.constraints import (
     foreign_key_violations, live, not_null_and_length, orphan_key_values,
     row_rule_violations, unique_violations)
 from lakeforge.operators.joins import join_small
-from lakeforge.operators.ordinal import number_within_groups
+from lakeforge.operators.ordinal import materialize, number_within_groups
 from lakeforge.session import use_utc, work_path
 from lakeforge.sources.tables import read_table
 
@@ -121,7 +121,7 @@ def top_books_with_authors(spark: SparkSession, root: str, max_year: int = MAX_R
     books, loans, authors = _tables(spark, root, "books", "loans", "authors")
     # Three rows per publication year: normally a few hundred rows, so after a size check they are
     # broadcast and the books and authors tables are only scanned, never shuffled.
-    top = top_per_year(loan_counts(books, loans), books, 3, max_year)
+    top = materialize(top_per_year(loan_counts(books, loans), books, 3, max_year), "top_books")
     b = live(books).select(F.col("id").alias("book_id"), "title", "author_id")
     a = live(authors).select(F.col("id").alias("author_id"), "first_name", "last_name")
     chosen = join_small(b, top, "book_id")
