@@ -79,8 +79,7 @@ def author_rules(batch: DataFrame, authors: DataFrame | None = None, seq: str =
     df = df.withColumn("birth_date", F.try_to_date("birth_date", "yyyy-M-d"))
     df = require_text(df, "missing_or_blank", list(AUTHOR_FIELDS), ["first_name", "last_name"])
     df = mark_clashes(df, "_name_clash", ["first_name", "last_name", "birth_date"], authors)
-    return reject_flagged(df, QUARANTINED, ["_name_clash"],
-                          (F.length("first_name") > 100) | (F.length("last_name") > 100))
+    return reject_flagged(df, QUARANTINED, ["_name_clash"])
 
 
 def loan_rules(batch: DataFrame, books: DataFrame, readers: DataFrame, loans: DataFrame | None = None,
