@@ -124,6 +124,7 @@ def _target(spark: SparkSession, target: str | None, name: str) -> str:
 
 def ingest_book_batch(spark: SparkSession, batch: DataFrame, books: DataFrame, authors: DataFrame,
                       target: str | None = None, as_of: dt.datetime | None = None) -> Ingested:
+    """Validate a book batch under the ordered book rules and append accepted books to ``target``."""
     require_columns(batch, list(BOOK_FIELDS), "book batch")
     stamp = {"created_at": as_of_ntz(as_of), "deleted_at": F.lit(None).cast("timestamp_ntz")}
     cols = ["id", *BOOK_FIELDS, "created_at", "deleted_at"]
@@ -133,6 +134,7 @@ def ingest_book_batch(spark: SparkSession, batch: DataFrame, books: DataFrame, a
 
 def ingest_reader_batch(spark: SparkSession, batch: DataFrame, readers: DataFrame,
                         target: str | None = None, as_of: dt.datetime | None = None) -> Ingested:
+    """Validate a reader batch (email shape, names, clashes) and append accepted readers to ``target``."""
     require_columns(batch, list(READER_FIELDS), "reader batch")
     stamp = {"registration_date": F.to_date(as_of_ntz(as_of)),
              "deleted_at": F.lit(None).cast("timestamp_ntz")}
@@ -143,6 +145,7 @@ def ingest_reader_batch(spark: SparkSession, batch: DataFrame, readers: DataFram
 
 def ingest_author_batch(spark: SparkSession, batch: DataFrame, authors: DataFrame | None = None,
                         target: str | None = None, as_of: dt.datetime | None = None) -> Ingested:
+    """Validate an author batch, parse birth dates, and append accepted authors to ``target``."""
     require_columns(batch, list(AUTHOR_FIELDS), "author batch")
     stamp = {"created_at": as_of_ntz(as_of), "deleted_at": F.lit(None).cast("timestamp_ntz")}
     cols = ["id", "first_name", "last_name", "birth_date", "created_at", "deleted_at"]
@@ -153,6 +156,7 @@ def ingest_author_batch(spark: SparkSession, batch: DataFrame, authors: DataFram
 def ingest_loan_batch(spark: SparkSession, batch: DataFrame, books: DataFrame, readers: DataFrame,
                       loans: DataFrame | None = None, target: str | None = None,
                       as_of: dt.datetime | None = None) -> Ingested:
+    """Validate a loan batch against live books and readers and append accepted loans to ``target``."""
     require_columns(batch, list(LOAN_FIELDS), "loan batch")
     tagged = loan_rules(batch, books, readers, loans, as_of)
     _log_orphans(tagged)
