@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -134,39 +134,41 @@ def satellite_snapshot(tables: dict[str, DataFrame], satellite: str) -> DataFram
             .select(F.md5(key_text("_key")).alias("hash_key"), "value"))
 
 
+def satellite_history(stored: DataFrame) -> DataFrame:
+    """Satellite rows with ``load_end_date``: the next version's load time, null while a row is open.
+
+    Rows are stored insert-only; a key gains at most one row per load, so the
+    window per hash key stays small however large the satellite grows.
+    """
+    nxt = Window.partitionBy("hash_key").orderBy("load_date")
+    return stored.withColumn("load_end_date", F.lead("load_date").over(nxt)).select(*SAT_COLUMNS)
+
+
+def open_values(stored: DataFrame) -> DataFrame:
+    """The latest (open) value per hash key."""
+    latest = Window.partitionBy("hash_key").orderBy(F.desc("load_date"))
+    return (stored.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1")
+            .select("hash_key", F.col("value").alias("_open_value")))
+
+
 def load_satellites(vault: Vault, tables: dict[str, DataFrame], as_of: dt.datetime | None = None) -> DataFrame:
-    """Add a row per key whose value changed (or is new) and close the superseded open row."""
+    """Append a row per key whose value is new or differs from its open row; returns the histories.
+
+    Satellites are insert-only: closing a row needs no rewrite, because its end
+    is the next row's load time (see ``satellite_history``).
+    """
     out = []
     when = load_time(as_of)
     for sat in SATELLITE_SOURCES:
         snap = satellite_snapshot(tables, sat)
-        existing = vault.read("sat", sat, SAT_COLUMNS)
-        if existing is None:
-            table = snap.select(F.lit(sat).alias("satellite"), "hash_key", "value", when.alias("load_date"),
-                                F.lit(None).cast("timestamp_ntz").alias("load_end_date"))
-        else:
-            open_rows = existing.where(F.col("load_end_date").isNull()).select(
-                "hash_key", F.col("value").alias("_open_value"))
-            changed = (snap.join(open_rows, "hash_key", "left")
-                       .where(F.col("_open_value").isNull() | (F.col("_open_value") != F.col("value")))
-                       .select("hash_key", "value"))
-            closing = changed.select("hash_key", F.lit(True).alias("_close"))
-            kept = (existing.join(closing, "hash_key", "left")
-                    .select("satellite", "hash_key", "value", "load_date",
-                            F.when(F.col("load_end_date").isNull() & F.col("_close").isNotNull(), when)
-                            .otherwise(F.col("load_end_date")).alias("load_end_date")))
-            new_rows = changed.select(F.lit(sat).alias("satellite"), "hash_key", "value",
-                                      when.alias("load_date"),
-                                      F.lit(None).cast("timestamp_ntz").alias("load_end_date"))
-            table = kept.unionByName(new_rows)
-        if existing is None:
-            table.write.parquet(vault.path("sat", sat))
-        else:
-            # The new version reads the current one, so it is written aside first, then copied over.
-            version = work_path(vault.spark, f"sat_{sat}")
-            table.write.parquet(version)
-            vault.spark.read.parquet(version).write.mode("overwrite").parquet(vault.path("sat", sat))
-        out.append(vault.read("sat", sat, SAT_COLUMNS))
+        stored = vault.read("sat", sat, ["satellite", "hash_key", "value", "load_date"])
+        if stored is not None:
+            snap = (snap.join(open_values(stored), "hash_key", "left")
+                    .where(F.col("_open_value").isNull() | (F.col("_open_value") != F.col("value")))
+                    .select("hash_key", "value"))
+        (snap.select(F.lit(sat).alias("satellite"), "hash_key", "value", when.alias("load_date"))
+         .write.mode("append").parquet(vault.path("sat", sat)))
+        out.append(satellite_history(vault.read("sat", sat, ["satellite", "hash_key", "value", "load_date"])))
     return _union(out)
 
 
@@ -217,7 +219,7 @@ def integrity_violations(vault: Vault) -> DataFrame:
         parts += [_dupes(df, f"hub_{h}", "duplicate_hash_key", ["hash_key"]),
                   _dupes(df, f"hub_{h}", "duplicate_business_key", ["business_key"])]
     for s in SATELLITE_SOURCES:
-        df = vault.read("sat", s, SAT_COLUMNS)
+        df = satellite_history(vault.read("sat", s, ["satellite", "hash_key", "value", "load_date"]))
         parts += [_dupes(df, f"sat_{s}", "duplicate_key", ["hash_key", "load_date"]),
                   _missing(df, "hash_key", hubs[s], f"sat_{s}")]
     for link, (_, _, _, other_hub) in LINK_SOURCES.items():

@@ -31,8 +31,8 @@ def test_satellite_history_a_a_b_a(spark, tmp_path):
                                                   "o_orderstatus string, o_custkey bigint"),
                   "lineitem": spark.createDataFrame([], "l_orderkey bigint, l_partkey bigint")}
         V.load_satellites(vault, tables, as_of=dt.datetime(2026, 1, day))
-    rows = sorted((r.value, r.load_date, r.load_end_date)
-                  for r in vault.read("sat", "customers", V.SAT_COLUMNS).collect())
+    stored = vault.read("sat", "customers", ["satellite", "hash_key", "value", "load_date"])
+    rows = sorted((r.value, r.load_date, r.load_end_date) for r in V.satellite_history(stored).collect())
     assert rows == [("A", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 3)),
                     ("A", dt.datetime(2026, 1, 4), None),
                     ("B", dt.datetime(2026, 1, 3), dt.datetime(2026, 1, 4))]
