@@ -91,3 +91,28 @@ def test_hot_isbn_and_replayed_hash(spark):
     outcomes = {r.seq: r.outcome for r in res.outcomes.collect()}
     assert outcomes[3] == "inserted" and all(outcomes[i] == "refused" for i in range(6, n + 1, 3))
     assert res.dimension.count() == n - (n // 3) + 1
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    from lakeforge.plans import ingest, library, star
+
+    def run():
+        return {
+            "numbering": sorted(map(tuple, library.loan_number_per_book(spark, data_root).collect())),
+            "books": sorted(map(tuple, ingest.book_rules(
+                spark.read.parquet(data_root + "/book_submissions.parquet"),
+                spark.read.parquet(data_root + "/books.parquet"),
+                spark.read.parquet(data_root + "/authors.parquet")).select("seq", OUTCOME).collect()), key=str),
+            "dim": sorted(map(tuple, load_scd2(spark.read.parquet(data_root + "/product_updates.parquet"), None,
+                                               as_of=AS_OF, **star.PRODUCT).dimension.collect())),
+        }
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = run()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
