@@ -110,11 +110,19 @@ def reject_flagged(df: DataFrame, rule: str, flags: Sequence[str], extra: Column
 
 
 def require_parent(df: DataFrame, rule: str, fk: str, parent: DataFrame, pk: str = "id") -> DataFrame:
-    """Tag alive rows whose ``fk`` matches no live parent row."""
-    live_ids = parent.where(F.col("deleted_at").isNull()).select(F.col(pk).alias("_p_id")).distinct()
-    joined = df.join(live_ids.withColumn("_has_parent", F.lit(True)), F.col(fk) == F.col("_p_id"), "left")
-    out = reject_where(joined, rule, F.col("_has_parent").isNull())
-    return out.drop("_p_id", "_has_parent")
+    """Tag alive rows whose ``fk`` matches no live parent row.
+
+    The parent test runs on the batch's distinct keys; only the missing keys
+    (usually few, so adaptive execution can broadcast them) are joined back to
+    the rows, and a popular parent never meets the parent table row by row.
+    """
+    live_ids = parent.where(F.col("deleted_at").isNull()).select(F.col(pk).alias(fk))
+    keys = df.where(alive() & F.col(fk).isNotNull()).select(fk).distinct()
+    missing = (keys.join(live_ids, fk, "left_anti")
+               .select(F.col(fk).alias("_m_key"), F.lit(True).alias("_missing")))
+    joined = df.join(missing, F.col(fk) == F.col("_m_key"), "left")
+    out = reject_where(joined, rule, F.col(fk).isNull() | F.col("_missing").isNotNull())
+    return out.drop("_m_key", "_missing")
 
 
 def outcome_counts(tagged: DataFrame) -> DataFrame:
