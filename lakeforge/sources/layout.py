@@ -63,14 +63,6 @@ def labels_for_window(lo: dt.datetime, hi: dt.datetime, ranges: Sequence[YearRan
     return names if covered else [*names, default]
 
 
-def scan_window(spark: SparkSession, path: str, col: str, lo: dt.datetime, hi: dt.datetime,
-                label: str, ranges: Sequence[YearRange], default: str) -> DataFrame:
-    """Rows with ``lo <= col <= hi``, reading only the partitions that can match."""
-    store = spark.read.parquet(path)
-    wanted = labels_for_window(lo, hi, ranges, default)
-    return store.where(F.col(label).isin(wanted) & F.col(col).between(wall_clock(lo), wall_clock(hi)))
-
-
 def scan_windows(spark: SparkSession, path: str, col: str, windows: Sequence[tuple[int, dt.datetime, dt.datetime]],
                  label: str, ranges: Sequence[YearRange], default: str, tag: str = "window") -> DataFrame:
     """Rows inside any ``(tag, lo, hi)`` window (both ends inclusive), tagged with its window, in one scan.
