@@ -116,3 +116,32 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def model_textbook(rows, key, attrs, stored_current=None):
+    """Row-by-row textbook SCD2: a complete row is a new version when it differs from the key's last one."""
+    last = dict(stored_current or {})
+    inserted = []
+    for r in sorted(rows, key=lambda r: r["seq"]):
+        vals = tuple(r[a] for a in attrs)
+        if any(v is None for v in vals):
+            continue
+        if last.get(r[key]) != vals:
+            inserted.append(r["seq"])
+            last[r[key]] = vals
+    return inserted, last
+
+
+@slow
+@given(first=feed_rows, second=feed_rows)
+def test_textbook_scd2_matches_model(spark, first, second):
+    rows = [dict(seq=i + 1, k=k, a=a, b=b) for i, (k, a, b) in enumerate(first + second)]
+    feed1 = spark.createDataFrame([tuple(r.values()) for r in rows[:len(first)]], FEED_SCHEMA)
+    feed2 = spark.createDataFrame([tuple(r.values()) for r in rows[len(first):]], FEED_SCHEMA)
+    one = load_scd2(feed1, None, as_of=AS_OF, allow_revert=True, **SPEC)
+    dim = spark.createDataFrame(one.dimension.collect(), one.dimension.schema)
+    two = load_scd2(feed2, dim, as_of=AS_OF, allow_revert=True, **SPEC)
+    want_ins, current = model_textbook(rows, "k", ["a", "b"])
+    got = two.dimension.collect()
+    assert len(got) == len(want_ins)
+    assert {r.k: (r.a, r.b) for r in got if r.is_current} == current
