@@ -83,8 +83,13 @@ def author_rules(batch: DataFrame, authors: DataFrame | None = None, seq: str =
 
 
 def loan_rules(batch: DataFrame, books: DataFrame, readers: DataFrame, loans: DataFrame | None = None,
-               as_of: dt.datetime | None = None, seq: str = "seq") -> DataFrame:
+               as_of: dt.datetime | None = None, seq: str = "seq", keep_dates: bool = False) -> DataFrame:
+    """Loan rules; with ``keep_dates`` submitted ``loan_date`` and ``return_date`` ride along (parsed, not checked)."""
     df = conform(batch, LOAN_FIELDS, seq, "loan batch")
+    extra = [c for c in ("loan_date", "return_date") if keep_dates and c in batch.columns]
+    if extra:
+        df = df.join(batch.select(seq, *[F.try_to_date(F.col(c).cast("string"), "yyyy-M-d").alias(c)
+                                         for c in extra]), seq, "left")
     df = keep_lowest_seq(df, "duplicate_row", list(LOAN_FIELDS), seq)
     df = require_text(df, "missing_or_blank", list(LOAN_FIELDS), ["due_date"])
     df = df.withColumn("due_date", F.try_to_date("due_date", "yyyy-M-d"))
@@ -155,10 +160,14 @@ def ingest_author_batch(spark: SparkSession, batch: DataFrame, authors: DataFram
 
 def ingest_loan_batch(spark: SparkSession, batch: DataFrame, books: DataFrame, readers: DataFrame,
                       loans: DataFrame | None = None, target: str | None = None,
-                      as_of: dt.datetime | None = None) -> Ingested:
-    """Validate a loan batch against live books and readers and append accepted loans to ``target``."""
+                      as_of: dt.datetime | None = None, keep_dates: bool = False) -> Ingested:
+    """Validate a loan batch against live books and readers and append accepted loans to ``target``.
+
+    Loan date defaults to the as-of date and return date to null; with
+    ``keep_dates`` the batch's own ``loan_date`` and ``return_date`` are kept.
+    """
     require_columns(batch, list(LOAN_FIELDS), "loan batch")
-    tagged = loan_rules(batch, books, readers, loans, as_of)
+    tagged = loan_rules(batch, books, readers, loans, as_of, keep_dates=keep_dates)
     _log_orphans(tagged)
     stamp = {"loan_date": F.to_date(as_of_ntz(as_of)), "return_date": F.lit(None).cast("date"),
              "deleted_at": F.lit(None).cast("timestamp_ntz")}

@@ -171,3 +171,22 @@ def test_blank_names_and_emails(spark):
     got = {r.seq: r._outcome for r in I.reader_rules(batch, readers).collect()}
     assert got == {1: None, 2: "missing_or_blank", 3: "bad_email", 4: "missing_or_blank",
                    5: "duplicate_row", 6: None}
+
+
+def test_loan_dates_pass_through_on_request(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up loan batch for two live parents.
+    batch = spark.createDataFrame([(1, "7", "8", "2024-1-5", "2023-12-20", "2024-01-02"),
+                                   (2, "7", "9", "2024-01-06", "2023-12-21", None)],
+                                  "seq bigint, book_id string, reader_id string, due_date string, "
+                                  "loan_date string, return_date string")
+    books = spark.createDataFrame([(7, None)], "id bigint, deleted_at timestamp_ntz")
+    readers = spark.createDataFrame([(8, None), (9, None)], "id bigint, deleted_at timestamp_ntz")
+    kept = I.ingest_loan_batch(spark, batch, books, readers, target=str(tmp_path / "a"), keep_dates=True)
+    rows = {r.seq: r for r in kept.accepted.collect()}
+    assert rows[1].loan_date == dt.date(2023, 12, 20) and rows[1].return_date == dt.date(2024, 1, 2)
+    assert rows[2].return_date is None and rows[1].due_date == dt.date(2024, 1, 5)
+    plain = {r.seq: r for r in I.ingest_loan_batch(spark, batch, books, readers,
+                                                   target=str(tmp_path / "b")).accepted.collect()}
+    assert plain[1].loan_date == dt.date(2026, 7, 1) and plain[1].return_date is None
