@@ -78,6 +78,8 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order: str, name: s
                                               T.StructField("_slice", T.LongType(), False)])
     numbered = materialize(ranged.mapInPandas(_local_numbers(keys, name), schema), "numbered")
     sizes = numbered.groupBy(*keys, "_slice").agg(F.max(name).alias("_size"))
+    if not keys:
+        return _number_globally(numbered, sizes, df.columns, name)
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
     offsets = sizes.select(*[F.col(k).alias(renamed[k]) for k in keys], F.col("_slice").alias("_oslice"),
@@ -87,6 +89,23 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order: str, name: s
             .select(*df.columns, (F.col(name) + F.col("_offset")).cast("int").alias(name)))
 
 
+def _number_globally(numbered: DataFrame, sizes: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """Offsets of slices numbered across the whole table.
+
+    There is one size per slice (bounded by the partition count), so the sizes
+    are gathered into one sorted array and turned into prefix sums with array
+    functions; the small offset table is then broadcast back to the rows.
+    """
+    ordered = sizes.agg(F.sort_array(F.collect_list(F.struct("_slice", "_size"))).alias("_a"))
+    prefix = F.transform("_a", lambda x, i: F.struct(
+        x["_slice"].alias("_slice"),
+        F.aggregate(F.slice("_a", F.lit(1), i), F.lit(0).cast("long"),
+                    lambda acc, y: acc + y["_size"]).alias("_offset")))
+    offsets = ordered.select(F.explode(prefix).alias("_o")).select("_o._slice", "_o._offset")
+    return (numbered.join(F.broadcast(offsets), "_slice")
+            .select(*columns, (F.col(name) + F.col("_offset")).cast("int").alias(name)))
+
+
 def offset_keys(df: DataFrame, seq: str, base: DataFrame | None, key: str, name: str) -> DataFrame:
     """Surrogate keys: the stored maximum of ``key`` in ``base`` plus the row's unique ``seq``.
 

@@ -63,3 +63,10 @@ def test_random_n_rows(spark, data_root):
     again = [r.product_id for r in L.random_n_rows(spark, data_root, n=20, seed=3).collect()]
     assert sorted(ids) == sorted(again)
     assert got.columns == ["product_id", "name", "price", "created_at"]
+
+
+def test_numbering_without_groups(spark):
+    df = spark.createDataFrame([(i * 3,) for i in range(500)], "id bigint")
+    out = number_within_groups(df, [], "id", "n", slices=6)
+    got = sorted((r.id, r.n) for r in out.collect())
+    assert [n for _, n in got] == list(range(1, 501))
