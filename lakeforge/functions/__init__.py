@@ -1,0 +1 @@
+"""Column expressions: calendar buckets, text predicates, seeded draws."""

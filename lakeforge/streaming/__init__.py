@@ -1,0 +1 @@
+"""Rollups kept current from a stream of log files."""
