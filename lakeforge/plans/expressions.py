@@ -173,3 +173,13 @@ FROM loans
 FN_ARRAY_PICK_SQL = """
 SELECT user_id, ['low', 'medium', 'high'][CAST(((user_id % 3) + 3) % 3 + 1 AS INTEGER)] AS label FROM web_logs
 """
+
+FN_SALE_HASH_SQL = """
+SELECT sale_id, customer_id, product_id, amount, quantity, date_value,
+       md5(CAST(sale_id AS VARCHAR) || '|' || CAST(product_id AS VARCHAR) || '|' || CAST(customer_id AS VARCHAR)
+           || '|' || strftime(timezone('UTC', date_value), '%Y-%m-%d %H:%M:%S')
+           || CASE WHEN microsecond(date_value) % 1000000 = 0 THEN ''
+                   ELSE '.' || rtrim(lpad(CAST(microsecond(date_value) % 1000000 AS VARCHAR), 6, '0'), '0') END
+           || '+00|' || CAST(amount AS VARCHAR) || '|' || CAST(quantity AS VARCHAR)) AS sale_hash
+FROM sales_pre
+"""

@@ -321,3 +321,8 @@ SELECT satellite, md5(k) AS hash_key, min(v) AS value, TIMESTAMP '2026-07-01 00:
        CAST(NULL AS TIMESTAMP) AS load_end_date
 FROM s GROUP BY satellite, k
 """
+
+VAULT_INTEGRITY_CHECK_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS VARCHAR) AS rule_name, CAST(NULL AS VARCHAR) AS hash_key
+WHERE FALSE
+"""

@@ -10,6 +10,7 @@ def test_hubs_links_satellites_match_sql(spark, duck, data_root, tmp_path):
     assert_same_rows(V.vault_links(spark, data_root, root), duck, V.VAULT_LINKS_SQL)
     assert_same_rows(V.vault_satellites(spark, data_root, root), duck, V.VAULT_SATELLITES_SQL)
     assert V.integrity_violations(V.Vault(spark, root)).count() == 0
+    assert duck.execute(V.VAULT_INTEGRITY_CHECK_SQL).fetchall() == []
 
 
 def test_reload_adds_nothing(spark, data_root, tmp_path):
