@@ -278,3 +278,95 @@ def write_table(df: DataFrame, target: str) -> DataFrame:
     """Write a new version of a table to ``target`` and read it back."""
     df.write.mode("overwrite").parquet(target)
     return df.sparkSession.read.parquet(target)
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+# A character other than Unicode white space and the separators 0x1C-0x1F (RE2 syntax).
+_VISIBLE_SQL = ("[^\\t\\n\\x0b\\f\\r \\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+                "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]")
+_TRIM_SQL = ("^[\\t\\n\\x0b\\f\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}"
+             "\\x{3000}]+|[\\t\\n\\x0b\\f\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}"
+             "\\x{205f}\\x{3000}]+$")
+
+
+def _int_sql(col: str, type_name: str) -> str:
+    t = f"regexp_replace({col}, '{_TRIM_SQL}', '', 'g')"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {type_name}) END"
+
+
+def _text_sql(col: str) -> str:
+    return f"regexp_matches({col}, '{_VISIBLE_SQL}')"
+
+
+_READER_STAGES_SQL = f"""
+r1 AS (SELECT seq, first_name, last_name, email FROM reader_submissions),
+r2 AS (SELECT * FROM r1 QUALIFY row_number() OVER (PARTITION BY first_name, last_name, email ORDER BY seq) = 1),
+r3 AS (SELECT * FROM r2 WHERE email IS NOT NULL
+         AND regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{{2,}}')),
+r4 AS (SELECT * FROM r3 WHERE first_name IS NOT NULL AND last_name IS NOT NULL
+         AND {_text_sql('first_name')} AND {_text_sql('last_name')}),
+r5 AS (SELECT * FROM r4 WHERE email NOT IN (SELECT email FROM readers WHERE email IS NOT NULL)
+         AND (SELECT count(*) FROM r4 x WHERE x.email = r4.email) = 1
+         AND length(first_name) <= 100 AND length(last_name) <= 100 AND length(email) <= 255)
+"""
+
+INGEST_READERS_SQL = f"""
+WITH {_READER_STAGES_SQL}
+SELECT seq, CAST(coalesce((SELECT max(id) FROM readers), 0) + seq - (SELECT min(seq) FROM r5) + 1
+                 AS BIGINT) AS id,
+       first_name, last_name, email, DATE '2026-07-01' AS registration_date, CAST(NULL AS TIMESTAMP) AS deleted_at
+FROM r5
+"""
+
+_BOOK_STAGES_SQL = f"""
+b1 AS (SELECT seq, title, {_int_sql('author_id', 'BIGINT')} AS author_id, isbn,
+              {_int_sql('publication_year', 'INTEGER')} AS publication_year, genre,
+              {_int_sql('copies_available', 'INTEGER')} AS copies_available,
+              {_int_sql('total_copies', 'INTEGER')} AS total_copies
+       FROM book_submissions),
+b2 AS (SELECT * FROM b1 QUALIFY row_number() OVER (PARTITION BY title, author_id, isbn, publication_year, genre,
+                                                   copies_available, total_copies ORDER BY seq) = 1),
+b3 AS (SELECT * FROM b2 WHERE title IS NOT NULL AND author_id IS NOT NULL AND isbn IS NOT NULL
+         AND publication_year IS NOT NULL AND genre IS NOT NULL AND copies_available IS NOT NULL
+         AND total_copies IS NOT NULL AND {_text_sql('title')} AND {_text_sql('isbn')} AND {_text_sql('genre')}),
+b4 AS (SELECT * FROM b3 WHERE publication_year <= 2026),
+b5 AS (SELECT * FROM b4 WHERE copies_available >= 0 AND copies_available <= total_copies),
+b6 AS (SELECT * FROM b5 QUALIFY row_number() OVER (PARTITION BY isbn ORDER BY seq) = 1),
+b7 AS (SELECT * FROM b6 WHERE author_id IN (SELECT id FROM authors WHERE deleted_at IS NULL)),
+b8 AS (SELECT * FROM b7 WHERE isbn NOT IN (SELECT isbn FROM books WHERE isbn IS NOT NULL)
+         AND NOT EXISTS (SELECT 1 FROM books k WHERE k.author_id = b7.author_id AND k.title = b7.title
+                         AND k.publication_year = b7.publication_year)
+         AND (SELECT count(*) FROM b7 x WHERE x.isbn = b7.isbn) = 1
+         AND (SELECT count(*) FROM b7 x WHERE x.author_id = b7.author_id AND x.title = b7.title
+              AND x.publication_year = b7.publication_year) = 1
+         AND total_copies >= 1 AND length(title) <= 255 AND length(isbn) <= 20 AND length(genre) <= 100)
+"""
+
+INGEST_BOOKS_SQL = f"""
+WITH {_BOOK_STAGES_SQL}
+SELECT seq, CAST(coalesce((SELECT max(id) FROM books), 0) + seq - (SELECT min(seq) FROM b8) + 1
+                 AS BIGINT) AS id,
+       title, author_id, isbn, publication_year, genre, copies_available, total_copies,
+       TIMESTAMP '2026-07-01 00:00:00' AS created_at, CAST(NULL AS TIMESTAMP) AS deleted_at
+FROM b8
+"""
+
+VALIDATION_REJECTION_COUNTS_SQL = f"""
+WITH {_BOOK_STAGES_SQL}, {_READER_STAGES_SQL},
+n AS (
+  SELECT 'book' AS entity, 'duplicate_row' AS outcome, (SELECT count(*) FROM b1) - (SELECT count(*) FROM b2) AS c
+  UNION ALL SELECT 'book', 'missing_or_blank', (SELECT count(*) FROM b2) - (SELECT count(*) FROM b3)
+  UNION ALL SELECT 'book', 'future_year', (SELECT count(*) FROM b3) - (SELECT count(*) FROM b4)
+  UNION ALL SELECT 'book', 'bad_copies', (SELECT count(*) FROM b4) - (SELECT count(*) FROM b5)
+  UNION ALL SELECT 'book', 'duplicate_isbn', (SELECT count(*) FROM b5) - (SELECT count(*) FROM b6)
+  UNION ALL SELECT 'book', 'missing_parent', (SELECT count(*) FROM b6) - (SELECT count(*) FROM b7)
+  UNION ALL SELECT 'book', 'quarantined', (SELECT count(*) FROM b7) - (SELECT count(*) FROM b8)
+  UNION ALL SELECT 'book', 'accepted', (SELECT count(*) FROM b8)
+  UNION ALL SELECT 'reader', 'duplicate_row', (SELECT count(*) FROM r1) - (SELECT count(*) FROM r2)
+  UNION ALL SELECT 'reader', 'bad_email', (SELECT count(*) FROM r2) - (SELECT count(*) FROM r3)
+  UNION ALL SELECT 'reader', 'missing_or_blank', (SELECT count(*) FROM r3) - (SELECT count(*) FROM r4)
+  UNION ALL SELECT 'reader', 'quarantined', (SELECT count(*) FROM r4) - (SELECT count(*) FROM r5)
+  UNION ALL SELECT 'reader', 'accepted', (SELECT count(*) FROM r5))
+SELECT entity, outcome, CAST(c AS BIGINT) AS row_count FROM n WHERE c > 0
+"""

@@ -190,3 +190,11 @@ def test_loan_dates_pass_through_on_request(spark, tmp_path):
     plain = {r.seq: r for r in I.ingest_loan_batch(spark, batch, books, readers,
                                                    target=str(tmp_path / "b")).accepted.collect()}
     assert plain[1].loan_date == dt.date(2026, 7, 1) and plain[1].return_date is None
+
+
+@pytest.mark.parametrize("name", ["ingest_books", "ingest_readers", "validation_rejection_counts"])
+def test_ingestion_matches_sql(spark, duck, data_root, tmp_path, name):
+    from tests.conftest import assert_same_rows
+
+    kwargs = {"target": str(tmp_path / "t")} if name.startswith("ingest") else {}
+    assert_same_rows(getattr(I, name)(spark, data_root, **kwargs), duck, getattr(I, name.upper() + "_SQL"))
