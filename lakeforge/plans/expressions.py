@@ -183,3 +183,15 @@ SELECT sale_id, customer_id, product_id, amount, quantity, date_value,
            || '+00|' || CAST(amount AS VARCHAR) || '|' || CAST(quantity AS VARCHAR)) AS sale_hash
 FROM sales_pre
 """
+
+
+def _fn_casts_sql() -> str:
+    from lakeforge.plans.ingest import strict_int_sql
+
+    year = strict_int_sql("publication_year", "INTEGER")
+    return (f"SELECT seq, {strict_int_sql('author_id', 'BIGINT')} AS author_id, {year} AS year, "
+            f"{strict_int_sql('total_copies', 'INTEGER')} AS total_copies, CAST({year} AS VARCHAR) AS year_text "
+            "FROM book_submissions")
+
+
+FN_CASTS_SQL = _fn_casts_sql()

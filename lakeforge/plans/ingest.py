@@ -290,7 +290,7 @@ _TRIM_SQL = ("^[\\t\\n\\x0b\\f\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{
              "\\x{205f}\\x{3000}]+$")
 
 
-def _int_sql(col: str, type_name: str) -> str:
+def strict_int_sql(col: str, type_name: str) -> str:
     t = f"regexp_replace({col}, '{_TRIM_SQL}', '', 'g')"
     return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {type_name}) END"
 
@@ -320,10 +320,10 @@ FROM r5
 """
 
 _BOOK_STAGES_SQL = f"""
-b1 AS (SELECT seq, title, {_int_sql('author_id', 'BIGINT')} AS author_id, isbn,
-              {_int_sql('publication_year', 'INTEGER')} AS publication_year, genre,
-              {_int_sql('copies_available', 'INTEGER')} AS copies_available,
-              {_int_sql('total_copies', 'INTEGER')} AS total_copies
+b1 AS (SELECT seq, title, {strict_int_sql('author_id', 'BIGINT')} AS author_id, isbn,
+              {strict_int_sql('publication_year', 'INTEGER')} AS publication_year, genre,
+              {strict_int_sql('copies_available', 'INTEGER')} AS copies_available,
+              {strict_int_sql('total_copies', 'INTEGER')} AS total_copies
        FROM book_submissions),
 b2 AS (SELECT * FROM b1 QUALIFY row_number() OVER (PARTITION BY title, author_id, isbn, publication_year, genre,
                                                    copies_available, total_copies ORDER BY seq) = 1),

@@ -8,7 +8,8 @@ from tests.conftest import assert_same_rows
 
 
 @pytest.mark.parametrize("name", ["fn_date_buckets", "fn_date_arithmetic", "fn_clock", "fn_dimension_hash",
-                                  "fn_math", "fn_null_and_membership", "fn_array_pick", "fn_sale_hash"])
+                                  "fn_math", "fn_null_and_membership", "fn_array_pick", "fn_sale_hash",
+                                  "fn_casts"])
 def test_matches_sql(spark, duck, data_root, name):
     assert_same_rows(getattr(X, name)(spark, data_root), duck, getattr(X, name.upper() + "_SQL"))
 
