@@ -11,9 +11,8 @@ every slice its starting offset.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,19 +28,23 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _same_key(a: tuple, b: tuple) -> bool:
-    return all((x == y) or (pd.isna(x) and pd.isna(y)) for x, y in zip(a, b))
-
-
 def _local_numbers(keys: Sequence[str], name: str):
-    """Per task: number rows of each key run in arrival order (input is sorted by keys, order)."""
+    """Per task: number rows of each key run in arrival order (input is sorted by keys, order).
+
+    The returned function refers to nothing in this package, so it is shipped to
+    Python workers by value and needs no installed copy of the library there.
+    """
     keys = list(keys)
 
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def number(batches):
+        import pandas
         from pyspark import TaskContext
 
+        def same_key(a, b):
+            return all((x == y) or (pandas.isna(x) and pandas.isna(y)) for x, y in zip(a, b))
+
         part = TaskContext.get().partitionId()
-        prev_key: tuple | None = None
+        prev_key = None
         carried = 0
         for pdf in batches:
             if pdf.empty:
@@ -49,7 +52,7 @@ def _local_numbers(keys: Sequence[str], name: str):
             kf = pdf[keys]
             prev = kf.shift(1)
             same = ((kf == prev) | (kf.isna() & prev.isna())).all(axis=1)
-            first_same = prev_key is not None and _same_key(tuple(kf.iloc[0]), prev_key)
+            first_same = prev_key is not None and same_key(tuple(kf.iloc[0]), prev_key)
             same.iloc[0] = first_same
             run = (~same).cumsum()
             local = run.groupby(run).cumcount().astype("int64") + 1
