@@ -70,3 +70,21 @@ def test_numbering_without_groups(spark):
     out = number_within_groups(df, [], "id", "n", slices=6)
     got = sorted((r.id, r.n) for r in out.collect())
     assert [n for _, n in got] == list(range(1, 501))
+
+
+def test_numbering_function_loads_without_the_package(tmp_path):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from lakeforge.operators.ordinal import _local_numbers
+
+    blob = tmp_path / "fn.pkl"
+    blob.write_bytes(cloudpickle.dumps(_local_numbers(["g"], "n")))
+    code = ("import sys; sys.path = [p for p in sys.path if 'repo' not in p]; "
+            "from pyspark import cloudpickle; import pandas as pd; "
+            f"fn = cloudpickle.loads(open({str(blob)!r}, 'rb').read()); print('ok')")
+    out = subprocess.run([sys.executable, "-c", code], cwd=str(tmp_path), capture_output=True, text=True,
+                         env={"PATH": "/usr/bin:/bin"}, timeout=120)
+    assert out.stdout.strip() == "ok", out.stderr
