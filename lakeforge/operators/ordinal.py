@@ -66,7 +66,7 @@ def _local_numbers(keys: Sequence[str], name: str):
 
 def number_within_groups(df: DataFrame, keys: Sequence[str], order: str, name: str,
                          slices: int | None = None) -> DataFrame:
-    """Add ``name`` = 1, 2, 3, ... within each group of ``keys`` in ascending ``order``.
+    """Add ``name`` = 1, 2, 3, ... (bigint) within each group of ``keys`` in ascending ``order``.
 
     ``order`` must be unique within a group. Null keys form one group. The
     result is exact for any data; ``slices`` sets how many range partitions
@@ -89,7 +89,7 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order: str, name: s
                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col("_slice") == F.col("_oslice")]
     return (numbered.join(offsets, cond, "inner")
-            .select(*df.columns, (F.col(name) + F.col("_offset")).cast("int").alias(name)))
+            .select(*df.columns, (F.col(name) + F.col("_offset")).cast("long").alias(name)))
 
 
 def _number_globally(numbered: DataFrame, sizes: DataFrame, columns: list[str], name: str) -> DataFrame:
@@ -106,7 +106,7 @@ def _number_globally(numbered: DataFrame, sizes: DataFrame, columns: list[str],
                     lambda acc, y: acc + y["_size"]).alias("_offset")))
     offsets = ordered.select(F.explode(prefix).alias("_o")).select("_o._slice", "_o._offset")
     return (numbered.join(F.broadcast(offsets), "_slice")
-            .select(*columns, (F.col(name) + F.col("_offset")).cast("int").alias(name)))
+            .select(*columns, (F.col(name) + F.col("_offset")).cast("long").alias(name)))
 
 
 def offset_keys(df: DataFrame, seq: str, base: DataFrame | None, key: str, name: str) -> DataFrame:

@@ -191,13 +191,13 @@ def order_entry_rows(orders: DataFrame, products: DataFrame, entries: int, seed:
     if total == 0 or entries <= 0:
         return spark.createDataFrame([], "order_id bigint, product_id bigint, quantity int")
     if entries >= total:
-        pairs = o.select("_o", F.explode(F.sequence(F.lit(1), F.lit(n_p))).alias("_p"))
+        pairs = o.select("_o", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(n_p).cast("long"))).alias("_p"))
     else:
         draws = spark.range(entries * 2 + 64).select(
             uniform_int(seed, "pair", 0, total - 1, "id").alias("_pair"))
         pairs = (draws.distinct()
                  .select((F.col("_pair") / n_p).cast("long").alias("_o0"), (F.col("_pair") % n_p).alias("_p0"))
-                 .select((F.col("_o0") + 1).cast("int").alias("_o"), (F.col("_p0") + 1).cast("int").alias("_p")))
+                 .select((F.col("_o0") + 1).alias("_o"), (F.col("_p0") + 1).alias("_p")))
     picked = (pairs.join(o, "_o").join(p, "_p")
               .withColumn("_rank", uniform(seed, "entry", "order_id", "product_id"))
               .orderBy("_rank", "order_id", "product_id").limit(entries))

@@ -99,7 +99,8 @@ def books_keyset_page(spark: SparkSession, root: str, from_id: int = 0, page_siz
 def loan_number_per_book(spark: SparkSession, root: str) -> DataFrame:
     """Each live loan numbered 1..n within its book in loan id order."""
     (loans,) = _tables(spark, root, "loans")
-    return number_within_groups(live(loans), ["book_id"], "id", "loan_number")
+    numbered = number_within_groups(live(loans), ["book_id"], "id", "loan_number")
+    return numbered.withColumn("loan_number", F.col("loan_number").cast("int"))
 
 
 def book_loan_counts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
