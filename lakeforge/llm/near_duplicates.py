@@ -11,9 +11,10 @@ components of those links.
    filled last, so a signature costs little more than one pass over the text.
 2. Texts with equal bags form one class at once; only one of them goes on.
 3. Signatures are cut into bands. Texts that share a band meet in blocks of bounded size, where their full
-   signatures are compared. Surely similar texts are linked by a spanning tree instead of by all pairs;
-   doubtful pairs are kept unless such a tree joins them already.
-4. The exact overlap of the bags decides on every remaining pair.
+   signatures are compared. A first pass picks a spanning tree of each group of texts that look similar
+   enough, not all its pairs, and checks the exact overlap of the bags along it.
+4. A second pass takes the bands whose texts still belong to different classes and checks every pair across
+   classes that can reach the threshold, so that no link which would join two classes is missed.
 """
 
 from __future__ import annotations
@@ -98,40 +99,39 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["id", "shingles", "bag_1", "bag_2", "bands", "signature"])
 
 
-def _tree_and_doubts(alike: np.ndarray, sure: float, maybe: float) -> list[tuple[int, int]]:
-    """Pairs worth verifying: a spanning tree of each group of surely similar rows, and every doubtful
-    pair that no tree joins."""
-    n = len(alike)
-    tree, pairs = np.full(n, -1), []
-    for root in range(n):
-        if tree[root] >= 0:
-            continue
-        tree[root] = root
-        front = [root]
+def spanning_trees(alike: np.ndarray) -> list[tuple[int, int]]:
+    """A spanning tree of each connected group of rows, given which pairs are alike."""
+    open_rows, pairs = np.ones(len(alike), bool), []
+    while open_rows.any():
+        front = [int(np.argmax(open_rows))]
+        open_rows[front] = False
         while front:
             i = front.pop()
-            new = np.flatnonzero((alike[i] >= sure) & (tree < 0))
-            tree[new] = root
-            front.extend(new.tolist())
-            pairs.extend((i, j) for j in new.tolist())
-    left, right = np.nonzero(np.triu((alike >= maybe) & (tree[:, None] != tree[None, :]), 1))
-    return pairs + list(zip(left.tolist(), right.tolist()))
+            new = np.flatnonzero(alike[i] & open_rows).tolist()
+            open_rows[new] = False
+            front += new
+            pairs += [(i, j) for j in new]
+    return pairs
 
 
-def _candidates(threshold: float):
+def _candidates(least: float, all_pairs: bool):
+    """Find pairs whose signatures agree in a share ``least`` of components: a spanning tree of each group
+    or, with ``all_pairs``, every pair of different classes."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spread = (threshold * (1 - threshold) / COMPONENTS) ** 0.5
-        sure, maybe = threshold + 5 * spread, threshold - 5 * spread
         for table, bounds in whole_groups(batches, ["band", "left", "right"]):
-            ids, own = table["id"].to_numpy(), table["own"].to_numpy()
+            ids, own, known = (table[c].to_numpy() for c in ("id", "own", "class_id"))
             signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
             found = []
             for start, end in zip(bounds, bounds[1:]):
-                s, blocks = signatures[start:end], own[start:end]
-                alike = np.stack([(s == x).mean(axis=1) for x in s])
-                if blocks.min() != blocks.max():
-                    alike[blocks[:, None] == blocks[None, :]] = 0
-                found += [(start + i, start + j) for i, j in _tree_and_doubts(alike, sure, maybe)]
+                s, blocks, classes = signatures[start:end], own[start:end], known[start:end]
+                alike = np.stack([(s == x).mean(axis=1) >= least for x in s])
+                if blocks[0] != blocks[-1] or blocks.min() != blocks.max():
+                    alike &= blocks[:, None] != blocks[None, :]
+                if all_pairs:
+                    pairs = zip(*np.nonzero(np.triu(alike & (classes[:, None] != classes[None, :]), 1)))
+                else:
+                    pairs = spanning_trees(alike)
+                found += [(start + i, start + j) for i, j in pairs]
             if found:
                 i, j = np.array(found).T
                 yield pa.RecordBatch.from_arrays(
@@ -160,8 +160,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Null, empty and wordless texts are duplicates of nothing: each is kept as a class of its own. Texts of
     fewer than five words are near duplicates only if they are equal word for word. Repeated input rows are
-    each returned. Other columns play no part. The expected share of linked pairs that no band brings
-    together is 0.02 % at a similarity of exactly 0.8 and falls steeply above it.
+    each returned. Other columns play no part. Of pairs at a similarity of exactly 0.8 that nothing else joins,
+    about 0.15 % are missed; the share falls steeply above it.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     signed = stored(texts.mapInArrow(
@@ -175,15 +175,26 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     banded = first.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = banded.join(shared, "band").join(first.select("id", "signature"), "id")
-    pairs = stored(block_pairs(members, "band", "id", BLOCK_ROWS)
-                   .mapInArrow(_candidates(threshold), "a bigint, b bigint").distinct(), "candidates")
-
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    needed = stored(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]), "texts")
-    compared = (pairs.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    members = stored(members, "members")
+
+    def linked(rows, least, all_pairs):
+        pairs = stored(block_pairs(rows, "band", "id", BLOCK_ROWS)
+                       .mapInArrow(_candidates(least, all_pairs), "a bigint, b bigint").distinct(), "candidates")
+        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        needed = stored(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]), "texts")
+        return (pairs.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-                .mapInArrow(_overlap, "a bigint, b bigint, similarity double"))
-    classes = connected_components(compared.where(F.col("similarity") >= threshold).select("a", "b"))
+                .mapInArrow(_overlap, "a bigint, b bigint, similarity double")
+                .where(F.col("similarity") >= threshold).select("a", "b"))
+
+    likely = stored(linked(members.withColumn("class_id", F.col("id")), threshold, False), "likely_links")
+    classes = connected_components(likely)
+    known = members.join(classes, "id", "left").withColumn("class_id", F.coalesce("component", "id"))
+    split = known.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    known = known.join(split.where("low < high").select("band"), "band").drop("component")
+    spread = (threshold * (1 - threshold) / COMPONENTS) ** 0.5
+    rest = stored(linked(known, threshold - 3 * spread, True), "other_links")
+    classes = connected_components(likely.union(rest))
 
     of_bag = unique.join(classes, "id", "left").select(
         *bags, "copies", F.coalesce("component", "id").alias("class_id"))
