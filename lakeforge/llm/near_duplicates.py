@@ -121,6 +121,7 @@ def _candidates(least: float, all_pairs: bool):
         for table, bounds in whole_groups(batches, ["band", "left", "right"]):
             ids, own, known = (table[c].to_numpy() for c in ("id", "own", "class_id"))
             signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
+            here, bands = table["band"].to_numpy(), np.asarray(table["bands"].combine_chunks().flatten()).reshape(len(ids), -1)
             found = []
             for start, end in zip(bounds, bounds[1:]):
                 s, blocks, classes = signatures[start:end], own[start:end], known[start:end]
@@ -128,7 +129,11 @@ def _candidates(least: float, all_pairs: bool):
                 if blocks[0] != blocks[-1] or blocks.min() != blocks.max():
                     alike &= blocks[:, None] != blocks[None, :]
                 if all_pairs:
-                    pairs = zip(*np.nonzero(np.triu(alike & (classes[:, None] != classes[None, :]), 1)))
+                    i, j = np.nonzero(np.triu(alike & (classes[:, None] != classes[None, :]), 1))
+                    # A pair that shares several bands is reported in the first of them only.
+                    both = bands[start + i] == bands[start + j]
+                    new = bands[start + i, both.argmax(axis=1)] == here[start]
+                    pairs = zip(i[new], j[new])
                 else:
                     pairs = spanning_trees(alike)
                 found += [(start + i, start + j) for i, j in pairs]
@@ -174,7 +179,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     first = signed.where("shingles > 0").join(unique.select("id", *bags), ["id", *bags], "left_semi").dropDuplicates(["id"])
     banded = first.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = banded.join(shared, "band").join(first.select("id", "signature"), "id")
+    members = banded.join(shared, "band").join(first.select("id", "signature", "bands"), "id")
     members = stored(members, "members")
 
     def linked(rows, least, all_pairs):
