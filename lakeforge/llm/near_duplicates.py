@@ -181,12 +181,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = banded.join(shared, "band").join(first.select("id", "signature", "bands"), "id")
     members = stored(members, "members")
+    # Only texts that share a band are ever compared; they are fetched once for both passes.
+    needed = stored(texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "texts")
 
     def linked(rows, least, all_pairs):
         pairs = stored(block_pairs(rows, "band", "id", BLOCK_ROWS)
                        .mapInArrow(_candidates(least, all_pairs), "a bigint, b bigint").distinct(), "candidates")
-        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        needed = stored(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]), "texts")
         return (pairs.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
                 .mapInArrow(_overlap, "a bigint, b bigint, similarity double")
