@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from lakeforge.session import work_path
 
@@ -19,6 +19,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_sample(place: Column, rows: int, sample: int) -> Column:
+    """Whether a row's hash lies in a share of the hash range that holds about 1.5 x ``sample`` of ``rows``,
+    so that a bounded sample never takes more than that to the driver."""
+    return place <= int(-2**63 + min(1.0, 1.5 * sample / max(rows, 1)) * (2**64 - 2**11))
+
+
 def text_slices(lengths: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Row ranges whose lengths add up to about ``limit`` at most; a longer row stands alone."""
     start = total = 0

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lakeforge.llm.common import text_slices
+from lakeforge.llm.common import in_sample, text_slices
 from lakeforge.sources.tables import read_table
 
 WINDOW = 256
@@ -131,11 +131,14 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                     sample: int = SAMPLE_TEXTS, seed: int = 0) -> ByteNetwork | None:
     """A network fitted on at most ``sample`` texts with a language, drawn by hash of the text. None if
     no text has one."""
-    rows = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-            .select(F.col(lang_col).alias("lang"), F.xxhash64(F.lit(seed), text_col).alias("place"),
-                    F.substring(F.col(text_col), F.lit(1) + F.pmod(F.xxhash64(text_col), F.greatest(
-                        F.length(text_col) - SAMPLE_WINDOWS * WINDOW, F.lit(1))).cast("int"), F.lit(SAMPLE_WINDOWS * WINDOW)).alias("text"))
-            .orderBy("place", "lang").limit(sample).collect())
+    known = docs.where(F.col(lang_col).isNotNull())
+    width = SAMPLE_WINDOWS * WINDOW
+    first = F.pmod(F.xxhash64(text_col), F.greatest(F.length(text_col) - width, F.lit(1))).cast("int") + 1
+    rows = (known.withColumn("_place", F.xxhash64(F.lit(seed), text_col))
+            .where(in_sample(F.col("_place"), known.count(), sample) & F.col(text_col).rlike(r"\p{L}"))
+            .groupBy(F.col("_place").alias("place"))  # copies of a text count once
+            .agg(F.min(F.struct(F.col(lang_col).alias("lang"), F.substring(F.col(text_col), first, F.lit(width)).alias("text"))).alias("row"))
+            .orderBy("place").limit(sample).select("row.*").collect())
     return train_network([r["text"] for r in rows], [r["lang"] for r in rows], seed=seed) if rows else None
 
 

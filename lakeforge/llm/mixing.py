@@ -16,7 +16,7 @@ from lakeforge.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 #: Rows of one queue or of the global order that one task sums up.
-RUN_ROWS = 50_000
+RUN_ROWS = 5_000
 
 
 def source_targets(sizes: list[tuple[str | None, int]], share: float, most: float,

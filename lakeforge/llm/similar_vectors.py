@@ -104,7 +104,7 @@ def similar_vector_classes(vectors: DataFrame, id_col: str = "vec_id", vector_co
     """
     rows = valid_vectors(vectors, id_col, vector_col, F.col(label_col).alias("label")).where("label is not null")
     unique = stored(rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
-    n, dimension = unique.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
+    n, dimension = unique.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     words = max(8, int(np.ceil((n * PASSED / FILTER_ROWS) ** (1 / CODE_BLOCKS))))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

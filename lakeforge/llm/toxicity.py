@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from lakeforge.llm.common import in_sample
 from lakeforge.llm.languages import held_out
 from lakeforge.llm.shingles import mix, word_shingles
 from lakeforge.sources.tables import read_table
@@ -213,7 +214,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                    label_col: str = "toxic", sample: int = SAMPLE_TEXTS) -> ToxicityModel:
     """Fit a model on at most ``sample`` labelled texts, drawn by hash of the id. Without labels of both
     kinds the model knows only threats."""
-    chosen = (labels.where(F.col(label_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).alias("_label"))
+    known = labels.where(F.col(label_col).isNotNull())
+    chosen = (known.where(in_sample(F.xxhash64(id_col), known.count(), sample)).groupBy(id_col).agg(F.max(label_col).alias("_label"))
               .orderBy(F.xxhash64(id_col), id_col).limit(sample))
     rows = (docs.select(id_col, F.col(text_col).alias("_text")).where("_text is not null").join(F.broadcast(chosen), id_col)
             .select("_text", "_label").orderBy(F.xxhash64(id_col), "_text").toLocalIterator())
