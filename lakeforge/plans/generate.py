@@ -20,18 +20,15 @@ from lakeforge.plans import ingest as I
 from lakeforge.session import use_utc
 from lakeforge.sources.tables import read_table
 
-# Made-up name parts, title words, genres and mail domains for generated library rows.
+# Made-up name parts, title words and mail domains for generated library rows.
 FIRST_NAMES = ["Ada", "Bram", "Cleo", "Dara", "Emil", "Faye", "Gus", "Hana", "Ivo", "Jun",
                "Kira", "Lev", "Mila", "Nico", "Opal", "Pia", "Quin", "Rosa", "Sami", "Tove"]
 LAST_NAMES = ["Alder", "Birch", "Cedar", "Dunn", "Elm", "Frost", "Glen", "Hale", "Ivey", "Jarvis",
               "Knoll", "Lowe", "Marsh", "North", "Oakes", "Pike", "Reed", "Stone", "Thorne", "Vale"]
 TITLE_WORDS = ["river", "night", "glass", "stone", "silent", "winter", "garden", "lost",
                "golden", "shadow", "paper", "north", "salt", "ember", "quiet", "iron"]
-GENRES = ["fiction", "mystery", "fantasy", "science", "history", "biography", "poetry",
-          "romance", "travel", "children"]
 MAIL_DOMAINS = ["example.com", "mail.test", "inbox.example", "post.invalid"]
-# Made-up site paths of generated web requests.
-URLS = ["/", "/home", "/about", "/products", "/cart", "/checkout", "/login", "/search", "/contact"]
+PAGES = 9
 
 
 def pick(values: list[str], seed: int, tag: str, key: str) -> Column:
@@ -58,7 +55,7 @@ def web_log_rows(spine: DataFrame, seed: int = 42, as_of: dt.datetime | None = N
         (as_of_ts(as_of) - F.make_dt_interval(secs=uniform_int(seed, "ago", 0, days * 86400 - 1, "id")))
         .alias("timestamp"),
         uniform_int(seed, "user", 1, users, "id").alias("user_id"),
-        pick(URLS, seed, "url", "id").alias("url"),
+        F.concat(F.lit("/page-"), uniform_int(seed, "url", 1, PAGES, "id").cast("string")).alias("url"),
         F.exp(5 + 1.5 * normal(seed, "latency", "id")).cast("long").alias("response_time"),
         status.cast("int").alias("status_code"))
 
@@ -99,7 +96,7 @@ def author_batch(spine: DataFrame, seed: int) -> DataFrame:
 
 
 def book_batch(spine: DataFrame, seed: int, isbn_base: int = 9_000_000_000) -> DataFrame:
-    """Books: 1..5 title words and a number, the spine's author, a fresh ISBN, year, genre, copies."""
+    """Books: 1..5 title words and a number, the spine's author and genre, a fresh ISBN, year, copies."""
     vocab = F.array(*[F.lit(w) for w in TITLE_WORDS])
     count = uniform_int(seed, "b_words", 1, 5, "id").cast("int")
     words = F.transform(F.sequence(F.lit(1), count), lambda i: F.element_at(
@@ -112,7 +109,7 @@ def book_batch(spine: DataFrame, seed: int, isbn_base: int = 9_000_000_000) -> D
         F.col("id").alias("seq"), title.alias("title"), F.col("author_id").cast("string").alias("author_id"),
         F.format_string("ISBN-%010d", F.lit(isbn_base) + F.col("id")).alias("isbn"),
         uniform_int(seed, "b_year", 1950, 2023, "id").cast("string").alias("publication_year"),
-        pick(GENRES, seed, "b_genre", "id").alias("genre"),
+        "genre",
         F.floor(uniform(seed, "b_avail", "id") * (total + 1)).cast("long").cast("string").alias("copies_available"),
         total.cast("string").alias("total_copies"))
 
@@ -144,7 +141,7 @@ def generate_library(spark: SparkSession, root: str, seed: int = 42, as_of: dt.d
     t = {n: read_table(spark, root, n) for n in ("authors", "books", "readers", "loans")}
     authors = I.ingest_author_batch(spark, author_batch(t["authors"].select("id"), seed), t["authors"], as_of=as_of)
     all_authors = t["authors"].unionByName(spark.read.parquet(authors.target))
-    books = I.ingest_book_batch(spark, book_batch(t["books"].select("id", "author_id"), seed),
+    books = I.ingest_book_batch(spark, book_batch(t["books"].select("id", "author_id", "genre"), seed),
                                 t["books"], all_authors, as_of=as_of)
     readers = I.ingest_reader_batch(spark, reader_batch(t["readers"].select("id"), seed), t["readers"], as_of=as_of)
     loans = I.ingest_loan_batch(spark, loan_batch(t["loans"].select("id", "book_id", "reader_id"), seed, as_of),
@@ -174,12 +171,10 @@ def shop_order_rows(spine: DataFrame, seed: int = 42, as_of: dt.datetime | None
 
 
 def order_entry_rows(orders: DataFrame, products: DataFrame, entries: int, seed: int = 42) -> DataFrame:
-    """``entries`` distinct random (order, product) pairs with quantity 1..5, without enumerating all pairs.
+    """``entries`` distinct random (order, product) pairs with quantity 1..5, or all pairs if there are fewer.
 
-    Orders and products are numbered densely (skew-safe numbering); candidate
-    pair numbers are drawn by hash, decoded into an order number and a product
-    number, joined back by equality, de-duplicated, and the lowest draws kept.
-    When every pair is wanted, each order expands to all product numbers.
+    Orders and products are numbered, and so are their pairs. A seeded one-to-one shuffle of the pair numbers
+    turns the first ``entries`` of them into that many different random pairs, at any density.
     """
     from lakeforge.operators.ordinal import number_within_groups
 
@@ -187,20 +182,15 @@ def order_entry_rows(orders: DataFrame, products: DataFrame, entries: int, seed:
     o = number_within_groups(orders.select("order_id"), [], "order_id", "_o")
     p = number_within_groups(products.select("product_id"), [], "product_id", "_p")
     n_o, n_p = o.count(), p.count()
-    total = n_o * n_p
-    if total == 0 or entries <= 0:
+    if not n_o or not n_p or entries <= 0:
         return spark.createDataFrame([], "order_id bigint, product_id bigint, quantity int")
-    if entries >= total:
-        pairs = o.select("_o", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(n_p).cast("long"))).alias("_p"))
-    else:
-        draws = spark.range(entries * 2 + 64).select(
-            uniform_int(seed, "pair", 0, total - 1, "id").alias("_pair"))
-        pairs = (draws.distinct()
-                 .select((F.col("_pair") / n_p).cast("long").alias("_o0"), (F.col("_pair") % n_p).alias("_p0"))
-                 .select((F.col("_o0") + 1).alias("_o"), (F.col("_p0") + 1).alias("_p")))
-    picked = (pairs.join(o, "_o").join(p, "_p")
-              .withColumn("_rank", uniform(seed, "entry", "order_id", "product_id"))
-              .orderBy("_rank", "order_id", "product_id").limit(entries))
+    pairs = spark.range(min(entries, n_o * n_p)).select(
+        F.pmod("id", F.lit(n_o)).alias("_o"), F.expr(f"id div {n_o}").alias("_p"))
+    # Each round moves one number by a hash of the other, which can be undone, so pairs never meet.
+    for i in range(3):
+        pairs = pairs.select("_o", F.pmod(F.col("_p") + uniform_int(seed, f"pair{i}p", 0, n_p - 1, "_o"), F.lit(n_p)).alias("_p"))
+        pairs = pairs.select(F.pmod(F.col("_o") + uniform_int(seed, f"pair{i}o", 0, n_o - 1, "_p"), F.lit(n_o)).alias("_o"), "_p")
+    picked = pairs.select((F.col("_o") + 1).alias("_o"), (F.col("_p") + 1).alias("_p")).join(o, "_o").join(p, "_p")
     return picked.select("order_id", "product_id",
                          uniform_int(seed, "qty", 1, 5, "order_id", "product_id").cast("int").alias("quantity"))
 

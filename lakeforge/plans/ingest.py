@@ -16,6 +16,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,6 +124,20 @@ def ingest(tagged: DataFrame, existing: DataFrame | None, stamp: dict, table_col
     return Ingested(accepted.select(*output_columns), rejected, outcome_counts(batch), target)
 
 
+def known_rows(spark: SparkSession, existing: DataFrame | None, target: str | None) -> DataFrame | None:
+    """The stored rows together with those that earlier batches appended to ``target``."""
+    if target is None:
+        return existing
+    try:
+        reader = spark.read if existing is None else spark.read.schema(existing.schema)
+        appended = reader.parquet(target)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return existing
+    return appended if existing is None else existing.unionByName(appended)
+
+
 def _target(spark: SparkSession, target: str | None, name: str) -> str:
     return target or work_path(spark, name)
 
@@ -131,6 +146,7 @@ def ingest_book_batch(spark: SparkSession, batch: DataFrame, books: DataFrame, a
                       target: str | None = None, as_of: dt.datetime | None = None) -> Ingested:
     """Validate a book batch under the ordered book rules and append accepted books to ``target``."""
     require_columns(batch, list(BOOK_FIELDS), "book batch")
+    books = known_rows(spark, books, target)
     stamp = {"created_at": as_of_ntz(as_of), "deleted_at": F.lit(None).cast("timestamp_ntz")}
     cols = ["id", *BOOK_FIELDS, "created_at", "deleted_at"]
     return ingest(book_rules(batch, books, authors, as_of), books, stamp, cols, ["seq", *cols],
@@ -141,6 +157,7 @@ def ingest_reader_batch(spark: SparkSession, batch: DataFrame, readers: DataFram
                         target: str | None = None, as_of: dt.datetime | None = None) -> Ingested:
     """Validate a reader batch (email shape, names, clashes) and append accepted readers to ``target``."""
     require_columns(batch, list(READER_FIELDS), "reader batch")
+    readers = known_rows(spark, readers, target)
     stamp = {"registration_date": F.to_date(as_of_ntz(as_of)),
              "deleted_at": F.lit(None).cast("timestamp_ntz")}
     cols = ["id", *READER_FIELDS, "registration_date", "deleted_at"]
@@ -152,6 +169,7 @@ def ingest_author_batch(spark: SparkSession, batch: DataFrame, authors: DataFram
                         target: str | None = None, as_of: dt.datetime | None = None) -> Ingested:
     """Validate an author batch, parse birth dates, and append accepted authors to ``target``."""
     require_columns(batch, list(AUTHOR_FIELDS), "author batch")
+    authors = known_rows(spark, authors, target)
     stamp = {"created_at": as_of_ntz(as_of), "deleted_at": F.lit(None).cast("timestamp_ntz")}
     cols = ["id", "first_name", "last_name", "birth_date", "created_at", "deleted_at"]
     return ingest(author_rules(batch, authors), authors, stamp, cols, ["seq", *cols],
@@ -167,6 +185,7 @@ def ingest_loan_batch(spark: SparkSession, batch: DataFrame, books: DataFrame, r
     ``keep_dates`` the batch's own ``loan_date`` and ``return_date`` are kept.
     """
     require_columns(batch, list(LOAN_FIELDS), "loan batch")
+    loans = known_rows(spark, loans, target)
     tagged = loan_rules(batch, books, readers, loans, as_of, keep_dates=keep_dates)
     _log_orphans(tagged)
     stamp = {"loan_date": F.to_date(as_of_ntz(as_of)), "return_date": F.lit(None).cast("date"),
@@ -216,13 +235,19 @@ def validation_rejection_counts(spark: SparkSession, root: str, as_of: dt.dateti
 def rename_readers(readers: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply (id, first_name, last_name) changes to live readers.
 
-    Returns the new readers table and a report of each change id with ``applied``.
+    Returns the new readers table and a report of each change id with ``applied``. Of several changes of one
+    reader, that with the highest ``seq`` counts; without a ``seq`` column, none of them is applied.
     """
     require_columns(changes, ["id", "first_name", "last_name"], "reader changes")
-    extra = [c for c in changes.columns if c not in ("id", "first_name", "last_name")]
+    columns = changes.columns
+    extra = [c for c in columns if c not in ("id", "first_name", "last_name", "seq")]
     if extra:
         raise ValueError(f"reader changes may only set first_name and last_name, got {extra}")
-    ch = changes.select(F.col("id").alias("_cid"), F.col("first_name").alias("_fn"),
+    ordered = "seq" in columns
+    last = F.max_by(F.struct("first_name", "last_name"), F.col("seq") if ordered else F.lit(0))
+    changes = (changes.groupBy("id").agg(last.alias("_last"), F.count(F.lit(1)).alias("_n"))
+               .select("id", "_last.*", (F.lit(ordered) | (F.col("_n") == 1)).alias("_valid")))
+    ch = changes.where("_valid").select(F.col("id").alias("_cid"), F.col("first_name").alias("_fn"),
                         F.col("last_name").alias("_ln"))
     joined = readers.join(ch, F.col("id") == F.col("_cid"), "left")
     hit = F.col("_cid").isNotNull() & F.col("deleted_at").isNull()
@@ -231,8 +256,8 @@ def rename_readers(readers: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
         F.when(hit, F.col("_ln")).otherwise(F.col("last_name")).alias("last_name"),
         "email", "registration_date", "deleted_at")
     live_ids = readers.where(F.col("deleted_at").isNull()).select(F.col("id").alias("_lid"))
-    report = (changes.select("id").join(live_ids, F.col("id") == F.col("_lid"), "left")
-              .select("id", F.col("_lid").isNotNull().alias("applied")))
+    report = (changes.select("id", "_valid").join(live_ids, F.col("id") == F.col("_lid"), "left")
+              .select("id", (F.col("_valid") & F.col("_lid").isNotNull()).alias("applied")))
     return table, report
 
 

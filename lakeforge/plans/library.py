@@ -16,7 +16,6 @@ from lakeforge.functions.draws import uniform
 from lakeforge.operators.constraints import (
     foreign_key_violations, live, not_null_and_length, orphan_key_values,
     row_rule_violations, unique_violations)
-from lakeforge.operators.joins import join_small
 from lakeforge.operators.ordinal import materialize, number_within_groups
 from lakeforge.session import use_utc, work_path
 from lakeforge.sources.tables import read_table
@@ -120,13 +119,13 @@ def top_books_per_year(spark: SparkSession, root: str, max_year: int = MAX_REPOR
 def top_books_with_authors(spark: SparkSession, root: str, max_year: int = MAX_REPORT_YEAR) -> DataFrame:
     """Top three books per year with title and live author's name; deleted authors drop after the cut."""
     books, loans, authors = _tables(spark, root, "books", "loans", "authors")
-    # Three rows per publication year: normally a few hundred rows, so after a size check they are
-    # broadcast and the books and authors tables are only scanned, never shuffled.
+    # Three rows per publication year, written once: their size is known, so adaptive execution can
+    # broadcast them and only scan the books and authors tables.
     top = materialize(top_per_year(loan_counts(books, loans), books, 3, max_year), "top_books")
     b = live(books).select(F.col("id").alias("book_id"), "title", "author_id")
     a = live(authors).select(F.col("id").alias("author_id"), "first_name", "last_name")
-    chosen = join_small(b, top, "book_id")
-    return (join_small(a, chosen, "author_id")
+    chosen = b.join(top, "book_id")
+    return (a.join(chosen, "author_id")
             .select("book_id", "publication_year", "author_id", "title",
                     F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("author_name")))
 

@@ -125,23 +125,15 @@ def hourly_active_users(spark: SparkSession, root: str, as_of: dt.datetime | Non
 
 
 def hourly_active_users_approx(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
-                               rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct users per UTC hour from HyperLogLog++ sketches.
-
-    One sketch per hour is merged from per-task partial sketches, so no user
-    list is shuffled. Small hours, where a sketch's collisions would show,
-    are recounted exactly: the per-hour estimates (at most one row per hour of
-    the week, a proven bound, so they are broadcast) are written once and mark
-    the hours whose rows are deduplicated in a second scan.
+                               size: int = 14) -> DataFrame:
+    """Distinct users per UTC hour from theta sketches of 2 ** ``size`` entries.
+
+    Tasks merge partial sketches, so no user list is shuffled and the log is read once. Hours with fewer users
+    than a sketch has entries are counted exactly.
     """
-    week = _last_week(spark, root, as_of).select(hour_start("timestamp").alias("hour"), "user_id")
-    sketch = materialize(week.groupBy("hour").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate")), "hourly_sketch")
-    small = sketch.where(F.col("estimate") < exact_below).select("hour")
-    exact = (week.join(F.broadcast(small), "hour", "left_semi")
-             .groupBy("hour").agg(F.count_distinct("user_id").alias("exact")))
-    return (sketch.join(F.broadcast(exact), "hour", "left")
-            .select("hour", F.coalesce("exact", "estimate").cast("long").alias("active_users")))
+    return (_last_week(spark, root, as_of)
+            .groupBy(hour_start("timestamp").alias("hour"))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", size)).cast("long").alias("active_users")))
 
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL

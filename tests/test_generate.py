@@ -18,7 +18,7 @@ def test_web_log_shape(spark):
     assert stats[0] >= 1 and stats[1] <= 10000
     assert 0.47 < stats[2] < 0.53
     assert stats[4] <= dt.datetime(2026, 7, 1) and stats[3] >= dt.datetime(2026, 1, 2)
-    assert set(r.url for r in rows.select("url").distinct().collect()) <= set(G.URLS)
+    assert {r.url for r in rows.select("url").distinct().collect()} == {f"/page-{i}" for i in range(1, 10)}
 
 
 def test_orders_spread_evenly(spark):
@@ -43,6 +43,8 @@ def test_order_entries_are_distinct_pairs(spark):
     pairs = [(r.order_id, r.product_id) for r in rows]
     assert len(pairs) == 20 == len(set(pairs))
     assert all(1 <= r.order_id <= 10 and 1 <= r.product_id <= 5 and 1 <= r.quantity <= 5 for r in rows)
+    dense = G.order_entry_rows(G.shop_order_rows(spark.range(1, 101)), G.shop_product_rows(spark.range(1, 101)), 9500)
+    assert dense.distinct().count() == 9500 == dense.count()
     every = G.order_entry_rows(orders, products, 50).collect()
     assert len({(r.order_id, r.product_id) for r in every}) == 50
 

@@ -198,3 +198,22 @@ def test_ingestion_matches_sql(spark, duck, data_root, tmp_path, name):
 
     kwargs = {"target": str(tmp_path / "t")} if name.startswith("ingest") else {}
     assert_same_rows(getattr(I, name)(spark, data_root, **kwargs), duck, getattr(I, name.upper() + "_SQL"))
+
+
+def test_second_run_of_a_batch_adds_no_rows(spark, small_root, tmp_path):
+    for job, name in ((I.ingest_readers, "readers"), (I.ingest_books, "books")):
+        target = str(tmp_path / name)
+        first = job(spark, small_root, target).count()
+        assert first > 0 and job(spark, small_root, target).count() == 0
+        assert spark.read.parquet(target).count() == first
+
+
+def test_repeated_change_never_doubles_a_reader(spark, small_root):
+    readers = spark.read.parquet(f"{small_root}/readers.parquet")
+    live = readers.where("deleted_at is null").first().id
+    twice = spark.createDataFrame([(live, "Ada", "One", 1), (live, "Ada", "Two", 2)], "id bigint, first_name string, last_name string, seq int")
+    table, report = I.rename_readers(readers, twice)
+    assert table.count() == readers.count() and table.where(f"id = {live}").first().last_name == "Two"
+    assert [r.applied for r in report.collect()] == [True]
+    table, report = I.rename_readers(readers, twice.drop("seq"))
+    assert table.count() == readers.count() and [r.applied for r in report.collect()] == [False]
