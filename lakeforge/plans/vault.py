@@ -85,7 +85,9 @@ class Vault:
         try:
             self.spark.read.parquet(p).schema
             return True
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
 
@@ -172,6 +174,48 @@ def load_satellites(vault: Vault, tables: dict[str, DataFrame], as_of: dt.dateti
     return _union(out)
 
 
+def delivered_versions(deliveries: DataFrame) -> DataFrame:
+    """Satellite rows that successive loads add: each key's value where it differs from its latest one.
+
+    Rows without a key or value are skipped; of several for a key in one load, the highest ``seq`` counts.
+    """
+    key = ["satellite", "business_key"]
+    per_load = (deliveries.where(F.col("business_key").isNotNull() & F.col("value").isNotNull())
+                .groupBy(*key, "load_date").agg(F.max_by("value", "seq").alias("value")))
+    before = F.lag("value").over(Window.partitionBy(*key).orderBy("load_date"))
+    return (per_load.withColumn("_before", before).where(~F.col("_before").eqNullSafe(F.col("value")))
+            .select(*key, F.md5("business_key").alias("hash_key"), "value", "load_date"))
+
+
+def values_at(satellites: DataFrame, when: dt.datetime) -> DataFrame:
+    """Each key's value in insert-only satellites as of ``when``, in one aggregation."""
+    known = satellites.where(F.col("load_date") <= load_time(when))
+    return (known.groupBy("satellite", "business_key", "hash_key")
+            .agg(F.max_by("value", "load_date").alias("value"), F.max("load_date").alias("load_date")))
+
+
+def vault_point_in_time(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Append all delivered loads to satellites, then read each key's value as of a load time."""
+    use_utc(spark)
+    path = work_path(spark, "satellites")
+    rows = delivered_versions(read_table(spark, root, "vault_deliveries"))
+    rows.write.mode("append").parquet(path)
+    return values_at(spark.read.schema(rows.schema).parquet(path), as_of)
+
+
+VAULT_POINT_IN_TIME_SQL = """
+WITH per_load AS (
+  SELECT satellite, business_key, load_date, arg_max(value, seq) AS value
+  FROM vault_deliveries WHERE business_key IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
+versions AS (
+  SELECT *, lag(value) OVER (PARTITION BY satellite, business_key ORDER BY load_date) AS before FROM per_load)
+SELECT satellite, business_key, md5(business_key) AS hash_key, arg_max(value, load_date) AS value,
+       max(load_date) AS load_date
+FROM versions WHERE before IS DISTINCT FROM value AND load_date <= TIMESTAMP '2026-01-01'
+GROUP BY satellite, business_key
+"""
+
+
 # ---------------------------------------------------------------- links
 
 def link_candidates(tables: dict[str, DataFrame], link: str) -> DataFrame:

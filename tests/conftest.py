@@ -20,7 +20,7 @@ from lakeforge.session import build_session
 TABLES = [
     "web_logs", "authors", "books", "readers", "loans", "book_submissions",
     "reader_submissions", "customer_updates", "product_updates", "sales_pre",
-    "range_orders", "shop_products", "customer", "part", "orders", "lineitem",
+    "range_orders", "shop_products", "customer", "part", "orders", "lineitem", "vault_deliveries",
 ]
 
 

@@ -66,3 +66,11 @@ def test_shop_generators(spark, data_root):
     entries = G.generate_order_entries(spark, data_root).collect()
     assert len(entries) == 4 * len(prods)
     assert len({(r.order_id, r.product_id) for r in entries}) == len(entries)
+
+
+def test_generated_loans_draw_every_parent(spark, small_root):
+    loans = G.generate_loans(spark, small_root, n=20_000)
+    s = loans.agg(F.count("*"), F.count_distinct("id"), F.avg(F.col("return_date").isNull().cast("int")), F.count_distinct("reader_id"),
+                  F.min(F.date_diff("due_date", "loan_date")), F.max(F.date_diff("due_date", "loan_date"))).first()
+    assert s[0] == s[1] == 20_000 and 0.04 < s[2] < 0.06 and (s[4], s[5]) == (14, 60)
+    assert s[3] == spark.read.parquet(f"{small_root}/readers.parquet").count()

@@ -45,3 +45,7 @@ def test_reload_with_uri_paths(spark, data_root, tmp_path):
     first = V.Vault(spark, root).read("hub", "customers", ["hash_key"]).count()
     V.vault_hubs(spark, data_root, root)
     assert V.Vault(spark, root).read("hub", "customers", ["hash_key"]).count() == first
+
+
+def test_values_at_a_load_time(spark, duck, data_root):
+    assert_same_rows(V.vault_point_in_time(spark, data_root), duck, V.VAULT_POINT_IN_TIME_SQL)
