@@ -3,10 +3,10 @@
 ``row_number()`` over ``Window.partitionBy(key)`` puts every row of a key in one
 task, so one popular key can hold up a whole stage. ``number_within_groups``
 instead range-partitions on ``(keys, order)``: Spark samples the data and cuts a
-hot key into several sorted slices. Each task numbers its slices locally, the
-result is written once to the shared work area (so recomputation after a lost
-executor cannot reshuffle the slices), and a small table of slice sizes gives
-every slice its starting offset.
+hot key into several slices. The rows are written once to the shared work area
+with the number of their slice (so recomputation after a lost executor cannot
+cut them differently), then numbered within each slice, and a small table of
+slice sizes gives every later slice of a key its starting offset.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeforge.session import partitions_for, work_path
 
@@ -28,85 +27,29 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _local_numbers(keys: Sequence[str], name: str):
-    """Per task: number rows of each key run in arrival order (input is sorted by keys, order).
-
-    The returned function refers to nothing in this package, so it is shipped to
-    Python workers by value and needs no installed copy of the library there.
-    """
-    keys = list(keys)
-
-    def number(batches):
-        import pandas
-        from pyspark import TaskContext
-
-        def same_key(a, b):
-            return all((x == y) or (pandas.isna(x) and pandas.isna(y)) for x, y in zip(a, b))
-
-        part = TaskContext.get().partitionId()
-        prev_key = None
-        carried = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            kf = pdf[keys]
-            prev = kf.shift(1)
-            same = ((kf == prev) | (kf.isna() & prev.isna())).all(axis=1)
-            first_same = prev_key is not None and same_key(tuple(kf.iloc[0]), prev_key)
-            same.iloc[0] = first_same
-            run = (~same).cumsum()
-            local = run.groupby(run).cumcount().astype("int64") + 1
-            if first_same:
-                local[run == 0] += carried
-            carried = int(local.iloc[-1])
-            prev_key = tuple(kf.iloc[-1])
-            yield pdf.assign(**{name: local.to_numpy(), "_slice": part})
-    return number
-
-
 def number_within_groups(df: DataFrame, keys: Sequence[str], order: str, name: str,
                          slices: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, 3, ... (bigint) within each group of ``keys`` in ascending ``order``.
 
-    ``order`` must be unique within a group. Null keys form one group. The
-    result is exact for any data; ``slices`` sets how many range partitions
-    the rows are cut into (default: the shuffle partitions, or the input's
-    file splits when there are more).
+    ``order`` must be unique within a group. Null keys form one group; without
+    ``keys`` the whole table is numbered. The result is exact for any data;
+    ``slices`` sets how many range partitions the rows are cut into (default:
+    the shuffle partitions, or the input's file splits when there are more).
     """
     keys = list(keys)
-    n = slices or partitions_for(df)
-    ranged = (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], F.col(order).asc())
-              .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys], F.col(order).asc()))
-    schema = T.StructType(df.schema.fields + [T.StructField(name, T.LongType(), False),
-                                              T.StructField("_slice", T.LongType(), False)])
-    numbered = materialize(ranged.mapInPandas(_local_numbers(keys, name), schema), "numbered")
-    sizes = numbered.groupBy(*keys, "_slice").agg(F.max(name).alias("_size"))
-    if not keys:
-        return _number_globally(numbered, sizes, df.columns, name)
+    ranged = df.repartitionByRange(slices or partitions_for(df), *[F.col(k).asc_nulls_first() for k in keys],
+                                   F.col(order).asc())
+    cut = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
+    sizes = cut.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
-    offsets = sizes.select(*[F.col(k).alias(renamed[k]) for k in keys], F.col("_slice").alias("_oslice"),
-                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col("_slice") == F.col("_oslice")]
-    return (numbered.join(offsets, cond, "inner")
-            .select(*df.columns, (F.col(name) + F.col("_offset")).cast("long").alias(name)))
-
-
-def _number_globally(numbered: DataFrame, sizes: DataFrame, columns: list[str], name: str) -> DataFrame:
-    """Offsets of slices numbered across the whole table.
-
-    There is one size per slice (bounded by the partition count), so the sizes
-    are gathered into one sorted array and turned into prefix sums with array
-    functions; the small offset table is then broadcast back to the rows.
-    """
-    ordered = sizes.agg(F.sort_array(F.collect_list(F.struct("_slice", "_size"))).alias("_a"))
-    prefix = F.transform("_a", lambda x, i: F.struct(
-        x["_slice"].alias("_slice"),
-        F.aggregate(F.slice("_a", F.lit(1), i), F.lit(0).cast("long"),
-                    lambda acc, y: acc + y["_size"]).alias("_offset")))
-    offsets = ordered.select(F.explode(prefix).alias("_o")).select("_o._slice", "_o._offset")
-    return (numbered.join(F.broadcast(offsets), "_slice")
-            .select(*columns, (F.col(name) + F.col("_offset")).cast("long").alias(name)))
+    # Slices follow the key order, so each boundary between two slices splits one key at most: there are
+    # fewer offsets than slices, and they can be broadcast.
+    offsets = sizes.withColumn("_offset", F.sum("_size").over(before)).where("_offset > 0").select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], F.col("_slice").alias("_at"), "_offset")
+    same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)] + [F.col("_slice") == F.col("_at")]
+    local = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(order))
+    return (cut.withColumn("_local", local).join(F.broadcast(offsets), same, "left")
+            .select(*df.columns, (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("long").alias(name)))
 
 
 def offset_keys(df: DataFrame, seq: str, base: DataFrame | None, key: str, name: str) -> DataFrame:

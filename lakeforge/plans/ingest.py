@@ -110,6 +110,7 @@ class Ingested:
     rejected: DataFrame
     counts: DataFrame
     target: str
+    orphans: DataFrame | None = None
 
 
 def ingest(tagged: DataFrame, existing: DataFrame | None, stamp: dict, table_columns: list[str],
@@ -187,18 +188,22 @@ def ingest_loan_batch(spark: SparkSession, batch: DataFrame, books: DataFrame, r
     require_columns(batch, list(LOAN_FIELDS), "loan batch")
     loans = known_rows(spark, loans, target)
     tagged = loan_rules(batch, books, readers, loans, as_of, keep_dates=keep_dates)
-    _log_orphans(tagged)
     stamp = {"loan_date": F.to_date(as_of_ntz(as_of)), "return_date": F.lit(None).cast("date"),
              "deleted_at": F.lit(None).cast("timestamp_ntz")}
     cols = ["id", "book_id", "reader_id", "loan_date", "due_date", "return_date", "deleted_at"]
-    return ingest(tagged, loans, stamp, cols, ["seq", *cols], _target(spark, target, "loans"), "loans")
+    result = ingest(tagged, loans, stamp, cols, ["seq", *cols], _target(spark, target, "loans"), "loans")
+    result.orphans = _store_orphans(result.rejected)
+    return result
 
 
-def _log_orphans(tagged: DataFrame) -> None:
-    if log.isEnabledFor(logging.INFO):
-        for rule, col in (("missing_book", "book_id"), ("missing_reader", "reader_id")):
-            n = tagged.where(F.col(OUTCOME) == rule).select(col).distinct().count()
-            log.info("loans: %d distinct orphan %s values", n, col)
+def _store_orphans(rejected: DataFrame) -> DataFrame:
+    """Write the distinct ids of missing or deleted books and readers that loans name, and log where they are."""
+    books, readers = (rejected.where(F.col("rule") == rule).select(F.lit(col).alias("fk_column"), F.col(col).alias("key_value"))
+                      for rule, col in (("missing_book", "book_id"), ("missing_reader", "reader_id")))
+    path = work_path(rejected.sparkSession, "loan-orphans")
+    orphans = write_table(books.unionByName(readers).distinct(), path)
+    log.info("loans: %d distinct orphan ids in %s", orphans.count(), path)
+    return orphans
 
 
 # ---------------------------------------------------------------- registered jobs
@@ -255,7 +260,7 @@ def rename_readers(readers: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
         "id", F.when(hit, F.col("_fn")).otherwise(F.col("first_name")).alias("first_name"),
         F.when(hit, F.col("_ln")).otherwise(F.col("last_name")).alias("last_name"),
         "email", "registration_date", "deleted_at")
-    live_ids = readers.where(F.col("deleted_at").isNull()).select(F.col("id").alias("_lid"))
+    live_ids = readers.where(F.col("deleted_at").isNull()).select(F.col("id").alias("_lid")).distinct()
     report = (changes.select("id", "_valid").join(live_ids, F.col("id") == F.col("_lid"), "left")
               .select("id", (F.col("_valid") & F.col("_lid").isNotNull()).alias("applied")))
     return table, report
@@ -269,7 +274,7 @@ def soft_delete(books: DataFrame, ids: DataFrame, as_of: dt.datetime | None = No
     hit = F.col("_rid").isNotNull() & F.col("deleted_at").isNull()
     table = joined.withColumn("deleted_at", F.when(hit, as_of_ntz(as_of)).otherwise(F.col("deleted_at"))) \
         .drop("_rid")
-    live_ids = books.where(F.col("deleted_at").isNull()).select(F.col(key).alias("_lid"))
+    live_ids = books.where(F.col("deleted_at").isNull()).select(F.col(key).alias("_lid")).distinct()
     report = (req.join(live_ids, F.col("_rid") == F.col("_lid"), "left")
               .select(F.col("_rid").alias(key), F.col("_lid").isNotNull().alias("deleted")))
     return table, report
@@ -305,6 +310,14 @@ def write_table(df: DataFrame, target: str) -> DataFrame:
     return df.sparkSession.read.parquet(target)
 
 
+def write_change(change: tuple[DataFrame, DataFrame], target: str) -> tuple[DataFrame, DataFrame]:
+    """Write a changed table to ``target`` and the outcome of each request beside it, to ``target``-outcomes."""
+    table, report = change
+    outcomes = write_table(report, f"{target}-outcomes")
+    log.info("outcomes of the requested changes: %s-outcomes", target)
+    return write_table(table, target), outcomes
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 # A character other than Unicode white space and the separators 0x1C-0x1F (RE2 syntax).

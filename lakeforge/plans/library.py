@@ -91,8 +91,11 @@ def books_with_authors(spark: SparkSession, root: str) -> DataFrame:
 def books_keyset_page(spark: SparkSession, root: str, from_id: int = 0, page_size: int = 1000) -> DataFrame:
     """One page of ``books_with_authors`` after ``from_id``, in id order (keyset paging)."""
     books, authors = _tables(spark, root, "books", "authors")
-    page = join_books_authors(books.where(F.col("id") > from_id), authors)
-    return page.orderBy("id").limit(page_size)
+    # Two narrow columns decide which books are on the page; only those meet the wide rows.
+    known = authors.select(F.col("id").alias("author_id"))
+    ids = (live(books).where(F.col("id") > from_id).select("id", "author_id").join(known, "author_id", "left_semi")
+           .orderBy("id").limit(page_size).select("id"))
+    return join_books_authors(books.join(ids, "id", "left_semi"), authors).orderBy("id").limit(page_size)
 
 
 def loan_number_per_book(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,8 @@ from lakeforge.sources.tables import read_table
 # Yearly load-date ranges of the order store and its catch-all partition.
 ORDER_RANGES = yearly_ranges(2023, 2027)
 DEFAULT_PARTITION = "orders_default"
+# Declared, so that a store without any order can be read too.
+ORDER_STORE = "order_id bigint, price decimal(19,2), load_date timestamp_ntz, partition_name string"
 # Years scanned by the month-window report.
 WINDOW_YEARS = (2023, 2024, 2025, 2028)
 
@@ -24,7 +26,7 @@ def store_range_orders(orders: DataFrame, path: str) -> DataFrame:
     labelled = orders.select("order_id", "price", "load_date",
                              range_label("load_date", ORDER_RANGES, DEFAULT_PARTITION).alias("partition_name"))
     write_sorted_partitions(labelled, "partition_name", ["load_date"], path)
-    return orders.sparkSession.read.parquet(path)
+    return orders.sparkSession.read.schema(ORDER_STORE).parquet(path)
 
 
 def range_orders_partition_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -36,7 +38,7 @@ def range_orders_partition_store(spark: SparkSession, root: str, store: str | No
 def window_scans(spark: SparkSession, path: str, years=WINDOW_YEARS) -> DataFrame:
     """3 March to 3 April (midnight, both ends inclusive) of each year, in one pruned scan."""
     windows = [(y, dt.datetime(y, 3, 3), dt.datetime(y, 4, 3)) for y in years]
-    rows = scan_windows(spark, path, "load_date", windows, "partition_name", ORDER_RANGES, DEFAULT_PARTITION,
+    rows = scan_windows(spark.read.schema(ORDER_STORE).parquet(path), "load_date", windows, "partition_name", ORDER_RANGES, DEFAULT_PARTITION,
                         tag="scan_year")
     return rows.select(F.col("scan_year").cast("int"), "order_id", "price", "load_date")
 
@@ -54,7 +56,7 @@ def web_logs_month_store(spark: SparkSession, root: str, store: str | None = Non
     logs = W.web_logs(spark, root).withColumn("month", year_month("timestamp"))
     path = store or work_path(spark, "web_logs_by_month")
     write_sorted_partitions(logs, "month", ["timestamp", "user_id"], path)
-    return spark.read.parquet(path)
+    return spark.read.schema(logs.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL

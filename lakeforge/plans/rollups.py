@@ -10,12 +10,17 @@ the raw log again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.plans import weblogs as W
 from lakeforge.session import use_utc, work_path
 
+log = logging.getLogger(__name__)
+
 DAILY_KEYS = ["date"]
 ERROR_KEYS = ["date", "status_code_group"]
 
@@ -49,8 +54,7 @@ def rollup_user_requests(spark: SparkSession, root: str, store: str | None = Non
 
 def rollup_error_counts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Backfill the error rollup: rows with status >= 400 per UTC day and status class."""
-    partials = W.error_class_counts(W.web_logs(spark, root), lowest=400, highest=None)
-    return write_rollup(partials, _store(spark, store, "rollup_errors"))
+    return write_rollup(error_partials(W.web_logs(spark, root)), _store(spark, store, "rollup_errors"))
 
 
 # ---------------------------------------------------------------- readers (sum partial rows)
@@ -95,44 +99,104 @@ def merge_increment(rollup: DataFrame, increment: DataFrame, keys: list[str]) ->
     return both.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
 
 
-def merge_daily_increment(spark: SparkSession, rollup: DataFrame, new_rows: DataFrame,
-                          store: str | None = None) -> DataFrame:
-    """Merge the daily counts of newly arrived log rows into a daily rollup and store the result."""
+def merge_into_store(spark: SparkSession, store: str, increment: DataFrame, keys: list[str]) -> DataFrame:
+    """Fold new partial rows into the rollup at ``store``, replace it and return the stored rows.
+
+    The merged rows are complete in the work area before the old ones go. If
+    replacing them fails, the logged copy still holds the whole rollup.
+    """
+    copy = work_path(spark, "rollup_merged")
+    merge_increment(spark.read.parquet(store), increment, keys).write.parquet(copy)
+    log.info("replacing rollup %s from %s", store, copy)
+    return write_rollup(spark.read.parquet(copy), store)
+
+
+def merge_daily_increment(spark: SparkSession, store: str, new_rows: DataFrame) -> DataFrame:
+    """Merge the daily counts of newly arrived log rows into the daily rollup at ``store``."""
     use_utc(spark)
-    merged = merge_increment(rollup, W.daily_counts(new_rows), DAILY_KEYS)
-    return write_rollup(merged, _store(spark, store, "rollup_daily_merged"))
+    return merge_into_store(spark, store, W.daily_counts(new_rows), DAILY_KEYS)
+
+
+# ---------------------------------------------------------------- dashboard
+
+def error_partials(logs: DataFrame) -> DataFrame:
+    return W.error_class_counts(logs, lowest=400, highest=None)
+
+
+# Rollups behind the dashboard: how log rows become partial rows, and their keys.
+DASHBOARD_ROLLUPS = {
+    "daily": (W.daily_counts, DAILY_KEYS),
+    "url": (W.url_response_totals, ["url"]),
+    "user": (W.user_counts, ["user_id"]),
+    "errors": (error_partials, ERROR_KEYS),
+}
+
+
+def _lines(report: str, rows: DataFrame, label: str, value: str, order: Column) -> DataFrame:
+    """Numbered report lines. Reports hold one row per day or a top list, so numbering them takes one small task."""
+    at = F.row_number().over(Window.partitionBy("report").orderBy(order, F.asc_nulls_last(label)))
+    return (rows.select(F.lit(report).alias("report"), label, value)
+            .select("report", at.alias("position"), F.col(label).cast("string").alias("label"),
+                    F.col(value).cast("double").alias("value")))
+
+
+def dashboard_lines(daily: DataFrame, url: DataFrame, user: DataFrame, errors: DataFrame) -> DataFrame:
+    """All dashboard reports from their rollups: newest day first, top lists from the top."""
+    newest = F.desc("date")
+    return (_lines("daily_request_count", read_daily(daily), "date", "request_count", newest)
+            .unionByName(_lines("error_series_4xx", error_series(errors, 4), "date", "error_count", newest))
+            .unionByName(_lines("error_series_5xx", error_series(errors, 5), "date", "error_count", newest))
+            .unionByName(_lines("slowest_urls", W.slowest(read_url_average(url)), "url", "avg_response_ms",
+                                F.desc_nulls_last("avg_response_ms")))
+            .unionByName(_lines("top_users_by_requests", W.top_users(read_user_totals(user)), "user_id",
+                                "request_count", F.desc("request_count"))))
+
+
+def refresh_dashboard(spark: SparkSession, new_rows: DataFrame, stores: dict[str, str]) -> DataFrame:
+    """Add newly arrived log rows to the rollups at ``stores`` (one path for each of ``DASHBOARD_ROLLUPS``),
+    then answer every dashboard report from the rollups alone."""
+    use_utc(spark)
+    return dashboard_lines(**{name: merge_into_store(spark, stores[name], partials(new_rows), keys)
+                              for name, (partials, keys) in DASHBOARD_ROLLUPS.items()})
 
 
 # ---------------------------------------------------------------- reports from rollups
+#
+# With ``store``, a report reads the rollup kept there and never the log; without, it builds one first.
+
+def _rollup(spark: SparkSession, root: str, store: str | None,
+            build: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    return build(spark, root) if store is None else spark.read.parquet(store)
+
 
-def daily_requests_from_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """The daily request report, answered from a freshly built daily rollup."""
-    return read_daily(rollup_daily_requests(spark, root))
+def daily_requests_from_rollup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The daily request report, answered from the daily rollup."""
+    return read_daily(_rollup(spark, root, store, rollup_daily_requests))
 
 
-def avg_response_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+def avg_response_from_rollup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Per-URL average response, answered from the sum and count rollup."""
-    return read_url_average(rollup_url_response(spark, root))
+    return read_url_average(_rollup(spark, root, store, rollup_url_response))
 
 
-def top_users_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+def top_users_from_rollup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The ten busiest users, answered from the per-user rollup."""
-    return W.top_users(read_user_totals(rollup_user_requests(spark, root)))
+    return W.top_users(read_user_totals(_rollup(spark, root, store, rollup_user_requests)))
 
 
-def error_counts_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+def error_counts_from_rollup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The error rollup summed per day and class, newest day first."""
-    return read_errors(rollup_error_counts(spark, root))
+    return read_errors(_rollup(spark, root, store, rollup_error_counts))
 
 
-def error_series_4xx(spark: SparkSession, root: str) -> DataFrame:
+def error_series_4xx(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Daily client errors from the error rollup, newest first."""
-    return error_series(rollup_error_counts(spark, root), 4)
+    return error_series(_rollup(spark, root, store, rollup_error_counts), 4)
 
 
-def error_series_5xx(spark: SparkSession, root: str) -> DataFrame:
+def error_series_5xx(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Daily server errors from the error rollup, newest first."""
-    return error_series(rollup_error_counts(spark, root), 5)
+    return error_series(_rollup(spark, root, store, rollup_error_counts), 5)
 
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL

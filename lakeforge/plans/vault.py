@@ -147,28 +147,29 @@ def satellite_history(stored: DataFrame) -> DataFrame:
 
 
 def open_values(stored: DataFrame) -> DataFrame:
-    """The latest (open) value per hash key."""
-    latest = Window.partitionBy("hash_key").orderBy(F.desc("load_date"))
-    return (stored.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1")
-            .select("hash_key", F.col("value").alias("_open_value")))
+    """The latest (open) value per hash key and its load time."""
+    return stored.groupBy("hash_key").agg(F.max_by("value", "load_date").alias("_open_value"),
+                                          F.max("load_date").alias("_open_since"))
 
 
 def load_satellites(vault: Vault, tables: dict[str, DataFrame], as_of: dt.datetime | None = None) -> DataFrame:
     """Append a row per key whose value is new or differs from its open row; returns the histories.
 
     Satellites are insert-only: closing a row needs no rewrite, because its end
-    is the next row's load time (see ``satellite_history``).
+    is the next row's load time (see ``satellite_history``). A load may be
+    repeated, but one that would change a value at or before the time of its
+    open row fails and adds nothing to that satellite.
     """
     out = []
-    when = load_time(as_of)
     for sat in SATELLITE_SOURCES:
-        snap = satellite_snapshot(tables, sat)
+        snap, when = satellite_snapshot(tables, sat), load_time(as_of)
         stored = vault.read("sat", sat, ["satellite", "hash_key", "value", "load_date"])
         if stored is not None:
             snap = (snap.join(open_values(stored), "hash_key", "left")
-                    .where(F.col("_open_value").isNull() | (F.col("_open_value") != F.col("value")))
-                    .select("hash_key", "value"))
-        (snap.select(F.lit(sat).alias("satellite"), "hash_key", "value", when.alias("load_date"))
+                    .where(F.col("_open_value").isNull() | (F.col("_open_value") != F.col("value"))))
+            when = F.when(F.col("_open_since") >= when, F.raise_error(F.lit(
+                f"satellite {sat}: this load is not later than the last change of a key"))).otherwise(when)
+        (snap.select(F.lit(sat).alias("satellite"), "hash_key", "value", when.cast("timestamp_ntz").alias("load_date"))
          .write.mode("append").parquet(vault.path("sat", sat)))
         out.append(satellite_history(vault.read("sat", sat, ["satellite", "hash_key", "value", "load_date"])))
     return _union(out)
@@ -241,6 +242,40 @@ def load_links(vault: Vault, tables: dict[str, DataFrame], as_of: dt.datetime |
     return _union(added)
 
 
+# ---------------------------------------------------------------- business view
+
+def order_view(vault: Vault) -> DataFrame:
+    """Every order with its customer, type, status and number of products.
+
+    An order without a link or satellite row stays, with nulls. Should one be linked to several customers or
+    statuses, the least business key counts.
+    """
+    def hub(name: str) -> DataFrame:
+        return vault.read("hub", name, ["hash_key", "business_key"])
+
+    def values(name: str) -> DataFrame:
+        return open_values(vault.read("sat", name, ["hash_key", "value", "load_date"])).drop("_open_since")
+
+    def linked(link: str, other: DataFrame, fields: list[str]) -> DataFrame:
+        pairs = vault.read("link", link, ["order_hashkey", "other_hashkey"])
+        return (pairs.join(other, F.col("other_hashkey") == other["hash_key"])
+                .groupBy(F.col("order_hashkey").alias("hash_key")).agg(F.min(F.struct(*fields)).alias("_least"))
+                .select("hash_key", "_least.*"))
+
+    customers = hub("customers").join(values("customers"), "hash_key", "left").select(
+        "hash_key", F.col("business_key").alias("customer_id"), F.col("_open_value").alias("customer_name"))
+    statuses = hub("order_statuses").withColumnRenamed("business_key", "order_status")
+    products = (vault.read("link", "order_product", ["order_hashkey"])
+                .groupBy(F.col("order_hashkey").alias("hash_key")).agg(F.count(F.lit(1)).alias("_products")))
+    return (hub("orders").join(values("orders"), "hash_key", "left")
+            .join(linked("customer_order", customers, ["customer_id", "customer_name"]), "hash_key", "left")
+            .join(linked("order_order_status", statuses, ["order_status"]), "hash_key", "left")
+            .join(products, "hash_key", "left")
+            .select(F.col("business_key").alias("order_id"), "customer_id", "customer_name",
+                    F.col("_open_value").alias("order_type"), "order_status",
+                    F.coalesce("_products", F.lit(0)).cast("long").alias("product_count")))
+
+
 # ---------------------------------------------------------------- integrity
 
 def _dupes(df: DataFrame, table: str, rule: str, key: list[str], report: str = "hash_key") -> DataFrame:
@@ -315,16 +350,40 @@ def vault_links(spark: SparkSession, root: str, vault_root: str | None = None,
 def vault_integrity_check(spark: SparkSession, root: str, vault_root: str | None = None,
                           as_of: dt.datetime | None = None) -> DataFrame:
     """Load hubs, satellites and links, then list keys breaking a vault rule (none when correct)."""
+    return integrity_violations(load_vault(spark, root, vault_root, as_of))
+
+
+def load_vault(spark: SparkSession, root: str, vault_root: str | None, as_of: dt.datetime | None) -> Vault:
+    """Load hubs, satellites and links into the vault at ``vault_root``, or into a new one."""
     vault = Vault(spark, vault_root or work_path(spark, "vault"))
     tables = _sources(spark, root)
     load_hubs(vault, tables, as_of)
     load_satellites(vault, tables, as_of)
     load_links(vault, tables, as_of)
-    return integrity_violations(vault)
+    return vault
+
+
+def vault_order_view(spark: SparkSession, root: str, vault_root: str | None = None,
+                     as_of: dt.datetime | None = None) -> DataFrame:
+    """Load the vault, then read it back as one row per order."""
+    return order_view(load_vault(spark, root, vault_root, as_of))
 
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
+VAULT_ORDER_VIEW_SQL = """
+WITH k AS (SELECT o_orderkey AS k FROM orders WHERE o_orderkey IS NOT NULL
+           UNION SELECT l_orderkey FROM lineitem WHERE l_orderkey IS NOT NULL),
+c AS (SELECT c_custkey, min(c_name) AS name FROM customer GROUP BY c_custkey),
+o AS (SELECT o_orderkey, min(o_orderpriority) AS type, min(o_orderstatus) AS status,
+             min(CAST(o_custkey AS VARCHAR)) AS customer FROM orders GROUP BY o_orderkey),
+p AS (SELECT l_orderkey, count(DISTINCT l_partkey) AS n FROM lineitem GROUP BY l_orderkey)
+SELECT CAST(k.k AS VARCHAR) AS order_id, o.customer AS customer_id, c.name AS customer_name, o.type AS order_type,
+       o.status AS order_status, coalesce(p.n, 0) AS product_count
+FROM k LEFT JOIN o ON o.o_orderkey = k.k LEFT JOIN c ON CAST(c.c_custkey AS VARCHAR) = o.customer
+LEFT JOIN p ON p.l_orderkey = k.k
+"""
+
 VAULT_HUBS_SQL = """
 WITH k AS (
   SELECT 'customers' AS hub, CAST(c_custkey AS VARCHAR) AS business_key, 0 AS r, 'customer' AS src FROM customer WHERE c_custkey IS NOT NULL

@@ -12,11 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions.dates import as_of_ts, day_start, hour_start, status_class, utc_date
-from lakeforge.operators.ordinal import materialize
 from lakeforge.session import use_utc
 from lakeforge.sources.tables import read_table
 
@@ -136,8 +135,48 @@ def hourly_active_users_approx(spark: SparkSession, root: str, as_of: dt.datetim
             .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", size)).cast("long").alias("active_users")))
 
 
+def sessions(logs: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Visits per user: a request more than ``gap`` after the user's previous one opens a new session.
+
+    Requests in one slot of ``gap`` length always share a session, so they are first combined per user and
+    slot. The window over a user then sees one row per slot, however many requests the user made.
+    """
+    if gap <= dt.timedelta(0):
+        raise ValueError("gap must be positive")
+    length = gap // dt.timedelta(microseconds=1)
+    at = F.unix_micros("timestamp")
+    slots = logs.groupBy("user_id", (at - F.pmod(at, F.lit(length))).alias("_slot")).agg(
+        F.min("timestamp").alias("_from"), F.max("timestamp").alias("_to"), F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("status_code").between(400, 599)).alias("_errors"))
+    in_order = Window.partitionBy("user_id").orderBy("_slot")
+    pause = F.unix_micros("_from") - F.unix_micros(F.lag("_to").over(in_order))
+    opened = slots.withColumn("_new", (pause > length).cast("int"))
+    return (opened.withColumn("_session", F.coalesce(F.sum("_new").over(in_order), F.lit(0)))
+            .groupBy("user_id", "_session")
+            .agg(F.min("_from").alias("session_start"), F.max("_to").alias("session_end"),
+                 F.sum("_rows").alias("request_count"), F.sum("_errors").alias("error_count"))
+            .drop("_session"))
+
+
+def user_sessions(spark: SparkSession, root: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """The request log grouped into user sessions."""
+    return sessions(web_logs(spark, root), gap)
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
+USER_SESSIONS_SQL = """
+WITH steps AS (
+  SELECT *, "timestamp" - lag("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp") AS pause FROM web_logs),
+numbered AS (
+  SELECT *, sum(CASE WHEN pause > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user_id ORDER BY "timestamp") AS session
+  FROM steps)
+SELECT user_id, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS request_count,
+       count(*) FILTER (WHERE status_code BETWEEN 400 AND 599) AS error_count
+FROM numbered GROUP BY user_id, session
+"""
+
 DAILY_REQUEST_COUNT_SQL = """
 SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS date, count(url) AS request_count
 FROM web_logs GROUP BY 1

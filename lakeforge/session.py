@@ -54,12 +54,17 @@ def shared_root(spark: SparkSession) -> str:
             root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh location for one run's table ``name`` inside the shared folder."""
-    return f"{shared_root(spark)}/lakeforge-work/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh location for a table ``name`` inside the shared folder.
+
+    All tables of one application are in one folder, so they can be expired together.
+    """
+    return f"{shared_root(spark)}/lakeforge-work/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def partitions_for(df) -> int:

@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.session import partitions_for
@@ -63,9 +63,9 @@ def labels_for_window(lo: dt.datetime, hi: dt.datetime, ranges: Sequence[YearRan
     return names if covered else [*names, default]
 
 
-def scan_windows(spark: SparkSession, path: str, col: str, windows: Sequence[tuple[int, dt.datetime, dt.datetime]],
+def scan_windows(store: DataFrame, col: str, windows: Sequence[tuple[int, dt.datetime, dt.datetime]],
                  label: str, ranges: Sequence[YearRange], default: str, tag: str = "window") -> DataFrame:
-    """Rows inside any ``(tag, lo, hi)`` window (both ends inclusive), tagged with its window, in one scan.
+    """Rows of ``store`` inside any ``(tag, lo, hi)`` window (both ends inclusive), tagged with its window, in one scan.
 
     The partition filter is the union of the partitions each window can touch,
     and the row filter is the OR of the windows, which Parquet row-group
@@ -81,5 +81,4 @@ def scan_windows(spark: SparkSession, path: str, col: str, windows: Sequence[tup
         inside = F.col(col).between(wall_clock(lo), wall_clock(hi))
         cond = inside if cond is None else cond | inside
         tagged = F.when(inside, F.lit(key)) if tagged is None else tagged.when(inside, F.lit(key))
-    store = spark.read.parquet(path)
     return store.where(F.col(label).isin(wanted) & cond).withColumn(tag, tagged)

@@ -72,19 +72,11 @@ def test_numbering_without_groups(spark):
     assert [n for _, n in got] == list(range(1, 501))
 
 
-def test_numbering_function_loads_without_the_package(tmp_path):
-    import subprocess
-    import sys
-
-    from pyspark import cloudpickle
-
-    from lakeforge.operators.ordinal import _local_numbers
-
-    blob = tmp_path / "fn.pkl"
-    blob.write_bytes(cloudpickle.dumps(_local_numbers(["g"], "n")))
-    code = ("import sys; sys.path = [p for p in sys.path if 'repo' not in p]; "
-            "from pyspark import cloudpickle; import pandas as pd; "
-            f"fn = cloudpickle.loads(open({str(blob)!r}, 'rb').read()); print('ok')")
-    out = subprocess.run([sys.executable, "-c", code], cwd=str(tmp_path), capture_output=True, text=True,
-                         env={"PATH": "/usr/bin:/bin"}, timeout=120)
-    assert out.stdout.strip() == "ok", out.stderr
+def test_numbering_keeps_neighbouring_large_keys_apart(spark):
+    # Keys next to each other above 2 ** 53 are one number as doubles; the far date is in a column not numbered by.
+    big = 2 ** 60
+    rows = [(big + g if g < 3 else None, 10 * g + i) for g in range(4) for i in range(3)]
+    df = spark.createDataFrame(rows, "g bigint, id bigint").selectExpr("*", "timestamp_ntz '9999-12-31' AS until")
+    out = number_within_groups(df, ["g"], "id", "n", slices=5).collect()
+    assert {(r.g, r.id): r.n for r in out} == {(g, i): i % 10 + 1 for g, i in rows}
+    assert {r.until.year for r in out} == {9999}
