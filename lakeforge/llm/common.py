@@ -11,12 +11,21 @@ from pyspark.sql import Column, DataFrame, functions as F
 from lakeforge.session import work_path
 
 
+#: Rows go to Python workers in batches of about this size, so that long texts don't add up there.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back, so later steps and lost executors
     reread files instead of computing it again."""
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, usual = work_path(spark, name), spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, usual)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def in_sample(place: Column, rows: int, sample: int) -> Column:
