@@ -208,6 +208,25 @@ def test_second_run_of_a_batch_adds_no_rows(spark, small_root, tmp_path):
         assert spark.read.parquet(target).count() == first
 
 
+def test_orphan_ids_of_loans_are_kept(spark, tmp_path):
+    # Made-up loans: book 5 and reader 6 are unknown, book 5 twice.
+    batch = spark.createDataFrame([(1, 5, 8, "2024-01-05"), (2, 5, 9, "2024-01-05"), (3, 7, 6, "2024-01-05"), (4, 7, 8, "2024-01-05")],
+                                  "seq bigint, book_id bigint, reader_id bigint, due_date string")
+    books = spark.createDataFrame([(7, None)], "id bigint, deleted_at timestamp_ntz")
+    readers = spark.createDataFrame([(8, None), (9, None)], "id bigint, deleted_at timestamp_ntz")
+    result = I.ingest_loan_batch(spark, batch, books, readers, target=str(tmp_path / "loans"))
+    assert {tuple(r) for r in result.orphans.collect()} == {("book_id", 5), ("reader_id", 6)}
+
+
+def test_outcomes_are_written_beside_the_table(spark, small_root, tmp_path):
+    books = spark.read.parquet(f"{small_root}/books.parquet")
+    live = books.where("deleted_at is null").first().id
+    target = str(tmp_path / "books")
+    I.write_change(I.soft_delete(books, spark.createDataFrame([(live,), (live,), (-5,)], "id bigint")), target)
+    assert spark.read.parquet(target).count() == books.count()
+    assert {tuple(r) for r in spark.read.parquet(f"{target}-outcomes").collect()} == {(live, True), (-5, False)}
+
+
 def test_repeated_change_never_doubles_a_reader(spark, small_root):
     readers = spark.read.parquet(f"{small_root}/readers.parquet")
     live = readers.where("deleted_at is null").first().id

@@ -43,6 +43,12 @@ def test_window_scan_matches_sql_and_prunes(spark, duck, data_root, tmp_path):
     assert "PartitionFilters" in plan and "orders_2024" in plan
 
 
+def test_empty_store_can_be_read(spark, small_root, tmp_path):
+    path = str(tmp_path / "orders")
+    none = spark.read.parquet(f"{small_root}/range_orders.parquet").where("false")
+    assert P.store_range_orders(none, path).count() == 0 == P.window_scans(spark, path).count()
+
+
 def test_month_store(spark, duck, data_root, tmp_path):
     path = str(tmp_path / "logs")
     stored = P.web_logs_month_store(spark, data_root, store=path)

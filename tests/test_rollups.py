@@ -44,6 +44,19 @@ def test_merge_any_split_equals_whole(spark, duck, data_root, pieces):
     assert_same_rows(rollup, duck, W.DAILY_REQUEST_COUNT_SQL)
 
 
+def test_merge_replaces_the_stored_rollup(spark, duck, data_root, tmp_path):
+    store = str(tmp_path / "daily")
+    older, newer = W.web_logs(spark, data_root).randomSplit([1.0, 1.0], seed=5)
+    R.write_rollup(W.daily_counts(older), store)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        R.merge_daily_increment(spark, store, newer)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The folder of tables does not exist: the report reads the stored rollup alone.
+    assert_same_rows(R.daily_requests_from_rollup(spark, "/no/such/folder", store=store), duck, W.DAILY_REQUEST_COUNT_SQL)
+
+
 def test_stream_restart_neither_skips_nor_recounts(spark, duck, data_root, tmp_path):
     source = tmp_path / "incoming"
     logs = W.web_logs(spark, data_root)

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from lakeforge.plans import vault as V
 from tests.conftest import assert_same_rows
 
@@ -39,6 +41,26 @@ def test_satellite_history_a_a_b_a(spark, tmp_path):
                     ("B", dt.datetime(2026, 1, 3), dt.datetime(2026, 1, 4))]
 
 
+def test_a_change_must_be_later_than_the_open_row(spark, tmp_path):
+    vault = V.Vault(spark, str(tmp_path / "vault"))
+
+    def load(name):
+        tables = {"customer": spark.createDataFrame([(1, name)], "c_custkey bigint, c_name string"),
+                  "part": spark.createDataFrame([], "p_partkey bigint, p_name string"),
+                  "orders": spark.createDataFrame([], "o_orderkey bigint, o_orderpriority string, o_orderstatus string")}
+        return V.load_satellites(vault, tables, as_of=dt.datetime(2026, 1, 1))
+
+    load("A")
+    assert load("A").count() == 1
+    with pytest.raises(Exception, match="not later"):
+        load("B")
+    assert [r.value for r in vault.read("sat", "customers", ["value"]).collect()] == ["A"]
+
+
+def test_order_view(spark, duck, data_root):
+    assert_same_rows(V.vault_order_view(spark, data_root), duck, V.VAULT_ORDER_VIEW_SQL)
+
+
 def test_reload_with_uri_paths(spark, data_root, tmp_path):
     root = "file:" + str(tmp_path / "vault")
     V.vault_hubs(spark, data_root, root)

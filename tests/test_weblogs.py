@@ -50,10 +50,20 @@ def test_hourly_active_users_exact_and_approx(spark, duck, data_root):
             assert abs(approx[hour] - n) <= 0.05 * n
 
 
-def test_approx_is_exact_for_small_hours_with_low_sketch_threshold(spark, duck, data_root):
-    # With no exact recount the sketch alone must still stay within 5%.
-    approx = {r.hour: r.active_users
-              for r in W.hourly_active_users_approx(spark, data_root, exact_below=0).collect()}
+def test_small_sketches_stay_close(spark, data_root):
+    approx = {r.hour: r.active_users for r in W.hourly_active_users_approx(spark, data_root, size=12).collect()}
     truth = {r.hour: r.active_users for r in W.hourly_active_users(spark, data_root).collect()}
     for hour, n in truth.items():
         assert abs(approx[hour] - n) <= max(0.05 * n, 1)
+
+
+def test_user_sessions(spark, duck, data_root):
+    assert_same_rows(W.user_sessions(spark, data_root), duck, W.USER_SESSIONS_SQL)
+
+
+def test_session_gap_is_inclusive(spark):
+    # Made-up requests around 1970: pauses of exactly 30 minutes, then of one microsecond more.
+    logs = spark.sql("""SELECT user_id, timestamp_micros(at) AS timestamp, 500 AS status_code FROM VALUES
+        (1, -1800000000), (1, 0), (1, 1800000000), (1, 3600000001), (null, 5), (null, 5) AS t(user_id, at)""")
+    got = {(r.user_id, r.request_count, r.error_count) for r in W.sessions(logs).collect()}
+    assert got == {(1, 3, 3), (1, 1, 1), (None, 2, 2)}
