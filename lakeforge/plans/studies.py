@@ -1,7 +1,7 @@
 """The web-log study job: reports on the raw log, then the same reports from rollups.
 
-Each report is timed with an action and logged with the rows it had to read;
-answering from a rollup reads one row per key instead of one per request.
+Each report is computed in full, timed and logged with the rows of the table it
+reads; a rollup holds one row per key instead of one per request.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ import logging
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lakeforge.plans import rollups as R
 from lakeforge.plans import weblogs as W
@@ -19,12 +20,14 @@ from lakeforge.session import use_utc, work_path
 log = logging.getLogger(__name__)
 
 
-def _timed(name: str, source: str, rows_read: int, build: Callable[[], DataFrame]) -> tuple:
+def _timed(name: str, source: str, table_rows: int, build: Callable[[], DataFrame]) -> tuple:
+    counted = Observation()
     start = time.perf_counter()
-    rows_out = build().count()
-    seconds = time.perf_counter() - start
-    log.info("%s from %s: %.3f s, %d rows read, %d rows out", name, source, seconds, rows_read, rows_out)
-    return name, source, round(seconds, 3), rows_read, rows_out
+    # A count alone would let Spark skip the report's aggregates.
+    build().observe(counted, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    seconds, rows_out = time.perf_counter() - start, counted.get["rows"]
+    log.info("%s from %s: %.3f s, %d table rows, %d rows out", name, source, seconds, table_rows, rows_out)
+    return name, source, round(seconds, 3), table_rows, rows_out
 
 
 def web_log_analytic_run(spark: SparkSession, root: str) -> DataFrame:
@@ -51,4 +54,4 @@ def web_log_analytic_run(spark: SparkSession, root: str) -> DataFrame:
         _timed("top_users_by_requests", "rollup", user.count(), lambda: W.top_users(R.read_user_totals(user))),
     ]
     return spark.createDataFrame(
-        results, "report string, source string, seconds double, rows_read bigint, rows_out bigint")
+        results, "report string, source string, seconds double, table_rows bigint, rows_out bigint")

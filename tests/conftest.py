@@ -21,6 +21,7 @@ TABLES = [
     "web_logs", "authors", "books", "readers", "loans", "book_submissions",
     "reader_submissions", "customer_updates", "product_updates", "sales_pre",
     "range_orders", "shop_products", "customer", "part", "orders", "lineitem", "vault_deliveries",
+    "dated_customer_updates", "dated_product_updates",
 ]
 
 

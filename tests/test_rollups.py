@@ -106,7 +106,7 @@ def test_analytic_run(spark, small_root):
     assert len(raw) == 5 and len(rolled) == 4
     for name, r in rolled.items():
         assert r.rows_out == raw[name].rows_out
-        assert r.rows_read <= raw[name].rows_read
+        assert r.table_rows <= raw[name].table_rows
 
 
 def test_stream_job_reads_a_folder_table(spark, duck, data_root, tmp_path):
