@@ -4,12 +4,15 @@ A filter is a direction, and a vector passes it if it lies in the cap around tha
 share caps, so only vectors that pass a common filter are compared. The directions form a random product code:
 the rotated space is cut into blocks, each with a few code words, and every combination of code words is a
 direction. That gives very many filters whose passed ones are found block by block, without trying each.
+
+Caps are as wide as each vector needs to pass the same number of filters, so none is hard to find. Several
+independent codes are used, as many as it takes for the chance that a pair shares no filter to be negligible. As
+codes are rotated at random, that chance depends on the angle between two vectors only, not on the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -21,43 +24,58 @@ from lakeforge.llm.vectors import matrix, unit, valid_vectors
 from lakeforge.sources.tables import read_table
 
 CODE_BLOCKS = 3
-#: Filters that a vector passes on average, and vectors of the whole table that pass a filter.
-PASSED, FILTER_ROWS = 32, 400
+#: Filters of each code that a vector passes, and vectors of the whole table that pass a filter.
+PASSED, FILTER_ROWS = 8, 400
+#: Highest chance that a pair at the threshold shares no filter, and pairs drawn to find out.
+MISSED, TRIALS = 1e-6, 4_000
 BLOCK_ROWS = 1_000
 
 
 class CapFilters:
     """Product-code directions in ``dimension`` dimensions with ``words`` code words per block."""
 
-    def __init__(self, dimension: int, words: int, passed: int = PASSED, seed: int = 0):
+    def __init__(self, dimension: int, words: int, seed: int = 0):
         random = np.random.default_rng(seed)
         self.rotation = np.linalg.qr(random.standard_normal((dimension, dimension)))[0]
         blocks = min(CODE_BLOCKS, dimension)
         self.cuts = np.linspace(0, dimension, blocks + 1).astype(int)
         self.codes = [random.standard_normal((words, b - a)) for a, b in zip(self.cuts, self.cuts[1:])]
         self.codes = [c / np.linalg.norm(c, axis=1, keepdims=True) * np.sqrt(c.shape[1] / dimension) for c in self.codes]
-        height = lambda n: NormalDist().inv_cdf(1 - min(0.5, n / words**blocks)) / np.sqrt(dimension)
-        self.height, self.least, self.fewest = height(passed), height(3 * passed), passed // 2
 
-    def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, filter) of every filter whose cap holds a unit vector, sorted. A vector that lies in few caps
-        gets its nearest other directions too, so that none is hard to find."""
+    def passed(self, vectors: np.ndarray) -> np.ndarray:
+        """The ``PASSED`` filters nearest to each vector, or all if there are fewer, one line per vector."""
         x = vectors @ self.rotation
-        scores = [x[:, a:b] @ c.T for a, b, c in zip(self.cuts, self.cuts[1:], self.codes)]
-        row, name, total = np.arange(len(x)), np.zeros(len(x), np.int64), np.zeros(len(x))
-        for i, s in enumerate(scores):
-            # Partial directions go on only if the best code words of the other blocks could still lift them.
-            rest = sum((t.max(axis=1) for t in scores[i + 1:]), np.zeros(len(x)))
-            sums = total[:, None] + s[row]
-            at, word = np.nonzero(sums + rest[row][:, None] >= self.least)
-            row, name, total = row[at], name[at] * s.shape[1] + word, sums[at, word]
-        order = np.lexsort((-total, row))
-        row, name, total = row[order], name[order], total[order]
-        rank = np.arange(len(row)) - np.searchsorted(row, row)
-        keep = (total >= self.height) | (rank < self.fewest)
-        row, name = row[keep], name[keep]
-        order = np.lexsort((name, row))
-        return row[order], name[order]
+        name, total = np.zeros((len(x), 1), np.int64), np.zeros((len(x), 1))
+        for a, b, code in zip(self.cuts, self.cuts[1:], self.codes):
+            # The nearest combinations are made of the nearest partial ones and the nearest words.
+            scores = x[:, a:b] @ code.T
+            word = np.argsort(-scores, axis=1, kind="stable")[:, :PASSED]
+            total = (total[:, :, None] + np.take_along_axis(scores, word, axis=1)[:, None, :]).reshape(len(x), -1)
+            name = (name[:, :, None] * len(code) + word[:, None, :]).reshape(len(x), -1)
+            best = np.argsort(-total, axis=1, kind="stable")[:, :PASSED]
+            name, total = np.take_along_axis(name, best, axis=1), np.take_along_axis(total, best, axis=1)
+        return name
+
+
+def filter_plan(rows: int, dimension: int, threshold: float) -> tuple[int, int]:
+    """Code words per block and number of codes for a table of ``rows`` vectors.
+
+    One code's chance to miss a pair is measured on random pairs whose cosine is the threshold. Where filters
+    would save no comparisons, as in small tables, a single filter holds all vectors.
+    """
+    blocks = min(CODE_BLOCKS, dimension)
+    words = max(2, int(np.ceil((rows * PASSED / FILTER_ROWS) ** (1 / blocks))))
+    random = np.random.default_rng(1)
+    x, y = random.standard_normal((2, TRIALS, dimension))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y *= np.sqrt(max(0.0, 1 - threshold**2)) / np.maximum(np.linalg.norm(y, axis=1, keepdims=True), 1e-300)
+    y += threshold * x
+    caps = CapFilters(dimension, words, seed=1)
+    missed = TRIALS - (caps.passed(x)[:, :, None] == caps.passed(y)[:, None, :]).any(axis=(1, 2)).sum()
+    chance = (missed + 2 * missed**0.5 + 1) / TRIALS  # no less than it may be, given so many trials
+    codes = int(np.ceil(np.log(MISSED) / np.log(chance))) if chance < 1 else rows
+    return (words, codes) if codes * PASSED**2 < words**blocks else (1, 1)
 
 
 def _links(threshold: float):
@@ -98,23 +116,24 @@ def similar_vector_classes(vectors: DataFrame, id_col: str = "vec_id", vector_co
     ``threshold``), ``component_id`` (smallest id that links lead to) and ``kept`` (true for that one).
 
     Rows without a direction (see ``valid_vectors``) or label link with nothing. Equal vectors are compared as
-    one and counted one by one. Every reported link is exact; a link is missed if its vectors share no filter,
-    which is very rare at the default settings. The number of filters grows with the table, so that
-    the vectors which meet at one stay about as many.
+    one and counted one by one. Every reported link is exact. A link is missed if its vectors share no filter, for
+    which the chance is one in a million at most, however large the table. The number of filters grows with
+    the table, so that the vectors which meet at one stay about as many.
     """
     rows = valid_vectors(vectors, id_col, vector_col, F.col(label_col).alias("label")).where("label is not null")
     unique = stored(rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
     n, dimension = unique.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    words = max(8, int(np.ceil((n * PASSED / FILTER_ROWS) ** (1 / CODE_BLOCKS))))
+    words, codes = filter_plan(n, dimension, threshold)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        caps = CapFilters(dimension, words)
+        caps = [CapFilters(dimension, words, seed) for seed in range(codes)]
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
                 part = batch.slice(first, 512)
-                row, name = caps.passed(unit(matrix(part["vector"])))
-                ends = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(ends, name)],
+                x = unit(matrix(part["vector"]))
+                name = np.hstack([c.passed(x) * codes + i for i, c in enumerate(caps)])
+                ends = np.arange(0, name.size + 1, name.shape[1], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(ends, name.reshape(-1))],
                                                  names=[*part.schema.names, "filters"])
 
     keyed = unique.select("id", "vector", "copies", F.xxhash64("label").alias("label_key"))

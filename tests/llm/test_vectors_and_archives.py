@@ -53,6 +53,31 @@ def test_similar_vectors_equal_brute_force(spark):
     assert similar_vectors.similar_vector_classes(df.where("false")).count() == 0
 
 
+def test_isolated_pairs_share_a_filter_at_any_table_size():
+    rng = np.random.default_rng(3)
+    x, y = rng.standard_normal((2, 20_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y = 0.93 * x + (1 - 0.93**2) ** 0.5 * y / np.linalg.norm(y, axis=1, keepdims=True)
+    for rows in (2_000, 20_000, 200_000, 2_000_000, 200_000_000):
+        words, codes = similar_vectors.filter_plan(rows, 64, 0.93)
+        apart = np.ones(len(x), bool)
+        for seed in range(codes):
+            caps = similar_vectors.CapFilters(64, words, seed)
+            apart &= ~(caps.passed(x)[:, :, None] == caps.passed(y)[:, None, :]).any(axis=(1, 2))
+        assert not apart.any(), rows
+
+
+def test_isolated_pairs_are_linked(spark):
+    rng = np.random.default_rng(6)
+    x, y = rng.standard_normal((2, 8_000, 64))
+    y -= (x * y).sum(axis=1, keepdims=True) / (x * x).sum(axis=1, keepdims=True) * x
+    y = 0.931 * x + (1 - 0.931**2) ** 0.5 * y * np.linalg.norm(x, axis=1, keepdims=True) / np.linalg.norm(y, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist(), 0, "x") for i, v in enumerate(np.concatenate([x, y]))], VECTORS)
+    found = similar_vectors.similar_vector_classes(df)
+    assert found.where("n_links = 1 and component_id = vec_id % 8000").count() == 16_000
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "é<p>" * 400
     pages = [(1, "http://a", long), (2, "http://b", long), (3, None, None), (4, "http://c", "short"), (5, "d\r\nX: y", "short"), (9, "http://e", long)]
