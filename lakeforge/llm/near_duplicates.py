@@ -5,7 +5,8 @@ of their bags (sum of smaller counts over sum of larger counts) is at least 0.8.
 components of those links.
 
 1. Every text gets a BagMinHash signature. Each count level of a shingle is a Poisson process whose rate is
-   the width of the level, and every arrival falls on a random component. A component keeps its earliest
+   the width of the level, and every arrival falls on a random component. A count that ends inside a level
+   takes the arrivals that fall below it, so every count weighs exactly. A component keeps its earliest
    arrival, which two texts share with a probability equal to their weighted Jaccard similarity. First
    arrivals are drawn for all levels, later ones only for processes that can still beat the component
    filled last, so a signature costs little more than one pass over the text.
@@ -38,13 +39,16 @@ SLICE_BYTES = 1_000_000
 BLOCK_ROWS = 1000
 
 
-def _levels(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Discretised weights: (position, level, rate) of each level 1, 2, 3, 4, 6, 8, 12, ... up to a count."""
+def _levels(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(position, level, width, part) of each level that a count reaches into. Levels end at 1, 2, 3, 4, 6, 8,
+    12, ...; ``part`` is how much of the level's width lies below the count."""
     at = np.arange(len(counts))
-    out = [(at, np.zeros(len(at), np.uint64), np.ones(len(at)))]
+    one = np.ones(len(at), np.uint64)
+    out = [(at, np.zeros(len(at), np.uint64), one, one)]
     low, high, level = 1, 2, 1
-    while len(at := at[counts[at] >= high]):
-        out.append((at, np.full(len(at), level, np.uint64), np.full(len(at), float(high - low))))
+    while len(at := at[counts[at] > low]):
+        out.append((at, np.full(len(at), level, np.uint64), np.full(len(at), high - low, np.uint64),
+                    (np.minimum(counts[at], high) - low).astype(np.uint64)))
         low, high, level = high, (high * 3 // 2 if high & (high - 1) == 0 else high * 4 // 3), level + 1
     return tuple(np.concatenate(x) for x in zip(*out))
 
@@ -55,7 +59,7 @@ def bag_minhash(row: np.ndarray, element: np.ndarray, count: np.ndarray, rows: i
 
     Takes the distinct elements of all bags with their counts. An empty bag keeps infinite times.
     """
-    at, level, rate = _levels(count)
+    at, level, width, part = _levels(count)
     row = row[at]
     seed = mix(element[at] ^ (level + _U(1)) * _U(0xD1B54A32D192ED03))
     time = np.zeros(len(seed))
@@ -63,14 +67,16 @@ def bag_minhash(row: np.ndarray, element: np.ndarray, count: np.ndarray, rows: i
     drawn, burst = 0, 1
     while len(seed):
         draws = mix(seed[:, None] + (np.arange(drawn, drawn + burst).astype(np.uint64) + _U(1)) * _U(0x9E3779B97F4A7C15))
-        gaps = -np.log(((draws >> _U(11)).astype(np.float64) + 0.5) * 2.0**-53) / rate[:, None]
+        gaps = -np.log(((draws >> _U(11)).astype(np.float64) + 0.5) * 2.0**-53) / width[:, None]
         times = np.cumsum(gaps, axis=1) + time[:, None]
         cell = (row * components)[:, None] + (draws & _U(2047)).astype(np.int64) % components
         useful = times < best.max(axis=1)[row][:, None]
+        cut = np.flatnonzero(part < width)  # of these levels, only arrivals below the count belong to the bag
+        useful[cut] &= mix(draws[cut]) % width[cut, None] < part[cut, None]
         np.minimum.at(best.reshape(-1), cell[useful], times[useful].astype(np.float32))
         time = times[:, -1]
         on = time < best.max(axis=1)[row]
-        seed, row, rate, time = seed[on], row[on], rate[on], time[on]
+        seed, row, width, part, time = seed[on], row[on], width[on], part[on], time[on]
         drawn, burst = drawn + burst, min(64, 2 * burst if drawn else 1)
     return best
 

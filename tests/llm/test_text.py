@@ -53,6 +53,18 @@ def test_weighted_signatures_estimate_similarity():
     counts = np.concatenate([np.full(100, 4), np.full(100, 2)])
     a, b = near_duplicates.bag_minhash(row, both, counts, 2, 2048)
     assert abs((a == b).mean() - 0.5) < 0.05
+    for more, less in ((12, 11), (6, 5), (24, 23), (7, 5), (1000, 700)):
+        a, b = near_duplicates.bag_minhash(row, both, np.repeat([more, less], 100), 2, 2048)
+        assert abs((a == b).mean() - less / more) < 0.05
+
+
+def test_repeated_passages_are_near_duplicates(spark):
+    rows = []
+    for i, (more, less) in enumerate([(12, 11), (6, 5), (24, 23)] * 5):
+        passage = " ".join(f"p{i}w{j}" for j in range(50)) + " "
+        rows += [(2 * i, passage * more, "s", "en"), (2 * i + 1, passage * less, "s", "en")]
+    got = near_duplicates.near_duplicate_classes(docs(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(len(rows))}
 
 
 def test_chats_keep_maximal_conversations(spark):
