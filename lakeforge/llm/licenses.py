@@ -4,12 +4,18 @@ Each paragraph of a text, and the whole text if it has several, is normalised an
 notices below. Dice = 2 x shared bigrams / (bigrams of both), so a paragraph can reach the threshold only
 with notices of similar size; the others are never compared. Texts without any of the few words that a
 match must hold are passed over before that.
+
+Notices that are wrapped over lines or stand inside other text, and full licence texts, are found as windows of
+words. A window's score can only grow if it takes in a neighbouring bigram of the notice, so the best windows
+begin and end where a run of such bigrams does, and only those are scored.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -38,6 +44,10 @@ NOTICES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 ]
 
+#: Full texts of the short licences, without title and copyright line. Files with longer licences are known by the
+#: notices that most of them hold.
+FULL_TEXTS = [(p.stem, p.read_text("utf-8")) for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+
 
 def bigrams_of(text: str) -> set[str]:
     """The distinct word bigrams of a notice; one word alone counts as a bigram."""
@@ -65,12 +75,83 @@ def telling_words(notices: list[set[str]], threshold: float) -> list[str]:
     return sorted(chosen)
 
 
+def covering_words(notices: list[set[str]], threshold: float) -> list[str]:
+    """Like ``telling_words``, for long texts: adds the word that stands in most bigrams still without one."""
+    chosen: set[str] = set()
+    for grams in sorted(notices, key=len):
+        alone = [w for w in (g.split() for g in grams) if chosen.isdisjoint(w)]
+        while len(alone) >= math.ceil(len(grams) * threshold / (2 - threshold)):
+            counts = Counter(w for words in alone for w in set(words))
+            best = max(sorted(counts), key=lambda w: (len(w) > 4, counts[w]))
+            chosen.add(best)
+            alone = [words for words in alone if best not in words]
+    return sorted(chosen)
+
+
+def _has_word(text, words: list[str]):
+    return F.lower(text).rlike(f"(?<![a-z0-9])(?:{'|'.join(words)})(?![a-z0-9])")
+
+
+def _words(text):
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
+def _once(value, use):
+    """``use(value)`` with the value computed once a row, also where lambda functions refer to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def notice_windows(docs: DataFrame, id_col: str, text_col: str, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
+    """(id, license, score) of the best window of words for each licence that reaches the threshold in a text.
+
+    Windows are up to (2 - threshold) / threshold times as long as the notice. Where windows of several
+    licences overlap, the one that shares most bigrams with its notice counts.
+    """
+    spark, share = docs.sparkSession, threshold / (2 - threshold)
+    telling = sorted({*telling_words([bigrams_of(t) for _, t in notices if len(t) < 1000], threshold),
+                      *covering_words([bigrams_of(t) for _, t in notices if len(t) >= 1000], threshold)})
+    hashed = lambda text: _once(_words(text), lambda words: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1))), lambda i: F.xxhash64(F.get(words, i - 1), F.get(words, i))))
+    known = (spark.createDataFrame(notices, "license string, notice string").select("license", hashed("notice").alias("n")).select(
+                 "license", F.size("n").alias("length"), F.array_distinct("n").alias("known")).withColumn("least", F.size("known") * share))
+    texts = (docs.where(_has_word(text_col, telling)).select(F.col(id_col).alias("id"), hashed(text_col).alias("grams")))
+    met = texts.join(F.broadcast(known), (F.size("grams") >= F.col("least"))
+                     & (F.size(F.array_intersect("known", "grams")) >= F.col("least")))
+    hit = lambda hits, i: F.coalesce(F.get(hits, i), F.lit(False))
+    at = F.sequence(F.lit(0), F.size("grams") - 1)
+
+    def scored(start, end):
+        window = F.array_distinct(F.slice("grams", start + 1, end - start + 1))
+        shared = F.size(F.array_intersect(window, F.col("known")))
+        return F.struct((2 * shared / (F.size(window) + F.size("known"))).alias("score"), shared.alias("shared"),
+                        start.alias("start"), end.alias("end"))
+
+    def windows(hits):
+        starts = F.filter(at, lambda i: hit(hits, i) & ((i == 0) | ~hit(hits, F.greatest(i - 1, F.lit(0)))))
+        ends = F.filter(at, lambda i: hit(hits, i) & ~hit(hits, i + 1))
+        return _once(ends, lambda ends: F.flatten(F.transform(starts, lambda s: F.transform(
+            F.filter(ends, lambda e: (e - s + 1).between(F.col("least"), F.ceil(F.col("length") / share))), lambda e: scored(s, e)))))
+
+    best = F.array_max(_once(F.transform("grams", lambda g: F.array_contains("known", g)), windows))
+    found = (met.select("id", F.xxhash64("grams").alias("text"), "license", best.alias("best")).groupBy("id", "text")
+             .agg(F.collect_list(F.struct("best.shared", "best.score", "license", "best.start", "best.end")).alias("all"))
+             .select("id", F.filter("all", lambda a: a["score"] >= threshold).alias("all")))
+    beaten = lambda a: F.exists("all", lambda b: (a["license"] != b["license"]) & (a["start"] <= b["end"]) & (b["start"] <= a["end"])
+                                & ((b["shared"] > a["shared"]) | ((b["shared"] == a["shared"]) & (
+                                    (b["score"] > a["score"]) | ((b["score"] == a["score"]) & (b["license"] < a["license"]))))))
+    return (found.select("id", F.explode(F.filter("all", lambda a: ~beaten(a))).alias("one"))
+            .groupBy("id", "one.license").agg(F.max("one.score").alias("score")))
+
+
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    notices: list[tuple[str, str]] = NOTICES, threshold: float = 0.8) -> DataFrame:
+                    notices: list[tuple[str, str]] = NOTICES, threshold: float = 0.8,
+                    full_texts: list[tuple[str, str]] = FULL_TEXTS) -> DataFrame:
     """One row per document and licence found in it: the id, ``license``, the best Dice ``score`` and the
     number of ``passages`` that reach the threshold.
 
-    A passage counts for its best-scoring licence only; ties go to the first by name. Documents without a
+    A passage counts for its best-scoring licence only; ties go to the first by name. A licence that no single
+    line and no whole text shows is looked for in windows of words (see ``notice_windows``), as are
+    ``full_texts``; the best window then counts as its one passage. Documents without a
     notice have no row, and neither have null or empty texts. Rows with the same id count as one document.
     Other columns play no part. The notices are a constant list, so only they are broadcast.
     """
@@ -102,8 +183,11 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .withColumn("score", 2 * F.col("shared") / (F.col("size") + F.col("notice_size")))
         .where(F.col("score") >= threshold))
     best = shared.groupBy("id", "place").agg(F.min(F.struct((-F.col("score")).alias("minus"), "license")).alias("best"))
-    return best.groupBy(F.col("id").alias(id_col), F.col("best.license").alias("license")).agg(
-        (-F.min("best.minus")).alias("score"), F.count(F.lit(1)).alias("passages"))
+    lines = best.select("id", "best.license", (-F.col("best.minus")).alias("score"), F.lit(1).alias("line"))
+    windows = notice_windows(docs, id_col, text_col, notices + full_texts, threshold).withColumn("line", F.lit(0))
+    found = lines.unionByName(windows).groupBy(F.col("id").alias(id_col), "license").agg(
+        F.max(F.struct("line", "score")).alias("best"), F.sum("line").alias("lines"))
+    return found.select(id_col, "license", F.col("best.score").alias("score"), F.greatest("lines", F.lit(1)).cast("bigint").alias("passages"))
 
 
 def licensed_documents(spark: SparkSession, root: str) -> DataFrame:

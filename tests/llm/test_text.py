@@ -95,6 +95,19 @@ def test_license_scan_matches_brute_force(spark, data_root):
     assert (-3, "MIT") in want and len(want) > 5
 
 
+def test_notices_across_lines_and_inside_text(spark):
+    text, prose = dict(licenses.FULL_TEXTS), "Some words of prose that go on for a while and say nothing of note "
+    wrapped = "\n".join(re.findall(r".{1,60}(?:\s|$)", licenses.NOTICES[4][1]))
+    inside = prose * 3 + licenses.NOTICES[7][1] + " " + prose * 3
+    rows = [(1, "import os\n" * 30 + wrapped + "\ndef run():\n" * 30), (2, inside), (3, prose * 9),
+            *((10 + i, "Copyright (c) 2020 A. Body\n\n" + text[name]) for i, name in enumerate(text)),
+            (90, text["MIT"] + prose * 9 + text["MIT"])]
+    got = licenses.license_notices(docs(spark, [(i, t, "s", "en") for i, t in rows])).collect()
+    found = {(r.doc_id, r.license) for r in got}
+    assert found >= {(1, "MIT"), (2, "GPL-3.0"), (90, "MIT"), *((10 + i, name) for i, name in enumerate(text))}
+    assert {name for i, name in found if i in (1, 2, 3, 90)} == {"MIT", "GPL-3.0"} and not any(i == 3 for i, _ in found)
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 7 + 1), f"s{i % 3}" if i % 10 else None, "en") for i in range(3000)] + [(-1, None, "empty", None), (-2, "a b c", "s0", None)]
     plan = mixing.mix_plan(docs(spark, rows)).collect()
