@@ -193,5 +193,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_unidentified(docs: DataFrame, network: ByteNetwork | None, least: float = 0.5, text_col: str = "text") -> DataFrame:
     """``docs`` without texts whose language can't be told: no letters, or no language with a mean
-    probability of ``least``."""
+    probability of ``least``. Without a network, only texts without letters are dropped."""
+    if network is None:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     return predict_languages(docs, network, text_col).where(F.col("lang_score") >= least).select(*docs.columns)

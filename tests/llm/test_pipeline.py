@@ -15,3 +15,8 @@ def test_stages_hand_documents_on(spark, odd_root):
     assert sizes["tokens"] == sizes["mixing"] > 0
     assert docs.join(source, "doc_id", "left_anti").count() == 0
     assert docs.where("n_tokens <> size(token_ids) or n_tokens = 0").count() == 0
+
+
+def test_documents_without_language_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], "doc_id bigint, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.drop_unidentified(spark, docs, "").collect()] == [1]
