@@ -25,9 +25,10 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates."""
+    """One document of each class of near duplicates, and all documents without an id."""
     classes = near_duplicates.near_duplicate_classes(docs)
-    return docs.join(classes.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    kept = docs.join(classes.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return kept.union(docs.where("doc_id is null"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

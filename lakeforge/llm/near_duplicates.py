@@ -171,7 +171,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Null, empty and wordless texts are duplicates of nothing: each is kept as a class of its own. Texts of
     fewer than five words are near duplicates only if they are equal word for word. Repeated input rows are
-    each returned. Other columns play no part. Of pairs at a similarity of exactly 0.8 that nothing else joins,
+    each returned. A row without an id is kept as a class of its own, with a null ``class_id``. Other columns play no part. Of pairs at a similarity of exactly 0.8 that nothing else joins,
     about 0.15 % are missed; the share falls steeply above it.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
@@ -213,7 +213,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     out = (signed.select("id", *bags).join(of_bag.join(sizes, "class_id").drop("copies"), bags, "left")
            .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
                    F.coalesce("class_rows", F.lit(1)).alias("class_rows")))
-    return out.withColumn("kept", F.col(id_col) == F.col("class_id"))
+    without_id = docs.where(F.col(id_col).isNull()).select(
+        F.lit(None).cast("bigint").alias(id_col), F.lit(None).cast("bigint").alias("class_id"),
+        F.lit(1).cast("bigint").alias("class_rows"), F.lit(True).alias("kept"))
+    return out.withColumn("kept", F.col(id_col) == F.col("class_id")).union(without_id)
 
 
 def duplicate_documents(spark, root: str) -> DataFrame:

@@ -20,3 +20,12 @@ def test_stages_hand_documents_on(spark, odd_root):
 def test_documents_without_language_labels_stay(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], "doc_id bigint, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.drop_unidentified(spark, docs, "").collect()] == [1]
+
+
+def test_documents_without_id_stay(spark):
+    text = "one two three four five six"
+    docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, text)], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 1]
+    classes = corpus_pipeline.near_duplicates.near_duplicate_classes(docs)
+    assert classes.count() == 4 and classes.where("doc_id is null and kept and class_rows = 1").count() == 2
