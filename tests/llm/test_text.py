@@ -101,10 +101,11 @@ def test_notices_across_lines_and_inside_text(spark):
     inside = prose * 3 + licenses.NOTICES[7][1] + " " + prose * 3
     rows = [(1, "import os\n" * 30 + wrapped + "\ndef run():\n" * 30), (2, inside), (3, prose * 9),
             *((10 + i, "Copyright (c) 2020 A. Body\n\n" + text[name]) for i, name in enumerate(text)),
-            (90, text["MIT"] + prose * 9 + text["MIT"])]
+            (90, text["MIT"] + prose * 9 + text["MIT"]), (91, prose + licenses.NOTICES[-1][1].replace(", ", ",\n") + prose)]
     got = licenses.license_notices(docs(spark, [(i, t, "s", "en") for i, t in rows])).collect()
     found = {(r.doc_id, r.license) for r in got}
     assert found >= {(1, "MIT"), (2, "GPL-3.0"), (90, "MIT"), *((10 + i, name) for i, name in enumerate(text))}
+    assert {name for i, name in found if i == 91} == {"GPL-2.0"}
     assert {name for i, name in found if i in (1, 2, 3, 90)} == {"MIT", "GPL-3.0"} and not any(i == 3 for i, _ in found)
 
 
