@@ -14,6 +14,7 @@ with a third of all orders costs no more than any other key.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -65,30 +66,51 @@ def load_time(as_of: dt.datetime | None) -> Column:
     return F.lit((as_of or DEFAULT_AS_OF).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
-class Vault:
-    """A vault stored as one Parquet table per hub, satellite and link under ``root``."""
+# Columns of the stored tables and the key that their rows are bucketed by.
+TABLES = {
+    "hub": ("hub string, business_key string, hash_key string, record_source string, load_date timestamp_ntz", "hash_key"),
+    "sat": ("satellite string, hash_key string, value string, load_date timestamp_ntz", "hash_key"),
+    "link": ("link string, link_hash string, order_hashkey string, other_hashkey string, load_date timestamp_ntz", "link_hash"),
+}
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
 
-    def path(self, kind: str, name: str) -> str:
-        return f"{self.root}/{kind}_{name}"
+class Vault:
+    """A vault stored as one bucketed Parquet table per hub, satellite and link under ``root``.
 
-    def read(self, kind: str, name: str, columns: list[str]) -> DataFrame | None:
-        p = self.path(kind, name)
-        if not self._exists(p):
-            return None
-        return self.spark.read.parquet(p).select(*columns)
+    The number of buckets is fixed when the vault is created and kept beside its tables; a later ``buckets`` has
+    no effect. Spark plans by buckets only for tables in its catalog, so each table is entered there when first
+    used; a catalog that forgets them between sessions is filled again from ``root``.
+    """
 
-    def _exists(self, p: str) -> bool:
-        """Whether a table has been written at ``p`` (any file system Spark can read)."""
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
+        self.spark, self.root = spark, root.rstrip("/")
+        layout = f"{self.root}/layout"
         try:
-            self.spark.read.parquet(p).schema
-            return True
+            self.buckets = spark.read.parquet(layout).first()["buckets"]
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return False
+            self.buckets = buckets
+            spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(layout)
+
+    def table(self, kind: str, name: str) -> str:
+        """The catalog name of a vault table; an empty one is created if need be."""
+        found = f"vault_{kind}_{name}_{hashlib.md5(self.root.encode()).hexdigest()[:12]}"
+        if not self.spark.catalog.tableExists(found):
+            columns, key = TABLES[kind]
+            self.spark.sql(f"CREATE TABLE {found} ({columns}) USING parquet CLUSTERED BY ({key}) "
+                           f"INTO {self.buckets} BUCKETS LOCATION '{self.root}/{kind}_{name}'")
+        return found
+
+    def read(self, kind: str, name: str, columns: list[str]) -> DataFrame:
+        return self.spark.table(self.table(kind, name)).select(*columns)
+
+    def at_buckets(self, kind: str, rows: DataFrame) -> DataFrame:
+        """``rows`` in one partition per bucket: joins with stored rows and appends need no other shuffle."""
+        return rows.repartition(self.buckets, TABLES[kind][1])
+
+    def append(self, kind: str, name: str, rows: DataFrame) -> None:
+        rows.write.insertInto(self.table(kind, name))
 
 
 # ---------------------------------------------------------------- hubs
@@ -112,19 +134,17 @@ def hub_candidates(tables: dict[str, DataFrame], hub: str) -> DataFrame:
                     F.element_at(names, F.col("_rank") + 1).alias("record_source")))
 
 
-def load_hubs(vault: Vault, tables: dict[str, DataFrame], as_of: dt.datetime | None = None) -> DataFrame:
-    """Append keys not yet in each hub; returns the rows added."""
-    added = []
+def new_hub_rows(vault: Vault, tables: dict[str, DataFrame], hub: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Business keys that the hub doesn't hold yet."""
+    keys = vault.at_buckets("hub", hub_candidates(tables, hub).withColumn("hash_key", F.md5("business_key")))
+    return (keys.join(vault.read("hub", hub, ["hash_key"]), "hash_key", "left_anti")
+            .select(F.lit(hub).alias("hub"), "business_key", "hash_key", "record_source", load_time(as_of).alias("load_date")))
+
+
+def load_hubs(vault: Vault, tables: dict[str, DataFrame], as_of: dt.datetime | None = None) -> None:
+    """Append keys not yet in each hub."""
     for hub in HUB_SOURCES:
-        new = hub_candidates(tables, hub)
-        existing = vault.read("hub", hub, ["business_key"])
-        if existing is not None:
-            new = new.join(existing, "business_key", "left_anti")
-        rows = new.select(F.lit(hub).alias("hub"), "business_key", F.md5("business_key").alias("hash_key"),
-                          "record_source", load_time(as_of).alias("load_date"))
-        rows.write.mode("append").parquet(vault.path("hub", hub))
-        added.append(rows)
-    return _union(added)
+        vault.append("hub", hub, new_hub_rows(vault, tables, hub, as_of))
 
 
 # ---------------------------------------------------------------- satellites
@@ -162,15 +182,14 @@ def load_satellites(vault: Vault, tables: dict[str, DataFrame], as_of: dt.dateti
     """
     out = []
     for sat in SATELLITE_SOURCES:
-        snap, when = satellite_snapshot(tables, sat), load_time(as_of)
+        when = load_time(as_of)
         stored = vault.read("sat", sat, ["satellite", "hash_key", "value", "load_date"])
-        if stored is not None:
-            snap = (snap.join(open_values(stored), "hash_key", "left")
-                    .where(F.col("_open_value").isNull() | (F.col("_open_value") != F.col("value"))))
-            when = F.when(F.col("_open_since") >= when, F.raise_error(F.lit(
-                f"satellite {sat}: this load is not later than the last change of a key"))).otherwise(when)
-        (snap.select(F.lit(sat).alias("satellite"), "hash_key", "value", when.cast("timestamp_ntz").alias("load_date"))
-         .write.mode("append").parquet(vault.path("sat", sat)))
+        snap = (vault.at_buckets("sat", satellite_snapshot(tables, sat)).join(open_values(stored), "hash_key", "left")
+                .where(F.col("_open_value").isNull() | (F.col("_open_value") != F.col("value"))))
+        when = F.when(F.col("_open_since") >= when, F.raise_error(F.lit(
+            f"satellite {sat}: this load is not later than the last change of a key"))).otherwise(when)
+        vault.append("sat", sat, snap.select(
+            F.lit(sat).alias("satellite"), "hash_key", "value", when.cast("timestamp_ntz").alias("load_date")))
         out.append(satellite_history(vault.read("sat", sat, ["satellite", "hash_key", "value", "load_date"])))
     return _union(out)
 
@@ -228,18 +247,17 @@ def link_candidates(tables: dict[str, DataFrame], link: str) -> DataFrame:
                         F.md5("_o").alias("order_hashkey"), F.md5("_x").alias("other_hashkey"))
 
 
-def load_links(vault: Vault, tables: dict[str, DataFrame], as_of: dt.datetime | None = None) -> DataFrame:
-    added = []
+def new_link_rows(vault: Vault, tables: dict[str, DataFrame], link: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Key pairs that the link doesn't hold yet."""
+    pairs = vault.at_buckets("link", link_candidates(tables, link))
+    return (pairs.join(vault.read("link", link, ["link_hash"]), "link_hash", "left_anti")
+            .select(F.lit(link).alias("link"), "link_hash", "order_hashkey", "other_hashkey", load_time(as_of).alias("load_date")))
+
+
+def load_links(vault: Vault, tables: dict[str, DataFrame], as_of: dt.datetime | None = None) -> None:
+    """Append pairs not yet in each link."""
     for link in LINK_SOURCES:
-        new = link_candidates(tables, link)
-        existing = vault.read("link", link, ["link_hash"])
-        if existing is not None:
-            new = new.join(existing, "link_hash", "left_anti")
-        rows = new.select(F.lit(link).alias("link"), "link_hash", "order_hashkey", "other_hashkey",
-                          load_time(as_of).alias("load_date"))
-        rows.write.mode("append").parquet(vault.path("link", link))
-        added.append(rows)
-    return _union(added)
+        vault.append("link", link, new_link_rows(vault, tables, link, as_of))
 
 
 # ---------------------------------------------------------------- business view
@@ -324,26 +342,34 @@ def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, root, t) for t in ("customer", "part", "orders", "lineitem")}
 
 
+def open_vault(spark: SparkSession, vault_root: str | None, tables: dict[str, DataFrame]) -> Vault:
+    """The vault at ``vault_root``, or a new one with a bucket for every four file splits of the largest source."""
+    splits = tables["lineitem"].rdd.getNumPartitions()
+    return Vault(spark, vault_root or work_path(spark, "vault"), min(100_000, max(8, splits // 4)))
+
+
 def vault_hubs(spark: SparkSession, root: str, vault_root: str | None = None,
                as_of: dt.datetime | None = None) -> DataFrame:
     """Load the four hubs into a vault (new unless given); returns the hub rows added."""
-    vault = Vault(spark, vault_root or work_path(spark, "vault"))
-    load_hubs(vault, _sources(spark, root), as_of)
+    tables = _sources(spark, root)
+    vault = open_vault(spark, vault_root, tables)
+    load_hubs(vault, tables, as_of)
     return _union([vault.read("hub", h, HUB_COLUMNS) for h in HUB_SOURCES])
 
 
 def vault_satellites(spark: SparkSession, root: str, vault_root: str | None = None,
                      as_of: dt.datetime | None = None) -> DataFrame:
     """Load the four satellites; returns their rows."""
-    vault = Vault(spark, vault_root or work_path(spark, "vault"))
-    return load_satellites(vault, _sources(spark, root), as_of)
+    tables = _sources(spark, root)
+    return load_satellites(open_vault(spark, vault_root, tables), tables, as_of)
 
 
 def vault_links(spark: SparkSession, root: str, vault_root: str | None = None,
                 as_of: dt.datetime | None = None) -> DataFrame:
     """Load the three links; returns their rows."""
-    vault = Vault(spark, vault_root or work_path(spark, "vault"))
-    load_links(vault, _sources(spark, root), as_of)
+    tables = _sources(spark, root)
+    vault = open_vault(spark, vault_root, tables)
+    load_links(vault, tables, as_of)
     return _union([vault.read("link", lk, LINK_COLUMNS) for lk in LINK_SOURCES])
 
 
@@ -355,8 +381,8 @@ def vault_integrity_check(spark: SparkSession, root: str, vault_root: str | None
 
 def load_vault(spark: SparkSession, root: str, vault_root: str | None, as_of: dt.datetime | None) -> Vault:
     """Load hubs, satellites and links into the vault at ``vault_root``, or into a new one."""
-    vault = Vault(spark, vault_root or work_path(spark, "vault"))
     tables = _sources(spark, root)
+    vault = open_vault(spark, vault_root, tables)
     load_hubs(vault, tables, as_of)
     load_satellites(vault, tables, as_of)
     load_links(vault, tables, as_of)
