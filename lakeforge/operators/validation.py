@@ -7,9 +7,13 @@ one pass yields the accepted rows, the rejected rows with their reason, and the
 count per rule, and accepted plus rejected always equals the input.
 
 Rules that pick one row per key ("keep the lowest seq") aggregate the alive rows
-to one keeper per key and join it back on (key, seq): the join is partitioned
-by the pair, so even a key repeated across a third of the batch is spread over
-many tasks.
+to one keeper per key and join it back by the keeper's row number and hash. All
+such rules join by the same two columns, so the batch is shuffled once for all of
+them, and a key repeated across a third of the batch is spread over many tasks.
+
+Rules that look rows up in stored tables first reduce the stored side to the
+batch's keys. A batch is written before them (``checked``): Spark then knows its
+size and broadcasts a small one, so the stored table is read but not shuffled.
 """
 
 from __future__ import annotations
@@ -21,10 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.functions.text import has_text, strict_integer
+from lakeforge.operators.ordinal import materialize
 
 log = logging.getLogger(__name__)
 
 OUTCOME = "_outcome"
+ROW = "_row"
 ACCEPTED = "accepted"
 
 
@@ -35,7 +41,10 @@ def require_columns(df: DataFrame, required: Sequence[str], name: str) -> None:
 
 
 def conform(df: DataFrame, spec: dict[str, str], seq: str, name: str) -> DataFrame:
-    """Keep ``seq`` and the columns of ``spec`` (name -> type); integers are parsed strictly."""
+    """Keep ``seq`` and the columns of ``spec`` (name -> type); integers are parsed strictly.
+
+    Adds the row's hash, by which ``keep_lowest_seq`` finds it again; ``checked`` drops it.
+    """
     require_columns(df, list(spec), name)
     cols = [F.col(seq)]
     for col, type_name in spec.items():
@@ -46,7 +55,13 @@ def conform(df: DataFrame, spec: dict[str, str], seq: str, name: str) -> DataFra
             cols.append(F.col(col))
         else:
             cols.append(F.col(col).try_cast(type_name).alias(col))
-    return df.select(*cols).withColumn(OUTCOME, F.lit(None).cast("string"))
+    rows = df.select(*cols)
+    return rows.select("*", F.xxhash64(*rows.columns).alias(ROW), F.lit(None).cast("string").alias(OUTCOME))
+
+
+def checked(df: DataFrame, name: str) -> DataFrame:
+    """The tagged batch written to the shared work area and read back, before rules that need stored tables."""
+    return materialize(df.drop(ROW), f"{name}-checked")
 
 
 def alive() -> Column:
@@ -69,34 +84,27 @@ def require_text(df: DataFrame, rule: str, columns: Sequence[str], text_columns:
 
 def keep_lowest_seq(df: DataFrame, rule: str, key: Sequence[str], seq: str) -> DataFrame:
     """Among alive rows equal in ``key`` (nulls equal), keep the lowest ``seq``; tag the rest."""
-    key = list(key)
-    firsts = (df.where(alive()).groupBy(*key).agg(F.min(seq).alias("_keep_seq"))
-              .select(*[F.col(k).alias(f"_k_{k}") for k in key], "_keep_seq"))
-    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in key] + [F.col(seq) == F.col("_keep_seq")]
-    joined = df.join(firsts, cond, "left")
-    out = reject_where(joined, rule, F.col("_keep_seq").isNull())
-    return out.drop("_keep_seq", *[f"_k_{k}" for k in key])
+    firsts = (df.where(alive()).groupBy(*key).agg(F.min(seq).alias(seq), F.min_by(ROW, seq).alias(ROW))
+              .select(seq, ROW, F.lit(True).alias("_first")).distinct())
+    return reject_where(df.join(firsts, [seq, ROW], "left"), rule, F.col("_first").isNull()).drop("_first")
 
 
-def mark_clashes(df: DataFrame, flag: str, key: Sequence[str], existing: DataFrame | None = None) -> DataFrame:
-    """Add boolean ``flag``: the alive row's non-null ``key`` is stored in ``existing`` or repeats among alive rows.
+def stored_keys(existing: DataFrame, key: Sequence[str], keys: DataFrame) -> DataFrame:
+    """Those of the batch's ``keys`` that ``existing`` holds. Stored rows without such a key leave before any shuffle
+    if ``keys`` is small enough to broadcast."""
+    return existing.select(*key).join(keys.select(*key), list(key), "left_semi").distinct()
 
-    Both tests run in one aggregation over the alive keys and the stored keys,
-    so several such flags can be combined into one rule on the same survivors.
-    """
+
+def mark_clashes(df: DataFrame, flag: str, key: Sequence[str], existing: DataFrame | None = None) -> DataFrame:
+    """Add boolean ``flag``: the alive row's non-null ``key`` is stored in ``existing`` or repeats among alive rows."""
     key = list(key)
     present = F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in key))
-    keys = df.where(alive() & present).select(*key, F.lit(1).alias("_batch"), F.lit(0).alias("_stored"))
+    keys = df.where(alive() & present).groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+    clashing = keys.where("_rows > 1").select(*key)
     if existing is not None:
-        keys = keys.unionByName(existing.where(present).select(*key, F.lit(0).alias("_batch"),
-                                                               F.lit(1).alias("_stored")))
-    clashing = (keys.groupBy(*key).agg(F.sum("_batch").alias("_nb"), F.max("_stored").alias("_ns"))
-                .where((F.col("_nb") > 1) | ((F.col("_nb") > 0) & (F.col("_ns") > 0)))
-                .select(*[F.col(k).alias(f"_c_{k}") for k in key], F.lit(True).alias("_clash")))
-    cond = [F.col(k) == F.col(f"_c_{k}") for k in key]
-    joined = df.join(clashing, cond, "left")
-    return (joined.withColumn(flag, alive() & F.coalesce(F.col("_clash"), F.lit(False)))
-            .drop("_clash", *[f"_c_{k}" for k in key]))
+        clashing = clashing.union(stored_keys(existing, key, keys)).distinct()
+    joined = df.join(clashing.withColumn("_clash", F.lit(True)), key, "left")
+    return joined.select(*df.columns, (alive() & F.col("_clash").isNotNull()).alias(flag))
 
 
 def reject_flagged(df: DataFrame, rule: str, flags: Sequence[str], extra: Column | None = None) -> DataFrame:
@@ -118,11 +126,9 @@ def require_parent(df: DataFrame, rule: str, fk: str, parent: DataFrame, pk: str
     """
     live_ids = parent.where(F.col("deleted_at").isNull()).select(F.col(pk).alias(fk))
     keys = df.where(alive() & F.col(fk).isNotNull()).select(fk).distinct()
-    missing = (keys.join(live_ids, fk, "left_anti")
-               .select(F.col(fk).alias("_m_key"), F.lit(True).alias("_missing")))
-    joined = df.join(missing, F.col(fk) == F.col("_m_key"), "left")
-    out = reject_where(joined, rule, F.col(fk).isNull() | F.col("_missing").isNotNull())
-    return out.drop("_m_key", "_missing")
+    missing = keys.join(stored_keys(live_ids, [fk], keys), fk, "left_anti").withColumn("_missing", F.lit(True))
+    tagged = reject_where(df.join(missing, fk, "left"), rule, F.col(fk).isNull() | F.col("_missing").isNotNull())
+    return tagged.select(*df.columns)
 
 
 def outcome_counts(tagged: DataFrame) -> DataFrame:

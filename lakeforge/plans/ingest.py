@@ -24,7 +24,7 @@ from lakeforge.functions.dates import DEFAULT_AS_OF, as_of_ntz
 from lakeforge.functions.text import EMAIL_PATTERN, whole_match
 from lakeforge.operators.ordinal import materialize, offset_keys
 from lakeforge.operators.validation import (
-    OUTCOME, apply_defaults, conform, keep_lowest_seq, log_outcomes, mark_clashes, outcome_counts,
+    OUTCOME, apply_defaults, checked, conform, keep_lowest_seq, log_outcomes, mark_clashes, outcome_counts,
     reject_flagged, reject_where, require_columns, require_parent, require_text)
 from lakeforge.session import use_utc, work_path
 from lakeforge.sources.tables import read_table
@@ -54,7 +54,7 @@ def book_rules(batch: DataFrame, books: DataFrame, authors: DataFrame,
     df = reject_where(df, "future_year", F.col("publication_year") > _as_of(as_of).year)
     df = reject_where(df, "bad_copies", ~((F.col("copies_available") >= 0)
                                           & (F.col("copies_available") <= F.col("total_copies"))))
-    df = keep_lowest_seq(df, "duplicate_isbn", ["isbn"], seq)
+    df = checked(keep_lowest_seq(df, "duplicate_isbn", ["isbn"], seq), "books")
     df = require_parent(df, "missing_parent", "author_id", authors)
     df = mark_clashes(df, "_isbn_clash", ["isbn"], books)
     df = mark_clashes(df, "_title_clash", ["author_id", "title", "publication_year"], books)
@@ -67,7 +67,7 @@ def reader_rules(batch: DataFrame, readers: DataFrame, seq: str = "seq") -> Data
     df = conform(batch, READER_FIELDS, seq, "reader batch")
     df = keep_lowest_seq(df, "duplicate_row", list(READER_FIELDS), seq)
     df = reject_where(df, "bad_email", ~whole_match("email", EMAIL_PATTERN))
-    df = require_text(df, "missing_or_blank", ["first_name", "last_name"], ["first_name", "last_name"])
+    df = checked(require_text(df, "missing_or_blank", ["first_name", "last_name"], ["first_name", "last_name"]), "readers")
     df = mark_clashes(df, "_email_clash", ["email"], readers)
     return reject_flagged(df, QUARANTINED, ["_email_clash"],
                           (F.length("first_name") > 100) | (F.length("last_name") > 100)
@@ -78,7 +78,7 @@ def author_rules(batch: DataFrame, authors: DataFrame | None = None, seq: str =
     df = conform(batch, AUTHOR_FIELDS, seq, "author batch")
     df = keep_lowest_seq(df, "duplicate_row", list(AUTHOR_FIELDS), seq)
     df = df.withColumn("birth_date", F.try_to_date("birth_date", "yyyy-M-d"))
-    df = require_text(df, "missing_or_blank", list(AUTHOR_FIELDS), ["first_name", "last_name"])
+    df = checked(require_text(df, "missing_or_blank", list(AUTHOR_FIELDS), ["first_name", "last_name"]), "authors")
     df = mark_clashes(df, "_name_clash", ["first_name", "last_name", "birth_date"], authors)
     return reject_flagged(df, QUARANTINED, ["_name_clash"])
 
@@ -95,7 +95,7 @@ def loan_rules(batch: DataFrame, books: DataFrame, readers: DataFrame, loans: Da
     df = require_text(df, "missing_or_blank", list(LOAN_FIELDS), ["due_date"])
     df = df.withColumn("due_date", F.try_to_date("due_date", "yyyy-M-d"))
     cutoff = F.lit(_as_of(as_of).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
-    df = reject_where(df, "not_past_due", ~(F.col("due_date").cast("timestamp") < cutoff))
+    df = checked(reject_where(df, "not_past_due", ~(F.col("due_date").cast("timestamp") < cutoff)), "loans")
     df = require_parent(df, "missing_book", "book_id", books)
     df = require_parent(df, "missing_reader", "reader_id", readers)
     df = mark_clashes(df, "_pair_clash", ["reader_id", "book_id"], loans)

@@ -89,3 +89,26 @@ def assert_same_rows(spark_df, duck_con, sql: str):
     want = rows_of(duck_con.execute(sql).fetchall())
     assert len(got) == len(want), (len(got), len(want))
     assert got == want
+
+
+def plan_of(df) -> str:
+    """The physical plan before the query runs."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def exchanges_above_scans(plan: str, table: str) -> list[list[str]]:
+    """For each scan of a file path or table that holds ``table``, the shuffles between it and the join that takes it."""
+    lines, out = plan.splitlines(), []
+    indents = [len(line) - len(line.lstrip(" :+-*()0123456789")) for line in lines]
+    for at, line in enumerate(lines):
+        if "FileScan" not in line or table not in line:
+            continue
+        depth, found = indents[at], []
+        for i in range(at - 1, -1, -1):
+            if indents[i] < depth:
+                depth = indents[i]
+                if "Join" in lines[i]:
+                    break
+                found += [lines[i]] if "Exchange" in lines[i] else []
+        out.append(found)
+    return out

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeforge.plans import ingest as I
+from tests.conftest import exchanges_above_scans, plan_of
 
 EMAIL = re.compile(r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}")
 BLANK = re.compile(r"[\s\x1c-\x1f]*")
@@ -236,3 +237,13 @@ def test_repeated_change_never_doubles_a_reader(spark, small_root):
     assert [r.applied for r in report.collect()] == [True]
     table, report = I.rename_readers(readers, twice.drop("seq"))
     assert table.count() == readers.count() and [r.applied for r in report.collect()] == [False]
+
+
+def test_small_batches_do_not_shuffle_stored_tables(spark, data_root):
+    table = lambda name: spark.read.parquet(f"{data_root}/{name}.parquet")
+    books = I.book_rules(table("book_submissions").limit(1000), table("books"), table("authors"))
+    loans = I.loan_rules(table("loans").limit(10).withColumn("seq", F.col("id")), table("books"), table("readers"), table("loans"))
+    for plan, names in ((plan_of(books), ("books", "authors")), (plan_of(loans), ("books", "readers", "loans"))):
+        for name in names:
+            above = exchanges_above_scans(plan, f"/{name}.parquet")
+            assert above and not any(above), name

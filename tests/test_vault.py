@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from lakeforge.plans import vault as V
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, exchanges_above_scans, plan_of
 
 
 def test_hubs_links_satellites_match_sql(spark, duck, data_root, tmp_path):
@@ -73,29 +73,13 @@ def test_values_at_a_load_time(spark, duck, data_root):
     assert_same_rows(V.vault_point_in_time(spark, data_root), duck, V.VAULT_POINT_IN_TIME_SQL)
 
 
-def exchanges_above_scan(plan: str, table: str) -> list[str]:
-    """The shuffles between the scan of a table and the join that takes it."""
-    lines = plan.splitlines()
-    at = next(i for i, line in enumerate(lines) if "FileScan" in line and table in line)
-    depth, found = len(lines[at]) - len(lines[at].lstrip(" :+-*()0123456789")), []
-    for line in reversed(lines[:at]):
-        indent = len(line) - len(line.lstrip(" :+-*()0123456789"))
-        if indent < depth:
-            depth = indent
-            if "Join" in line:
-                return found
-            found += [line] if "Exchange" in line else []
-    return found
-
-
 def test_later_loads_do_not_shuffle_stored_rows(spark, data_root, tmp_path):
     vault, tables = V.load_vault(spark, data_root, str(tmp_path / "vault"), None), V._sources(spark, data_root)
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         for kind, rows in (("link", V.new_link_rows(vault, tables, "order_product")), ("hub", V.new_hub_rows(vault, tables, "orders"))):
-            plan = rows._jdf.queryExecution().executedPlan().toString()
-            assert exchanges_above_scan(plan, f"vault_{kind}") == [] and rows.count() == 0
+            assert exchanges_above_scans(plan_of(rows), f"vault_{kind}") == [[]] and rows.count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
 
