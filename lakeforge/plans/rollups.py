@@ -6,55 +6,52 @@ rollup); increments, from batches or from a stream, add more partial rows for
 the same keys. Readers therefore always sum per key, which makes the answer
 independent of how the log was split into increments, and a rollup never needs
 the raw log again.
+
+A kept rollup is a catalog table, named by ``store``. Writing it again points the
+table to new files in one step, so a report always finds a whole rollup.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeforge.operators.ordinal import materialize
 from lakeforge.plans import weblogs as W
-from lakeforge.session import use_utc, work_path
-
-log = logging.getLogger(__name__)
+from lakeforge.session import use_utc
+from lakeforge.sources.files import replace_table
 
 DAILY_KEYS = ["date"]
 ERROR_KEYS = ["date", "status_code_group"]
 
 
-def write_rollup(partials: DataFrame, store: str) -> DataFrame:
-    """Replace the rollup at ``store`` with ``partials`` and return the stored rows."""
-    partials.write.mode("overwrite").parquet(store)
-    return partials.sparkSession.read.parquet(store)
-
-
-def _store(spark: SparkSession, store: str | None, name: str) -> str:
-    return store or work_path(spark, name)
+def write_rollup(partials: DataFrame, store: str | None) -> DataFrame:
+    """Store ``partials`` as the rollup table ``store``, or in the work area if it has no name; returns the stored rows."""
+    return materialize(partials, "rollup") if store is None else replace_table(partials, store)
 
 
 # ---------------------------------------------------------------- builders
 
 def rollup_daily_requests(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Rebuild the per-day request count rollup from the whole log."""
-    return write_rollup(W.daily_counts(W.web_logs(spark, root)), _store(spark, store, "rollup_daily"))
+    return write_rollup(W.daily_counts(W.web_logs(spark, root)), store)
 
 
 def rollup_url_response(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Rebuild the per-URL response sum and count rollup."""
-    return write_rollup(W.url_response_totals(W.web_logs(spark, root)), _store(spark, store, "rollup_url"))
+    return write_rollup(W.url_response_totals(W.web_logs(spark, root)), store)
 
 
 def rollup_user_requests(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Rebuild the per-user request count rollup."""
-    return write_rollup(W.user_counts(W.web_logs(spark, root)), _store(spark, store, "rollup_user"))
+    return write_rollup(W.user_counts(W.web_logs(spark, root)), store)
 
 
 def rollup_error_counts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Backfill the error rollup: rows with status >= 400 per UTC day and status class."""
-    return write_rollup(error_partials(W.web_logs(spark, root)), _store(spark, store, "rollup_errors"))
+    return write_rollup(error_partials(W.web_logs(spark, root)), store)
 
 
 # ---------------------------------------------------------------- readers (sum partial rows)
@@ -100,19 +97,12 @@ def merge_increment(rollup: DataFrame, increment: DataFrame, keys: list[str]) ->
 
 
 def merge_into_store(spark: SparkSession, store: str, increment: DataFrame, keys: list[str]) -> DataFrame:
-    """Fold new partial rows into the rollup at ``store``, replace it and return the stored rows.
-
-    The merged rows are complete in the work area before the old ones go. If
-    replacing them fails, the logged copy still holds the whole rollup.
-    """
-    copy = work_path(spark, "rollup_merged")
-    merge_increment(spark.read.parquet(store), increment, keys).write.parquet(copy)
-    log.info("replacing rollup %s from %s", store, copy)
-    return write_rollup(spark.read.parquet(copy), store)
+    """Fold new partial rows into the rollup table ``store`` and return the merged rows."""
+    return replace_table(merge_increment(spark.table(store), increment, keys), store)
 
 
 def merge_daily_increment(spark: SparkSession, store: str, new_rows: DataFrame) -> DataFrame:
-    """Merge the daily counts of newly arrived log rows into the daily rollup at ``store``."""
+    """Merge the daily counts of newly arrived log rows into the daily rollup table ``store``."""
     use_utc(spark)
     return merge_into_store(spark, store, W.daily_counts(new_rows), DAILY_KEYS)
 
@@ -153,7 +143,7 @@ def dashboard_lines(daily: DataFrame, url: DataFrame, user: DataFrame, errors: D
 
 
 def refresh_dashboard(spark: SparkSession, new_rows: DataFrame, stores: dict[str, str]) -> DataFrame:
-    """Add newly arrived log rows to the rollups at ``stores`` (one path for each of ``DASHBOARD_ROLLUPS``),
+    """Add newly arrived log rows to the rollups in ``stores`` (one table for each of ``DASHBOARD_ROLLUPS``),
     then answer every dashboard report from the rollups alone."""
     use_utc(spark)
     return dashboard_lines(**{name: merge_into_store(spark, stores[name], partials(new_rows), keys)
@@ -166,7 +156,7 @@ def refresh_dashboard(spark: SparkSession, new_rows: DataFrame, stores: dict[str
 
 def _rollup(spark: SparkSession, root: str, store: str | None,
             build: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-    return build(spark, root) if store is None else spark.read.parquet(store)
+    return build(spark, root) if store is None else spark.table(store)
 
 
 def daily_requests_from_rollup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

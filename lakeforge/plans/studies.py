@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.plans import rollups as R
 from lakeforge.plans import weblogs as W
-from lakeforge.session import use_utc, work_path
+from lakeforge.session import use_utc
 
 log = logging.getLogger(__name__)
 
@@ -42,11 +42,10 @@ def web_log_analytic_run(spark: SparkSession, root: str) -> DataFrame:
         _timed("top_users_by_requests", "raw", n, lambda: W.top_users(W.user_counts(logs))),
         _timed("requests_last_week", "raw", n, lambda: W.requests_last_week(spark, root)),
     ]
-    stores = {k: work_path(spark, f"study_{k}") for k in ("daily", "url", "user", "errors")}
-    daily = R.rollup_daily_requests(spark, root, stores["daily"])
-    url = R.rollup_url_response(spark, root, stores["url"])
-    user = R.rollup_user_requests(spark, root, stores["user"])
-    errors = R.rollup_error_counts(spark, root, stores["errors"])
+    daily = R.rollup_daily_requests(spark, root)
+    url = R.rollup_url_response(spark, root)
+    user = R.rollup_user_requests(spark, root)
+    errors = R.rollup_error_counts(spark, root)
     results += [
         _timed("daily_request_count", "rollup", daily.count(), lambda: R.read_daily(daily)),
         _timed("avg_response_per_url", "rollup", url.count(), lambda: R.read_url_average(url)),

@@ -7,9 +7,13 @@ dialects, JDBC partitioning, catalog creation) in one place.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lakeforge.session import shared_root
+
 
 def read_csv_inferred(spark: SparkSession, path: str, quote: str = '"', escape: str = '"',
                       multiline: bool = True) -> DataFrame:
@@ -56,3 +60,19 @@ def ensure_catalog_table(spark: SparkSession, namespace: str, table: str, schema
     if not spark.catalog.tableExists(f"{namespace}.{table}"):
         spark.catalog.createTable(f"{namespace}.{table}", source=provider, schema=schema)
     return name
+
+
+def replace_table(rows: DataFrame, name: str) -> DataFrame:
+    """Replace what the catalog table ``name`` holds in one step, creating it when absent; returns the table.
+
+    Rows are written to a new folder, then the table is pointed there. Readers find the old or the new rows, never
+    none or a part of them. Earlier folders of the table stay for readers that have begun; expire them by age.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_root(spark)}/lakeforge-tables/{name}/{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.catalog.createTable(name, path, source="parquet", schema=rows.schema)
+    return spark.table(name)

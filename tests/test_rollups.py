@@ -1,8 +1,13 @@
+import datetime as dt
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakeforge.plans import rollups as R
 from lakeforge.plans import weblogs as W
+from lakeforge.sources.files import replace_table
+from lakeforge.sources.tables import WEB_LOGS_SCHEMA
 from lakeforge.streaming import rollups as S
 from tests.conftest import assert_same_rows
 
@@ -44,8 +49,8 @@ def test_merge_any_split_equals_whole(spark, duck, data_root, pieces):
     assert_same_rows(rollup, duck, W.DAILY_REQUEST_COUNT_SQL)
 
 
-def test_merge_replaces_the_stored_rollup(spark, duck, data_root, tmp_path):
-    store = str(tmp_path / "daily")
+def test_merge_replaces_the_stored_rollup(spark, duck, data_root):
+    store = "rollup_daily_merged"
     older, newer = W.web_logs(spark, data_root).randomSplit([1.0, 1.0], seed=5)
     R.write_rollup(W.daily_counts(older), store)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -66,25 +71,41 @@ def test_stream_restart_neither_skips_nor_recounts(spark, duck, data_root, tmp_p
     def aggregate(df):
         return W.error_class_counts(df, lowest=400, highest=None)
 
-    schema = S.create_rollup(spark, aggregate, store)
-    S.run_rollup_stream(spark, str(source), aggregate, store, checkpoint, pattern="*.parquet",
-                        files_per_batch=1, recursive=True)
-    second.repartition(4).write.parquet(str(source / "wave2"))
-    S.run_rollup_stream(spark, str(source), aggregate, store, checkpoint, pattern="*.parquet",
-                        files_per_batch=2, recursive=True)
-    S.run_rollup_stream(spark, str(source), aggregate, store, checkpoint, pattern="*.parquet", recursive=True)
-    got = R.read_error_totals(spark.read.schema(schema).parquet(store).drop("batch"))
-    assert_same_rows(got, duck, R.ROLLUP_ERROR_COUNTS_SQL)
-
+    def run(files_per_batch=None):
+        return S.run_rollup_stream(spark, str(source), aggregate, R.read_error_totals, store, checkpoint, pattern="*.parquet",
+                                   files_per_batch=files_per_batch, recursive=True)
 
-def test_replayed_batch_overwrites_itself(spark, data_root, tmp_path):
-    store = str(tmp_path / "rollup")
-    write = S.partial_writer(W.daily_counts, store)
-    logs = W.web_logs(spark, data_root)
-    write(logs, 0)
-    write(logs, 0)
-    total = spark.read.parquet(store).agg(F.sum("request_count")).first()[0]
-    assert total == logs.where(F.col("url").isNotNull()).count()
+    run(1)
+    second.repartition(4).write.parquet(str(source / "wave2"))
+    run(2)
+    assert_same_rows(run(), duck, R.ROLLUP_ERROR_COUNTS_SQL)
+
+
+def test_long_streams_stay_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "RING", 3)
+    store = tmp_path / "rollup"
+    schema = S.create_rollup(spark, W.daily_counts, str(store))
+    write = S.partial_writer(W.daily_counts, R.read_daily, str(store), schema)
+    days = [dt.datetime(2026, 1, 1 + i % 4) for i in range(14)]
+    counted = Counter()
+    for i, day in enumerate(days):
+        batch = spark.createDataFrame([(day, 1, "/a", 5, 200)] * (i % 3), WEB_LOGS_SCHEMA)  # every third batch is empty
+        for _ in range(1 + (i % 2 or i == 6)):  # some batches are replayed, also one that begins a round
+            write(batch, i)
+        counted[day.date()] += i % 3
+        if i > 4:
+            got = R.read_daily(S.stored_partials(spark, str(store), schema)).collect()
+            assert {r.date: r.request_count for r in got} == +counted, i
+    assert len(list(store.glob("part=*"))) <= 5
+
+
+def test_a_reader_finds_the_old_or_the_new_rollup(spark):
+    rows = lambda n: spark.range(n).select(F.col("id").alias("request_count"))
+    replace_table(rows(3), "rollup_read_while_replaced")
+    reader = spark.table("rollup_read_while_replaced")
+    assert replace_table(reader.union(reader), "rollup_read_while_replaced").count() == 6
+    assert reader.count() == 3 and spark.table("rollup_read_while_replaced").count() == 6
+    assert replace_table(rows(0), "rollup_read_while_replaced").count() == 0
 
 
 @pytest.mark.parametrize("name,sql", [
