@@ -17,10 +17,12 @@ from lakeforge.operators.constraints import (
     foreign_key_violations, live, not_null_and_length, orphan_key_values,
     row_rule_violations, unique_violations)
 from lakeforge.operators.ordinal import materialize, number_within_groups
-from lakeforge.session import use_utc, work_path
+from lakeforge.session import partitions_for, use_utc, work_path
 from lakeforge.sources.tables import read_table
 
 MAX_REPORT_YEAR = 2025
+#: Book ids per folder of a stored catalogue.
+BLOCK_IDS = 100_000
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -80,6 +82,28 @@ def sample_table_ids(df: DataFrame, percent: float, limit: int, seed: int) -> Da
     return picked.orderBy("_u", "id").limit(limit).select("id")
 
 
+def write_catalogue(books: DataFrame, authors: DataFrame, store: str) -> None:
+    """Write live books with their authors to ``store`` for paging: sorted by id, a folder for every ``BLOCK_IDS`` ids."""
+    rows = join_books_authors(books, authors).withColumn("block", F.floor(F.col("id") / BLOCK_IDS))
+    (rows.repartitionByRange(partitions_for(books), "id").sortWithinPartitions("id")
+     .write.partitionBy("block").parquet(store))
+
+
+def catalogue_page(spark: SparkSession, store: str, from_id: int = 0, page_size: int = 1000) -> DataFrame:
+    """The ``page_size`` books after ``from_id`` in id order, from a catalogue written by ``write_catalogue``.
+
+    Only the folders that hold the page are read: first the one where it begins, then four times as many until the
+    page is full or no book is left.
+    """
+    rows, first, blocks = spark.read.parquet(store), from_id // BLOCK_IDS, 1
+    while True:
+        near = F.col("block").between(first, first + blocks - 1) & (F.col("id") > from_id)
+        page = rows.where(near).drop("block").orderBy("id").limit(page_size)
+        if page.count() == page_size or rows.where(F.col("block") >= first + blocks).isEmpty():
+            return page
+        blocks *= 4
+
+
 # ---------------------------------------------------------------- reports
 
 def books_with_authors(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +112,15 @@ def books_with_authors(spark: SparkSession, root: str) -> DataFrame:
     return join_books_authors(books, authors)
 
 
-def books_keyset_page(spark: SparkSession, root: str, from_id: int = 0, page_size: int = 1000) -> DataFrame:
-    """One page of ``books_with_authors`` after ``from_id``, in id order (keyset paging)."""
+def books_keyset_page(spark: SparkSession, root: str, from_id: int = 0, page_size: int = 1000,
+                      store: str | None = None) -> DataFrame:
+    """One page of ``books_with_authors`` after ``from_id``, in id order (keyset paging).
+
+    With ``store``, the page comes from a catalogue written once with ``write_catalogue``; that is the way to read
+    many pages. Without, it is found in the tables.
+    """
+    if store is not None:
+        return catalogue_page(spark, store, from_id, page_size)
     books, authors = _tables(spark, root, "books", "authors")
     # Two narrow columns decide which books are on the page; only those meet the wide rows.
     known = authors.select(F.col("id").alias("author_id"))

@@ -1,8 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from lakeforge.operators.ordinal import number_within_groups
 from lakeforge.plans import library as L
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, plan_of
 
 
 @pytest.mark.parametrize("name", [
@@ -80,3 +81,24 @@ def test_numbering_keeps_neighbouring_large_keys_apart(spark):
     out = number_within_groups(df, ["g"], "id", "n", slices=5).collect()
     assert {(r.g, r.id): r.n for r in out} == {(g, i): i % 10 + 1 for g, i in rows}
     assert {r.until.year for r in out} == {9999}
+
+
+def test_stored_catalogue_pages(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(L, "BLOCK_IDS", 300)
+    store = str(tmp_path / "catalogue")
+    books, authors = (spark.read.parquet(f"{data_root}/{t}.parquet") for t in ("books", "authors"))
+    far = books.limit(1).withColumns({"id": F.lit(9_000_000).cast("long"), "deleted_at": F.lit(None).cast("timestamp_ntz")})
+    books = books.union(far)
+    L.write_catalogue(books, authors, store)
+    want, got, at = sorted(r.id for r in L.join_books_authors(books, authors).collect()), [], 0
+    while True:
+        page = L.books_keyset_page(spark, data_root, at, 250, store)
+        ids = [r.id for r in page.collect()]
+        if not ids:
+            break
+        got, at = got + ids, ids[-1]
+    assert got == want
+    page = L.books_keyset_page(spark, data_root, 400, 50, store)
+    assert page.columns == L.books_with_authors(spark, data_root).columns
+    # Partition filters with both bounds: no folder outside the page is opened.
+    assert "block" in (scan := plan_of(page).split("PartitionFilters: [")[1].split("]")[0]) and ">= 1" in scan and "<= 1" in scan
