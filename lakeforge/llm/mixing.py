@@ -8,15 +8,15 @@ their sizes; the mix is that order cut off at the total budget.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from lakeforge.llm.common import stored
 from lakeforge.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
-#: Rows of one queue or of the global order that one task sums up.
-RUN_ROWS = 5_000
+#: Rows of the global order that one task sums up; small tables are cut into the session's shuffle partitions.
+RUN_ROWS = 1_000_000
 
 
 def source_targets(sizes: list[tuple[str | None, int]], share: float, most: float,
@@ -53,51 +53,66 @@ def _running_total(rows: DataFrame, groups: list[str], run: str, order: list[str
 
 def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              share: float = 1.5, most: int = 2, weights: tuple[int, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
-    """One row per document: its id, source, ``size`` in words, ``source_size``, ``target`` and ``taken``, the words
-    that the mix takes from it, with repeats.
+    """One row per document: its id, source, ``size`` in words, ``source_size``, ``target``, ``taken`` (the words that
+    the mix takes from it, with repeats) and ``mark``, a hash of its text.
 
     Documents are taken whole, at most ``most`` times each. A null text has size 0; a null source is a source
-    of its own; an empty table gives an empty plan. The order depends only on the seed, ids and sizes, so
-    reruns agree. Rows that repeat an id, a source and a size are one document. The table of sources is small by nature and is the
-    only thing that the driver sees. Other columns play no part.
+    of its own, and documents without an id are mixed like others; an empty table gives an empty plan. The order
+    depends only on the seed, ids and texts, so reruns agree. Rows that repeat an id, a source and a text all
+    count, and are taken together. The table of sources is small by nature and is the only thing that the driver
+    sees. Other columns play no part.
     """
     spark = docs.sparkSession
+    key = ["id", "source", "mark", "size"]
     sized = stored(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")).distinct(), "sizes")
-    per_source = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
-    targets = source_targets([(r["source"], r["size"]) for r in per_source], share, most, weights)
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), text_mark(text_col),
+        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
+        .groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).withColumn("words", F.col("size") * F.col("copies")), "sizes")
+    per_source = sized.groupBy("source").agg(F.sum("words").alias("words"), F.count(F.lit(1)).alias("n")).collect()
+    targets = source_targets([(r["source"], r["words"]) for r in per_source], share, most, weights)
     rows = {r["source"]: r["n"] for r in per_source}
+    total = max(1, sum(rows.values()))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total * most // RUN_ROWS)
     about = spark.createDataFrame(
-        [(i, s, n, t, max(1, -(-rows[s] // RUN_ROWS))) for i, (s, n, t) in enumerate(targets)],
+        [(i, s, n, t, -(-rows[s] * parts // total)) for i, (s, n, t) in enumerate(targets)],
         "queue int, source string, source_size bigint, target double, runs bigint")
     queued = sized.join(F.broadcast(about), sized["source"].eqNullSafe(about["source"])).select(
-        "id", sized["source"], "size", "queue", "source_size", "target", "runs", F.xxhash64(F.lit(seed), "id").alias("place"))
+        "id", sized["source"], "mark", "size", "copies", "words", "queue", "source_size", "target", "runs",
+        F.xxhash64(F.lit(seed), "id", "mark").alias("place"))
     # Equal stretches of the hash range keep the shuffled order between runs.
     queued = queued.withColumn("run", F.floor((F.col("place") / 2.0**64 + 0.5) * F.col("runs")))
-    queued = _running_total(queued, ["queue"], "run", ["place", "id", "size"], "size", "sent")
+    queued = _running_total(queued, ["queue"], "run", ["place", "id", "mark"], "words", "sent")
 
     passes = queued.withColumn("again", F.explode(F.sequence(F.lit(0), F.lit(most - 1)))).select(
-        "id", "source", "size", "queue", "source_size", "target", "again",
+        *key, "copies", "words", "queue", "source_size", "target", "again",
         F.try_divide(F.col("sent") + F.col("again") * F.col("source_size"), "target").alias("finish"))
-    order = ["finish", "queue", "id", "again"]
+    order = ["finish", "queue", "id", "mark", "again"]
     # The whole order up to finish time 1 fits the budget, since no source has then sent more than its target.
     # Past it, a source's next document is all it could add, so the cut lies among those few.
-    n = max(1, sum(rows.values()) * most // RUN_ROWS)
-    ranged = stored(passes.repartitionByRange(n, *order).withColumn("part", F.spark_partition_id()), "order")
-    ranked = _running_total(ranged.withColumn("all", F.lit(0)), ["all"], "part", order, "size", "total")
+    ranged = stored(passes.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id()), "order")
+    ranked = _running_total(ranged.withColumn("all", F.lit(0)), ["all"], "part", order, "words", "total")
     budget = sum(t for _, _, t in targets)
-    return ranked.groupBy(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target").agg(
+    taken = ranked.groupBy(*key, "copies", "source_size", "target").agg(
         F.sum(F.when(F.col("total") <= budget, F.col("size")).otherwise(0)).alias("taken"))
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select(
+        F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", "taken", "mark")
 
 
-def mixed_documents(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+def text_mark(text_col: str) -> Column:
+    return F.xxhash64(text_col).alias("mark")
+
+
+def mixed_documents(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source",
+                    text_col: str = "text") -> DataFrame:
     """``docs`` as the plan mixes them: each row as often as it is taken, rows taken never left out.
     Wordless documents are taken never."""
     times = plan.where("taken > 0").select(
-        F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), (F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    return (docs.join(times, (docs[id_col] == times["_id"]) & docs[source_col].eqNullSafe(times["_source"]))
-            .withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*[docs[c] for c in docs.columns]))
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), "mark", (F.col("taken") / F.col("size")).cast("int").alias("times"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), text_mark(text_col))
+    same = ((rows["mark"] == times["mark"]) & rows[f"row.{id_col}"].eqNullSafe(times["id"])
+            & rows[f"row.{source_col}"].eqNullSafe(times["source"]))
+    return (rows.join(times.distinct(), same).withColumn("time", F.explode(F.sequence(F.lit(1), "times")))
+            .select("row.*"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

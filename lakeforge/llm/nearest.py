@@ -14,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from lakeforge.llm.common import whole_groups
+from lakeforge.llm.common import stored, whole_groups
 from lakeforge.llm.vectors import matrix, unit, valid_vectors
 from lakeforge.sources.tables import read_table
 
-SHARD_ROWS, QUERY_ROWS, LEAF_ROWS = 16_384, 2_048, 256
+SHARD_ROWS, QUERY_ROWS, LEAF_ROWS = 16_384, 16_384, 256
 #: Cosines closer than this count as equal when neighbours are ranked inside a task.
 DIGITS = 13
 
@@ -85,20 +85,21 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id", vec
     """The ``k`` nearest other vectors of each row for which ``is_query`` (a condition on ``id``) holds:
     query_id, rank from 1, the neighbour's id and the cosine as ``score``; ties go to the smaller id.
 
-    Rows without a direction (see ``valid_vectors``) take no part. With fewer than ``k`` others, all are
-    returned. Repeated ids are one vector to themselves: a row never finds its own id. Every query meets every
-    shard, so the work is the number of queries times the number of vectors, less what the trees skip.
+    Rows without a direction (see ``valid_vectors``) take no part; vectors find others of their length. With fewer
+    than ``k`` others, all are returned. Repeated rows count once. An id with several vectors can be found with
+    each of them, but never by itself. Every query meets every shard, so the work is the number of queries times
+    the number of vectors, less what the trees skip.
     """
-    rows = valid_vectors(vectors, id_col, vector_col)
+    rows = stored(valid_vectors(vectors, id_col, vector_col).distinct().withColumn("length", F.size("vector")), "vectors")
     n, q = rows.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
     shards, blocks = max(1, -(-n // SHARD_ROWS)), max(1, -(-q // QUERY_ROWS))
     part = lambda count: F.pmod(F.xxhash64(F.lit(3), "id"), F.lit(count))
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")))
-    dealt = (rows.select("id", "vector", F.lit(False).alias("asks"), part(shards).alias("shard"), every(blocks).alias("block"))
-             .union(rows.where(is_query).select("id", "vector", F.lit(True), every(shards), part(blocks))))
+    dealt = (rows.select("id", "vector", "length", F.lit(False).alias("asks"), part(shards).alias("shard"), every(blocks).alias("block"))
+             .union(rows.where(is_query).select("id", "vector", "length", F.lit(True), every(shards), part(blocks))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches, ["shard", "block"]):
+        for table, bounds in whole_groups(batches, ["length", "shard", "block"]):
             for start, end in zip(bounds, bounds[1:]):
                 group = table.slice(start, end - start)
                 x, ids, asks = matrix(group["vector"]), group["id"].to_numpy(), group["asks"].to_numpy()
@@ -112,7 +113,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id", vec
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[asks][i]), pa.array(ids[~asks][found[i, j]]), pa.array(score)], ["query_id", "id", "score"])
 
-    found = (dealt.repartition(max(1, min(shards * blocks, 100_000)), "shard", "block").sortWithinPartitions("shard", "block")
+    found = (dealt.repartition(max(1, min(shards * blocks, 100_000)), "length", "shard", "block")
+             .sortWithinPartitions("length", "shard", "block")
              .mapInArrow(search, "query_id bigint, id bigint, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

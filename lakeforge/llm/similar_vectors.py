@@ -60,8 +60,7 @@ class CapFilters:
 def filter_plan(rows: int, dimension: int, threshold: float) -> tuple[int, int]:
     """Code words per block and number of codes for a table of ``rows`` vectors.
 
-    One code's chance to miss a pair is measured on random pairs whose cosine is the threshold. Where filters
-    would save no comparisons, as in small tables, a single filter holds all vectors.
+    One code's chance to miss a pair is measured on random pairs whose cosine is the threshold.
     """
     blocks = min(CODE_BLOCKS, dimension)
     words = max(2, int(np.ceil((rows * PASSED / FILTER_ROWS) ** (1 / blocks))))
@@ -74,16 +73,20 @@ def filter_plan(rows: int, dimension: int, threshold: float) -> tuple[int, int]:
     caps = CapFilters(dimension, words, seed=1)
     missed = TRIALS - (caps.passed(x)[:, :, None] == caps.passed(y)[:, None, :]).any(axis=(1, 2)).sum()
     chance = (missed + 2 * missed**0.5 + 1) / TRIALS  # no less than it may be, given so many trials
-    codes = int(np.ceil(np.log(MISSED) / np.log(chance))) if chance < 1 else rows
-    return (words, codes) if codes * PASSED**2 < words**blocks else (1, 1)
+    return words, int(np.ceil(np.log(MISSED) / np.log(min(chance, 0.99))))
 
 
-def _links(threshold: float):
+def passed_filters(codes: list[CapFilters], vectors: np.ndarray) -> np.ndarray:
+    """The filters of all codes that each vector passes, one line per vector; names differ between codes."""
+    return np.hstack([c.passed(vectors) * len(codes) + i for i, c in enumerate(codes)])
+
+
+def _links(plan: tuple[int, int], dimension: int, threshold: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = [CapFilters(dimension, plan[0], seed) for seed in range(plan[1])]
         for table, bounds in whole_groups(batches, ["bucket", "left", "right"]):
-            ids, own, copies, label = (table[c].to_numpy() for c in ("id", "own", "copies", "label_key"))
-            x, filters, name = unit(matrix(table["vector"])), table["filters"].to_pylist(), table["filter"].to_numpy()
-            out = []
+            ids, own, copies, label, name = (table[c].to_numpy() for c in ("id", "own", "copies", "label_key", "filter"))
+            x, groups = unit(matrix(table["vector"])), []
             for start, end in zip(bounds, bounds[1:]):
                 s = slice(start, end)
                 alike = (x[s] @ x[s].T >= threshold) & (label[s][:, None] == label[s][None, :])
@@ -91,66 +94,83 @@ def _links(threshold: float):
                 if own[s].min() != own[s].max():
                     alike &= own[s][:, None] != own[s][None, :]
                 at = np.flatnonzero(alike.any(axis=1))
-                if not len(at):
-                    continue
+                if len(at):
+                    groups.append((start + at, alike[np.ix_(at, at)]))
+            if not groups:
+                continue
+            rows, place = np.unique(np.concatenate([at for at, _ in groups]), return_inverse=True)
+            filters, out, seen = passed_filters(codes, x[rows]), [], 0
+            for at, alike in groups:
                 # A pair that shares an earlier filter has been counted there.
-                alike, earlier = alike[np.ix_(at, at)], [[f for f in filters[start + i] if f < name[start]] for i in at]
-                columns = {f: c for c, f in enumerate(sorted(set().union(*earlier)))}
-                passed = np.zeros((len(at), len(columns)), np.float32)
-                for i, fs in enumerate(earlier):
-                    passed[i, [columns[f] for f in fs]] = 1
+                mine = filters[place[seen:seen + len(at)]]
+                seen += len(at)
+                names, column = np.unique(mine, return_inverse=True)
+                passed = np.zeros((len(at), len(names)), np.float32)
+                np.put_along_axis(passed, column.reshape(mine.shape), 1, axis=1)
+                passed = passed[:, names < name[at[0]]]
                 alike &= passed @ passed.T == 0
-                linked = alike @ copies[start + at]
+                linked = alike @ copies[at]
                 parent = np.arange(len(at))
                 for i, j in spanning_trees(alike):
                     parent[j] = i
-                out += [(ids[start + i], ids[start + at[p]], n) for i, p, n in zip(at, parent, linked) if n]
+                out += [(a, b, n) for a, b, n in zip(ids[at], ids[at[parent]], linked) if n]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["a", "b", "links"])
     return find
 
 
-def similar_vector_classes(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                           label_col: str = "label", threshold: float = 0.93) -> DataFrame:
-    """One row per input row: its id, ``n_links`` (other vectors of the same label with a cosine of at least
-    ``threshold``), ``component_id`` (smallest id that links lead to) and ``kept`` (true for that one).
-
-    Rows without a direction (see ``valid_vectors``) or label link with nothing. Equal vectors are compared as
-    one and counted one by one. Every reported link is exact. A link is missed if its vectors share no filter, for
-    which the chance is one in a million at most, however large the table. The number of filters grows with
-    the table, so that the vectors which meet at one stay about as many.
-    """
-    rows = valid_vectors(vectors, id_col, vector_col, F.col(label_col).alias("label")).where("label is not null")
-    unique = stored(rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
-    n, dimension = unique.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    words, codes = filter_plan(n, dimension, threshold)
+def vector_links(unique: DataFrame, rows: int, dimension: int, threshold: float) -> DataFrame:
+    """(a, b, links) for distinct vectors of one length: each with links, its number of them, and a link that spans
+    its group."""
+    words, codes = plan = filter_plan(rows, dimension, threshold)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         caps = [CapFilters(dimension, words, seed) for seed in range(codes)]
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
                 part = batch.slice(first, 512)
-                x = unit(matrix(part["vector"]))
-                name = np.hstack([c.passed(x) * codes + i for i, c in enumerate(caps)])
+                name = passed_filters(caps, unit(matrix(part["vector"])))
                 ends = np.arange(0, name.size + 1, name.shape[1], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(ends, name.reshape(-1))],
                                                  names=[*part.schema.names, "filters"])
 
     keyed = unique.select("id", "vector", "copies", F.xxhash64("label").alias("label_key"))
     members = keyed.mapInArrow(place, keyed.withColumn("filters", F.array(F.lit(0).cast("bigint"))).schema)
-    members = members.withColumn("filter", F.explode("filters")).withColumn("bucket", F.xxhash64("label_key", "filter"))
-    found = stored(block_pairs(members, "bucket", "id", BLOCK_ROWS).mapInArrow(
-        _links(threshold), "a bigint, b bigint, links bigint"), "vector_links")
+    members = (members.withColumn("filter", F.explode("filters")).drop("filters")
+               .withColumn("bucket", F.xxhash64("label_key", "filter")))
+    return block_pairs(members, "bucket", "id", BLOCK_ROWS).mapInArrow(
+        _links(plan, dimension, threshold), "a bigint, b bigint, links bigint")
+
+
+def similar_vector_classes(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
+                           label_col: str = "label", threshold: float = 0.93) -> DataFrame:
+    """One row per input row: its id, ``n_links`` (other vectors of the same label with a cosine of at least
+    ``threshold``), ``component_id`` (smallest id that links lead to) and ``kept`` (true for that one).
+
+    Rows without a direction (see ``valid_vectors``) or label link with nothing; vectors link with others of their
+    length. Equal vectors are compared as one and counted one by one. Every reported link is exact. A link is
+    missed if its vectors share no filter, for which the chance is one in a million at most, however large the
+    table. The number of filters grows with the table, so that the vectors which meet at one stay about as many.
+    """
+    spark = vectors.sparkSession
+    rows = valid_vectors(vectors, id_col, vector_col, F.col(label_col).alias("label")).where("label is not null")
+    unique = stored(rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
+    length = F.size("vector")
+    lengths = unique.groupBy(length.alias("length")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").collect()
+    found = spark.createDataFrame([], "a bigint, b bigint, links bigint")
+    for one in lengths:  # one as a rule
+        found = found.union(vector_links(unique.where(length == one["length"]), one["n"], one["length"], threshold))
+    found = stored(found, "vector_links")
     classes = connected_components(found.select("a", "b"))
     totals = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     of_vector = (unique.join(totals, "id", "left").join(classes, "id", "left").select(
         "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id")))
-    linked = rows.join(of_vector, ["label", "vector"]).select("id", "n_links", "component_id").distinct()
     own = F.col(id_col).cast("bigint")
-    return (vectors.select(own.alias("own")).join(linked, F.col("own") == F.col("id"), "left").select(
+    asked = vectors.select(own.alias("own"), F.col(vector_col).alias("vector"), F.when(own.isNotNull(), F.col(label_col)).alias("label"))
+    return asked.join(of_vector, ["label", "vector"], "left").select(
         F.col("own").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        F.coalesce("component_id", "own").alias("component_id")).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
+        F.coalesce("component_id", "own").alias("component_id")).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
 def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:

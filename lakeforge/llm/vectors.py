@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, functions as F
 
 def valid_vectors(df: DataFrame, id_col: str, vector_col: str, *more: str) -> DataFrame:
     """(id, vector, more...) of the rows that have a direction: an id and a vector that is not null, not zero
-    and free of null and non-finite numbers. If dimensions differ, the most frequent one counts."""
+    and free of null and non-finite numbers. Vectors may differ in length; only equal lengths compare."""
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     rows = df.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"), *more)
-    rows = rows.where(F.col("id").isNotNull() & F.forall("vector", number) & F.exists("vector", lambda x: x != 0))
-    usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (usual["n"] if usual else 0))
+    return rows.where(F.col("id").isNotNull() & F.forall("vector", number) & F.exists("vector", lambda x: x != 0))
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:

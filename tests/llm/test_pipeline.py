@@ -29,3 +29,9 @@ def test_documents_without_id_stay(spark):
     assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 1]
     classes = corpus_pipeline.near_duplicates.near_duplicate_classes(docs)
     assert classes.count() == 4 and classes.where("doc_id is null and kept and class_rows = 1").count() == 2
+
+
+def test_repeated_rows_leave(spark):
+    text = "one two three four five six"
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "other words"), (3, "other words")], "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]

@@ -121,6 +121,16 @@ def test_mix_meets_targets(spark):
     assert plan and sorted(plan, key=str) == sorted(mixing.mix_plan(docs(spark, rows).repartition(7)).collect(), key=str)
 
 
+def test_every_row_is_mixed(spark):
+    # Repeated ids with other texts, repeated rows and rows without an id.
+    rows = [(1, "a b", "s", "en"), (1, "c d", "s", "en"), (None, "e f", "s", "en"), (None, "g h", "s", "en"), *[(2, "i j", "s", "en")] * 3]
+    df = docs(spark, rows)
+    plan = mixing.mix_plan(df, share=2.0)
+    assert [(r["size"], r.source_size, r.taken) for r in plan.collect()] == [(2, 14, 4)] * 7
+    mixed = mixing.mixed_documents(df, plan)
+    assert mixed.columns == df.columns and sorted(map(str, mixed.collect())) == sorted(map(str, df.collect() * 2))
+
+
 def test_sources_share_again_when_one_is_full():
     assert mixing.source_targets([("a", 10), ("b", 100), (None, 100)], 1.0, 2) == [("a", 10, 20.0), ("b", 100, pytest.approx(380 / 3)), (None, 100, pytest.approx(190 / 3))]
 
@@ -176,7 +186,7 @@ def test_empty_tables_and_null_rows(spark):
         df = docs(spark, rows)
         assert near_duplicates.near_duplicate_classes(df).count() == len(rows)
         assert licenses.license_notices(df).count() == 0
-        assert mixing.mix_plan(df).count() == len({r[:3] for r in rows})
+        assert mixing.mix_plan(df).count() == len(rows)
         assert languages.predict_languages(df, languages.learn_languages(df)).count() == len(rows)
         scored = toxicity.score_toxicity(df, toxicity.learn_toxicity(df, labels)).collect()
         assert len(scored) == len(rows) and all(r.toxicity < 0.5 for r in scored)

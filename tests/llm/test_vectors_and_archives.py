@@ -101,3 +101,28 @@ def test_directory_of_stored_members(monkeypatch):
         members = archives.zip_members(pa.BufferReader(data.getvalue()))
         start, size = members["plain"]
         assert set(members) == {"plain"} and data.getvalue()[start:start + size] == b"hello" * 20
+
+
+def test_repeated_rows_and_two_lengths(spark):
+    near = [1.0, 0.1, 0.0]
+    rows = [(0, [1.0, 0.0, 0.0]), *[(7, near)] * 6, *[(i, [1.0, i / 10, 0.5]) for i in range(11, 16)],
+            (50, [1.0, 2.0]), (51, [1.0, 2.0]), (52, [1.0, 2.01]), (53, [-1.0, 2.0])]
+    df = spark.createDataFrame([(i, v, 0, "x") for i, v in rows], VECTORS)
+    found = nearest.nearest_neighbours(df, F.col("id") % 50 == 0).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in found if r.query_id == 0] == [7, 11, 12, 13, 14]
+    assert [r.vec_id for r in found if r.query_id == 50] == [51, 52, 53]
+    classes = similar_vectors.similar_vector_classes(df).collect()
+    assert len(classes) == len(rows)
+    assert [(r.n_links, r.component_id) for r in classes if r.vec_id in (7, 0, 50, 51, 52, 53)].count((2, 50)) == 3
+    assert {(r.n_links >= 6, r.component_id) for r in classes if r.vec_id in (0, 7)} == {(True, 0)}
+
+
+def test_relaxed_search_finds_nearly_all(spark):
+    x = np.random.default_rng(8).standard_normal((20_000, 32))
+    df = spark.createDataFrame([(i, v.tolist(), 0, "x") for i, v in enumerate(x.astype(np.float32))], VECTORS)
+    found = {(r.query_id, r.vec_id) for r in nearest.nearest_neighbours(df, F.col("id") % 200 == 0).collect()}
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    scores = u[::200] @ u.T
+    scores[np.arange(100), np.arange(0, 20_000, 200)] = -2
+    want = {(200 * i, int(j)) for i, js in enumerate(np.argsort(-scores, axis=1)[:, :5]) for j in js}
+    assert len(found) == 500 and len(found & want) >= 450
