@@ -25,10 +25,14 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates, and all documents without an id."""
+    """One document of each class of near duplicates, and all documents without an id. Of rows that repeat an id and
+    a text, one stays."""
     classes = near_duplicates.near_duplicate_classes(docs)
     kept = docs.join(classes.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
-    return kept.union(docs.where("doc_id is null"))
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")  # none in a sound table
+    return (kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+            .union(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
+            .union(docs.where("doc_id is null")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
