@@ -167,11 +167,12 @@ def generate_loans(spark: SparkSession, root: str, n: int | None = None, seed: i
                       for t, name in (("books", "book"), ("readers", "reader")))
     n_books, n_readers = books.count(), readers.count()
     today = (as_of or DEFAULT_AS_OF).date()
+    first = today.replace(year=today.year - 25, day=28 if (today.month, today.day) == (2, 29) else today.day)
     day = lambda start, tag, low, high: F.date_add(start, uniform_int(seed, tag, low, high, "id").cast("int"))
     loans = spark.range(1, (10 * n_readers if n is None else n) + 1).select(
         "id", uniform_int(seed, "loan_book", 1, n_books, "id").alias("_book"),
         uniform_int(seed, "loan_reader", 1, n_readers, "id").alias("_reader"),
-        date_between(today.replace(year=today.year - 25), today, seed, "loan_day", "id").alias("loan_date"))
+        date_between(first, today, seed, "loan_day", "id").alias("loan_date"))
     return (loans.join(books, "_book").join(readers, "_reader").select(
         "id", "book_id", "reader_id", "loan_date", day(F.col("loan_date"), "loan_due", 14, 60).alias("due_date"),
         F.when(uniform(seed, "loan_open", "id") >= 0.05, day(F.col("loan_date"), "loan_back", 1, 90)).alias("return_date")))

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeforge.functions.dates import as_of_ntz
+from lakeforge.operators.ordinal import materialize
 from lakeforge.session import use_utc, work_path
-from lakeforge.sources.files import ensure_catalog_table, read_csv_inferred, replace_parquet
+from lakeforge.sources.files import ensure_catalog_table, read_csv_inferred, replace_parquet, replace_table
 from lakeforge.sources.tables import read_table
 
 EXPORT_DECIMAL = T.DecimalType(13, 2)
@@ -92,18 +93,21 @@ def shop_products_to_catalog(spark: SparkSession, root: str, namespace: str = "s
 
 
 def import_product_csv(spark: SparkSession, csv_path: str, parquet_path: str, target: str,
-                       as_of: dt.datetime | None = None) -> DataFrame:
+                       as_of: dt.datetime | None = None, multiline: bool = True) -> DataFrame:
     """CSV (Product, Price) to a Parquet file, then appended to the product table at ``target``.
 
     Columns are renamed to ``name`` and ``price``, ``created_at`` is the load
     time, and ``product_id`` is assigned after the target's current maximum.
-    Returns the appended rows.
+    Returns the appended rows. Without line breaks in names, ``multiline=False``
+    reads a large file in many tasks.
     """
-    read_csv_inferred(spark, csv_path).write.mode("overwrite").parquet(parquet_path)
+    read_csv_inferred(spark, csv_path, multiline=multiline).write.mode("overwrite").parquet(parquet_path)
     rows = spark.read.parquet(parquet_path).withColumnsRenamed({"Product": "name", "Price": "price"})
     try:
         start = spark.read.parquet(target).select(F.max("product_id")).scalar()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         start = F.lit(0)
     new = rows.select(
         (F.coalesce(start, F.lit(0)).cast("long") + 1 + F.monotonically_increasing_id()).alias("product_id"),
@@ -117,6 +121,26 @@ def import_product_csv(spark: SparkSession, csv_path: str, parquet_path: str, ta
     return appended
 
 
+def sync_products(shop: DataFrame, table: str) -> DataFrame:
+    """Make the catalog table ``table`` equal to the shop's products, replacing its contents in one step.
+
+    Returns what happened to each product (inserted, deleted, updated or unchanged) with its values in the table,
+    the last ones if it was deleted. Text is compared exactly and nulls are equal. A table that is up to date
+    already isn't written.
+    """
+    stored = shop.sparkSession.table(table)
+    fields = [c for c in stored.columns if c != "product_id"]
+    both = (shop.select("product_id", F.struct(*fields).alias("new"))
+            .join(stored.select("product_id", F.struct(*fields).alias("old")), "product_id", "full"))
+    change = (F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted")
+              .when(F.col("new").eqNullSafe(F.col("old")), "unchanged").otherwise("updated"))
+    changes = materialize(both.select("product_id", change.alias("change"), F.coalesce("new", "old").alias("row"))
+                          .select("product_id", "change", "row.*"), "product_changes")
+    if not changes.where("change <> 'unchanged'").isEmpty():
+        replace_table(shop.select(*stored.columns), table)
+    return changes
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 DECIMAL_PRECISION_VIOLATIONS_SQL = """

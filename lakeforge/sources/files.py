@@ -16,8 +16,11 @@ from lakeforge.session import shared_root
 
 
 def read_csv_inferred(spark: SparkSession, path: str, quote: str = '"', escape: str = '"',
-                      multiline: bool = True) -> DataFrame:
-    """CSV with a header row and inferred column types (RFC 4180 quoting by default)."""
+                      multiline: bool = False) -> DataFrame:
+    """CSV with a header row and inferred column types (RFC 4180 quoting by default).
+
+    ``multiline`` allows line breaks in quoted fields; each file is then read by a single task.
+    """
     return (spark.read.option("header", True).option("inferSchema", True).option("quote", quote)
             .option("escape", escape).option("multiLine", multiline)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -74,3 +74,7 @@ def test_generated_loans_draw_every_parent(spark, small_root):
                   F.min(F.date_diff("due_date", "loan_date")), F.max(F.date_diff("due_date", "loan_date"))).first()
     assert s[0] == s[1] == 20_000 and 0.04 < s[2] < 0.06 and (s[4], s[5]) == (14, 60)
     assert s[3] == spark.read.parquet(f"{small_root}/readers.parquet").count()
+
+
+def test_loans_generated_on_a_leap_day(spark, small_root):
+    assert G.generate_loans(spark, small_root, n=5, as_of=dt.datetime(2028, 2, 29)).where("loan_date >= '2003-02-28'").count() == 5

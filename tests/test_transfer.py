@@ -1,10 +1,11 @@
 import decimal
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeforge.plans import transfer as X
-from lakeforge.sources.files import read_csv_inferred, write_csv
+from lakeforge.sources.files import read_csv_inferred, replace_table, write_csv
 
 
 def test_precision_violations(spark, duck, data_root):
@@ -61,3 +62,17 @@ def test_csv_import_round_trip(spark, tmp_path):
     ids = [r.product_id for r in spark.read.parquet(str(tmp_path / "table")).collect()]
     assert len(ids) == len(set(ids)) == 2 * len(names)
     assert again.agg(F.min("product_id")).first()[0] > out.agg(F.max("product_id")).first()[0]
+
+
+def test_sync_replaces_outdated_products(spark):
+    columns = "product_id bigint, name string, price decimal(18,4)"
+    rows = lambda *r: spark.createDataFrame([(i, n, None if p is None else Decimal(p)) for i, n, p in r], columns)
+    replace_table(rows((1, "a", "1"), (2, "b", None), (3, "c", "3"), (4, None, None)), "products_to_sync")
+    shop = rows((1, "a", "1"), (2, "b", "2"), (4, None, None), (5, "e", "5"), (6, "A ", None))
+    changes = {r.product_id: (r.change, r.name) for r in X.sync_products(shop, "products_to_sync").collect()}
+    assert changes == {1: ("unchanged", "a"), 2: ("updated", "b"), 3: ("deleted", "c"), 4: ("unchanged", None),
+                       5: ("inserted", "e"), 6: ("inserted", "A ")}
+    assert sorted(spark.table("products_to_sync").collect()) == sorted(shop.collect())
+    before = spark.table("products_to_sync").inputFiles()
+    assert {r.change for r in X.sync_products(shop, "products_to_sync").collect()} == {"unchanged"}
+    assert spark.table("products_to_sync").inputFiles() == before
