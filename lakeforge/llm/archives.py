@@ -40,6 +40,12 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if ":" in uri.split("/")[0] else f"file://{uri}")
 
 
+def on_spark_store(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme of Spark's default file system, if it names none and that isn't the local one."""
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:"
+    return folder if ":" in folder.split("/")[0] or default.startswith("file:") else default.rstrip("/") + folder
+
+
 def warc_record(page_id: int, url: str, payload: bytes, sha1: bytes, refers_to: int | None, date: str) -> bytes:
     """One gzipped WARC record. A revisit keeps the HTTP head, with the full length, and no body."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -134,7 +140,7 @@ def zip_members(source) -> dict[str, tuple[int, int]]:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """One row per record of the archives in column ``path``: page_id, url, record_type, refers_to,
+    """One row per record of the archives in ``archives`` (path, bytes): page_id, url, record_type, refers_to,
     payload_bytes and payload_digest (hex SHA-1) of the full payload, and ``payload`` (null for revisits).
 
     First each archive's directory and index are read, then the records by range, dealt out in pieces of
@@ -172,7 +178,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     found = archives.select("path").mapInArrow(locate, "path string, start bigint, length bigint")
     piece = F.floor(F.col("start") / READ_BYTES)
-    return found.repartition("path", piece).sortWithinPartitions("path", "start").mapInArrow(
+    # The index is small next to the records, so Spark can't tell from it how many tasks the reading takes.
+    total = archives.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // READ_BYTES)
+    return found.repartition(tasks, "path", piece).sortWithinPartitions("path", "start").mapInArrow(
         fetch, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
                "payload_digest string, payload binary")
 
@@ -210,7 +219,8 @@ def pages_to_archives(pages: DataFrame, folder: str, id_col: str = "page_id", ur
                 .where("newest > oldest").drop("oldest"))
     return write_archives(rows.join(repeated, "sha1", "left").select(
         "page_id", "url", "payload", "sha1",
-        F.when(large & (F.col("newest") > F.col("page_id")), F.col("newest")).alias("refers_to")), folder)
+        F.when(large & (F.col("newest") > F.col("page_id")), F.col("newest")).alias("refers_to")),
+        on_spark_store(pages.sparkSession, folder))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -51,15 +51,16 @@ def render_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
                  text_col: str = "text") -> DataFrame:
     """One row per maximal conversation: its id, ``n_turns``, ``copies`` and the ``rendered`` chat.
 
-    Each turn becomes ``<|im_start|>role``, the text and ``<|im_end|>``; the mark ``<|`` inside a text is
-    written ``< |`` so that no text can open or close a turn. Turns without an id belong to no conversation
+    Each turn becomes ``<|im_start|>role``, the text and ``<|im_end|>``; the mark ``<|`` inside a text or role is
+    written ``< |``, and a line break inside a role as a space, so that neither can open or close a turn. Turns without an id belong to no conversation
     and are left out. A null role counts as ``user``, a null text as empty, a null turn number comes first.
     Exact repeats of a turn count once; different turns with one number are ordered by their hashes. Other
     columns play no part. Comparison, collapse and text all stay in Spark's own functions.
     """
     clean = _turns(turns, conv_col, turn_col, role_col, text_col)
     kept = maximal_conversations(clean)
-    line = F.concat(F.lit("<|im_start|>"), "role", F.lit("\n"), F.replace("content", F.lit("<|"), F.lit("< |")),
+    escaped = lambda part: F.replace(part, F.lit("<|"), F.lit("< |"))
+    line = F.concat(F.lit("<|im_start|>"), escaped(F.replace("role", F.lit("\n"), F.lit(" "))), F.lit("\n"), escaped("content"),
                     F.lit("<|im_end|>\n"))
     rendered = (
         clean.join(kept, "conv")

@@ -32,7 +32,7 @@ NEGATIONS = "not no never nobody isnt arent dont doesnt cannot cant wont nicht k
 REPORTS = "said says say saying wrote writes called calls claimed quoted alleged sagte sagt nannte schrieb dit écrit appelé dijo dice escribió llamó".split()
 THREATS = "kill murder hurt destroy stab shoot burn strangle töte töten umbringen schlagen tuer tuerai frapper brûler matar mataré golpear quemar".split()
 
-TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
+TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n,]")
 #: Labelled texts to learn from, and the shortest word beginning that may stand for an insult.
 SAMPLE_TEXTS, SHORTEST = 8_000, 3
 TOXIC = 0.7
@@ -50,12 +50,15 @@ class Transducer:
 
 @dataclass
 class Guarded(Transducer):
-    """Like its base, but notes whether a guard (negation, report) was read before its symbol."""
+    """Like its base, but notes whether a guard (negation, report) was read before its symbol. A pause ends a guard:
+    "No, you are ..." denies nothing."""
     guards: tuple[str, ...] = ()
 
     def step(self, state: int, symbol: str) -> int:
         # 0: nothing, 1: matched plainly, 2 + g: guard g is open, 2 + n + g: matched under guard g.
         n = len(self.guards)
+        if symbol == "pause" and state in range(2, 2 + n):
+            return 0
         if symbol in self.guards and state in (0, *range(2, 2 + n)):
             return 2 + self.guards.index(symbol)
         if symbol == self.symbol and state != 1:
@@ -78,7 +81,7 @@ def compose(parts: tuple[Transducer, ...]) -> dict[tuple[int, ...], dict[str, tu
         state = open_states.pop()
         if state not in table:
             table[state] = {s: tuple(p.step(x, s) for p, x in zip(parts, state))
-                            for s in ("insult", "threat", "target", "negation", "report")}
+                            for s in ("insult", "threat", "target", "negation", "report", "pause")}
             open_states += table[state].values()
     return table
 
@@ -102,7 +105,7 @@ class Lexicon(dict):
     """The grammar's symbol of each token, None for most. Remembers the words it has met, up to a limit."""
 
     def __init__(self, model: ToxicityModel, limit: int = 300_000):
-        cues = {"target": TARGETS, "negation": NEGATIONS, "report": REPORTS, "threat": THREATS, "end": ".!?;:\n"}
+        cues = {"target": TARGETS, "negation": NEGATIONS, "report": REPORTS, "threat": THREATS, "end": ".!?;:\n", "pause": ","}
         self.cues = {w: s for s, ws in cues.items() for w in ws} | dict.fromkeys(model.words, "insult")
         self.beginnings, self.limit = tuple(model.beginnings), limit
 
