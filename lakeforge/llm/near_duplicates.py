@@ -15,7 +15,9 @@ components of those links.
    signatures are compared. A first pass picks a spanning tree of each group of texts that look similar
    enough, not all its pairs, and checks the exact overlap of the bags along it.
 4. A second pass takes the bands whose texts still belong to different classes and checks every pair across
-   classes that can reach the threshold, so that no link which would join two classes is missed.
+   classes that can reach the threshold, so that no link which would join two classes is missed. It compares
+   signatures of eight times as many components, so texts that share a page template and little else are told
+   apart there, and neither listed as pairs nor compared word for word.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ from lakeforge.sources.tables import read_table
 _U = np.uint64
 BANDS, BAND_SIZE = 36, 7
 COMPONENTS = 256
+#: Components of the second pass's signatures, which keep two bits of each.
+FINE_COMPONENTS = 2048
 #: Text bytes handled at once inside a task.
 SLICE_BYTES = 1_000_000
 BLOCK_ROWS = 1000
@@ -105,6 +109,35 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["id", "shingles", "bag_1", "bag_2", "bands", "signature"])
 
 
+def fine_signatures(texts: pa.Array) -> np.ndarray:
+    """Signatures of ``FINE_COMPONENTS`` components, one line each: the first bit of all, then the second."""
+    best = bag_minhash(*shingle_counts(texts), len(texts), FINE_COMPONENTS).view(np.uint32)
+    hashed = mix(best.astype(np.uint64))
+    return np.concatenate([np.packbits((hashed & _U(bit)) > 0, axis=1) for bit in (1, 2)], axis=1)
+
+
+def _sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = np.asarray(pa.compute.binary_length(batch["text"])) + 4 * FINE_COMPONENTS
+        for start, end in text_slices(sizes, SLICE_BYTES):
+            signatures = fine_signatures(batch["text"].slice(start, end - start))
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].slice(start, end - start), pa.array([x.tobytes() for x in signatures], pa.binary())], ["id", "signature"])
+
+
+def agreement(signatures: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """The share of components in which each fine signature equals ``one``."""
+    first, second = np.split((signatures ^ one).view(np.uint64), 2, axis=1)
+    return 1 - np.bitwise_count(first | second).sum(axis=1, dtype=np.int64) / FINE_COMPONENTS
+
+
+def least_agreement(threshold: float) -> float:
+    """The agreement that all but about 0.1 % of the pairs at ``threshold`` reach. Different arrivals agree in both
+    bits one time in four."""
+    usual = threshold + (1 - threshold) / 4
+    return usual - 3 * (usual * (1 - usual) / FINE_COMPONENTS) ** 0.5
+
+
 def spanning_trees(alike: np.ndarray) -> list[tuple[int, int]]:
     """A spanning tree of each connected group of rows, given which pairs are alike."""
     open_rows, pairs = np.ones(len(alike), bool), []
@@ -122,7 +155,9 @@ def spanning_trees(alike: np.ndarray) -> list[tuple[int, int]]:
 
 def _candidates(least: float, all_pairs: bool):
     """Find pairs whose signatures agree in a share ``least`` of components: a spanning tree of each group
-    or, with ``all_pairs``, every pair of different classes."""
+    or, with ``all_pairs``, every pair of different classes by their fine signatures."""
+    agree = agreement if all_pairs else lambda signatures, one: (signatures == one).mean(axis=1)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, ["band", "left", "right"]):
             ids, own, known = (table[c].to_numpy() for c in ("id", "own", "class_id"))
@@ -131,7 +166,7 @@ def _candidates(least: float, all_pairs: bool):
             found = []
             for start, end in zip(bounds, bounds[1:]):
                 s, blocks, classes = signatures[start:end], own[start:end], known[start:end]
-                alike = np.stack([(s == x).mean(axis=1) >= least for x in s])
+                alike = np.stack([agree(s, x) >= least for x in s])
                 if blocks[0] != blocks[-1] or blocks.min() != blocks.max():
                     alike &= blocks[:, None] != blocks[None, :]
                 if all_pairs:
@@ -202,9 +237,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     classes = connected_components(likely)
     known = members.join(classes, "id", "left").withColumn("class_id", F.coalesce("component", "id"))
     split = known.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    known = known.join(split.where("low < high").select("band"), "band").drop("component")
-    spread = (threshold * (1 - threshold) / COMPONENTS) ** 0.5
-    rest = stored(linked(known, threshold - 3 * spread, True), "other_links")
+    known = stored(known.join(split.where("low < high").select("band"), "band").drop("component", "signature"), "split_bands")
+    fine = stored(needed.join(known.select("id").distinct(), "id", "left_semi")
+                  .mapInArrow(_sign_finely, "id bigint, signature binary"), "fine_signatures")
+    rest = stored(linked(known.join(fine, "id"), least_agreement(threshold), True), "other_links")
     classes = connected_components(likely.union(rest))
 
     of_bag = unique.join(classes, "id", "left").select(

@@ -58,6 +58,23 @@ def test_weighted_signatures_estimate_similarity():
         assert abs((a == b).mean() - less / more) < 0.05
 
 
+def test_fine_signatures_tell_templates_from_near_duplicates():
+    import numpy as np
+    import pyarrow as pa
+
+    def pages(shared, own, n):
+        return pa.array([" ".join([f"t{j}" for j in range(shared)] + [f"p{i}w{j}" for j in range(own)]) for i in range(n)])
+
+    def found(texts):
+        signatures = near_duplicates.fine_signatures(texts)
+        least = near_duplicates.least_agreement(0.8)
+        return sum(int((near_duplicates.agreement(signatures, x) >= least).sum()) - 1 for x in signatures) // 2
+
+    assert found(pages(344, 60, 400)) < 1000  # of 79,800 pairs, all at 340 / 460 = 0.74
+    assert found(pages(404, 50, 100)) > 4940 * 0.998  # of 4,950 pairs, all at 400 / 500 = 0.8
+    assert np.isclose(near_duplicates.agreement(near_duplicates.fine_signatures(pages(9, 0, 2)), near_duplicates.fine_signatures(pages(9, 0, 1))[0]), 1).all()
+
+
 def test_repeated_passages_are_near_duplicates(spark):
     rows = []
     for i, (more, less) in enumerate([(12, 11), (6, 5), (24, 23)] * 5):
