@@ -130,13 +130,24 @@ def notice_windows(docs: DataFrame, id_col: str, text_col: str, notices: list[tu
         return F.struct((2 * shared / (F.size(window) + F.size("known"))).alias("score"), shared.alias("shared"),
                         start.alias("start"), end.alias("end"))
 
-    def windows(hits):
-        starts = F.filter(at, lambda i: hit(hits, i) & ((i == 0) | ~hit(hits, F.greatest(i - 1, F.lit(0)))))
-        ends = F.filter(at, lambda i: hit(hits, i) & ~hit(hits, i + 1))
-        return _once(ends, lambda ends: F.flatten(F.transform(starts, lambda s: F.transform(
-            F.filter(ends, lambda e: (e - s + 1).between(F.col("least"), F.ceil(F.col("length") / share))), lambda e: scored(s, e)))))
-
-    best = F.array_max(_once(F.transform("grams", lambda g: F.array_contains("known", g)), windows))
+    longest = F.ceil(F.col("length") / share).cast("int")
+    # Every window lies in one of these stretches of twice the longest window; only those that share enough with the
+    # notice are searched. The n-th run of hits has the n-th start and end, and runs lie two apart or more, so a window
+    # that begins a run ends in one of the next longest / 2.
+    promising = F.transform(F.sequence(F.lit(0), F.size("grams") - 1, longest), lambda i: F.size(
+        F.array_intersect("known", F.slice("grams", i + 1, 2 * longest))) >= F.col("least"))
+    starts = lambda hits: F.filter(at, lambda i: hit(hits, i) & ((i == 0) | ~hit(hits, F.greatest(i - 1, F.lit(0)))))
+    ends = lambda hits: F.filter(at, lambda i: hit(hits, i) & ~hit(hits, i + 1))
+
+    def windows(starts, ends, promising):
+        def of(start, n):
+            runs = F.when(F.get(promising, F.floor(start / longest).cast("int")), F.floor(longest / 2) + 1).otherwise(0).cast("int")
+            fits = lambda end: (end - start + 1).between(F.col("least"), longest)
+            return F.transform(F.filter(F.slice(ends, n + 1, runs), fits), lambda end: scored(start, end))
+        return F.flatten(F.transform(starts, of))
+
+    hits = F.transform("grams", lambda g: F.array_contains("known", g))
+    best = F.array_max(_once(promising, lambda p: _once(hits, lambda h: _once(ends(h), lambda e: windows(starts(h), e, p)))))
     found = (met.select("id", F.xxhash64("grams").alias("text"), "license", best.alias("best")).groupBy("id", "text")
              .agg(F.collect_list(F.struct("best.shared", "best.score", "license", "best.start", "best.end")).alias("all"))
              .select("id", F.filter("all", lambda a: a["score"] >= threshold).alias("all")))

@@ -142,6 +142,13 @@ def test_notices_across_lines_and_inside_text(spark):
     assert {name for i, name in found if i in (1, 2, 3, 90)} == {"MIT", "GPL-3.0"} and not any(i == 3 for i, _ in found)
 
 
+def test_long_text_with_very_many_matching_words(spark):
+    spots = " ".join(f"of the Software x{i}" for i in range(100_000))
+    got = licenses.license_notices(docs(spark, [(1, spots + "\n" + dict(licenses.FULL_TEXTS)["ISC"] + " " + spots, "s", "en"),
+                                                (2, spots, "s", "en")])).collect()
+    assert [(r.doc_id, r.license) for r in got] == [(1, "ISC")]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 7 + 1), f"s{i % 3}" if i % 10 else None, "en") for i in range(3000)] + [(-1, None, "empty", None), (-2, "a b c", "s0", None)]
     plan = mixing.mix_plan(docs(spark, rows)).collect()
