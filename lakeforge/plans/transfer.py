@@ -66,6 +66,19 @@ def checked_extract(df: DataFrame) -> DataFrame:
     return normalize_decimals(df)
 
 
+def export_to_parquet(products: DataFrame, target: str) -> DataFrame:
+    """Replace the Parquet export at ``target``; products that would lose digits leave the last export as it was."""
+    return replace_parquet(checked_extract(products), target)
+
+
+def append_to_catalog(products: DataFrame, namespace: str, table: str) -> DataFrame:
+    """Append all products to a catalog table, made if absent; nothing is appended if one would lose digits."""
+    extract = checked_extract(products)
+    qualified = ensure_catalog_table(products.sparkSession, namespace, table, extract.schema)
+    extract.write.insertInto(qualified)
+    return products.sparkSession.table(qualified)
+
+
 # ---------------------------------------------------------------- registered jobs
 
 def decimal_precision_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -77,19 +90,14 @@ def decimal_precision_violations(spark: SparkSession, root: str) -> DataFrame:
 def shop_products_to_parquet(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Replace the Parquet export of the product table (decimals as decimal(13,2))."""
     use_utc(spark)
-    extract = checked_extract(read_table(spark, root, "shop_products"))
-    return replace_parquet(extract, target or work_path(spark, "shop_products_export"))
+    return export_to_parquet(read_table(spark, root, "shop_products"), target or work_path(spark, "shop_products_export"))
 
 
 def shop_products_to_catalog(spark: SparkSession, root: str, namespace: str = "shop",
                              table: str | None = None) -> DataFrame:
     """Append a full product extract to a catalog table, creating namespace and table when absent."""
     use_utc(spark)
-    extract = checked_extract(read_table(spark, root, "shop_products"))
-    name = table or f"products_{uuid.uuid4().hex[:12]}"
-    qualified = ensure_catalog_table(spark, namespace, name, extract.schema)
-    extract.write.insertInto(qualified)
-    return spark.table(qualified)
+    return append_to_catalog(read_table(spark, root, "shop_products"), namespace, table or f"products_{uuid.uuid4().hex[:12]}")
 
 
 def import_product_csv(spark: SparkSession, csv_path: str, parquet_path: str, target: str,
