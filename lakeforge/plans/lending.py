@@ -9,6 +9,8 @@ square of a reader's loans, so readers are split at ``BUSY_READER`` books:
   instead of books. Of each class only its first few books can be anyone's best, since ties go to the lower id.
 
 A book's best partners are then among its pairs from ordinary readers and the best of its class.
+
+There are many more pairs than loans, so pairs are spread over tasks by their own number, not by the size of the loans.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from lakeforge.sources.tables import read_table
 
 #: Books above which a reader's pairs are counted by class, and members of a group whose pairs one task makes.
 BUSY_READER, BLOCK = 300, 300
+#: Pairs that a task makes or counts, and tasks that share the readers of one book.
+TASK_PAIRS, SHARES = 1_000_000, 32
 
 
 def with_group_size(members: DataFrame, group: str) -> DataFrame:
@@ -31,20 +35,22 @@ def with_group_size(members: DataFrame, group: str) -> DataFrame:
 
 
 def pair_counts(members: DataFrame, group: str, item: str) -> DataFrame:
-    """(item, other, n): in how many groups both are members, for every pair with ``item <= other``.
+    """(item, other, n): in how many groups both are members, seen from either; an item is also paired with itself.
 
     ``members`` holds each (group, item) once, with the group's ``size``. A large group is cut into blocks: a task
-    pairs one block with the whole group, so its pairs are made by many tasks.
+    pairs one block with the whole group, so its pairs are made by many tasks. Pairs are counted for shares of the
+    groups first, so an item of very many groups isn't left to one task. All pairs of an item end in one partition.
     """
+    tasks = max(8, (members.agg(F.sum("size")).first()[0] or 0) // TASK_PAIRS)
     blocks = F.ceil(F.col("size") / BLOCK)
     left = members.select(group, F.col(item).alias("item"), F.pmod(F.xxhash64(item), blocks).alias("block"))
     right = members.select(group, F.col(item).alias("other"), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"))
-    return (left.join(right, [group, "block"]).where("item <= other")
-            .groupBy("item", "other").agg(F.count(F.lit(1)).alias("n")))
-
-
-def both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.unionByName(pairs.where("item <> other").select(F.col("other").alias("item"), F.col("item").alias("other"), "n"))
+    shares = (left.repartition(tasks, group, "block").join(right.repartition(tasks, group, "block"), [group, "block"])
+              .where("item <= other").select("item", "other", F.pmod(F.xxhash64(group), F.lit(SHARES)).cast("int").alias("share"))
+              .repartition(tasks, "item", "share").groupBy("item", "other", "share").agg(F.count(F.lit(1)).alias("n")))
+    there, back = F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+    return (shares.select(F.explode(F.when(F.col("item") == F.col("other"), F.array(there)).otherwise(F.array(there, back))).alias("pair"), "n")
+            .select("pair.*", "n").repartition(tasks, "item").groupBy("item", "other").agg(F.sum("n").alias("n")))
 
 
 def best(rows: DataFrame, key: str, n: int, *order) -> DataFrame:
@@ -58,7 +64,7 @@ def lent_together(lent: DataFrame, k: int = 5, busy_reader: int = BUSY_READER) -
     ``lent`` holds each (reader_id, book_id) once. Books without a partner are absent.
     """
     lent = materialize(with_group_size(lent, "reader_id"), "lent")
-    usual = both_ways(pair_counts(lent.where(F.col("size") <= busy_reader), "reader_id", "book_id")).where("item <> other")
+    usual = pair_counts(lent.where(F.col("size") <= busy_reader), "reader_id", "book_id").where("item <> other")
 
     busy = lent.where(F.col("size") > busy_reader).select("reader_id", "book_id")
     readers = ["readers", "mark", "second_mark"]  # tell sets of readers apart
@@ -68,7 +74,8 @@ def lent_together(lent: DataFrame, k: int = 5, busy_reader: int = BUSY_READER) -
     classes = sets.groupBy(*readers).agg(F.min("book_id").alias("class"))
     books = materialize(sets.join(classes, readers).select("book_id", "class"), "book_classes")
     borrowed = busy.join(books.where("book_id = class"), "book_id").select("reader_id", "class")
-    shared = materialize(both_ways(pair_counts(with_group_size(borrowed, "reader_id"), "reader_id", "class")), "class_pairs")
+    borrowed = materialize(with_group_size(borrowed, "reader_id"), "borrowed_classes")
+    shared = materialize(pair_counts(borrowed, "reader_id", "class"), "class_pairs")
 
     # One more than k, since a book is itself among the best of its class.
     first = best(books, "class", k + 1, "book_id").select(F.col("class").alias("other"), F.col("book_id").alias("other_book_id"))
@@ -82,8 +89,10 @@ def lent_together(lent: DataFrame, k: int = 5, busy_reader: int = BUSY_READER) -
     from_usual = (usual.join(mine, "item", "left").join(theirs, "other", "left").join(more, ["item_class", "other_class"], "left")
                   .select(F.col("item").alias("book_id"), F.col("other").alias("other_book_id"),
                           (F.col("n") + F.coalesce("more", F.lit(0))).alias("n")))
-    # A pair found both ways counts in full only among the usual ones.
-    pairs = from_usual.union(from_busy).groupBy("book_id", "other_book_id").agg(F.max("n").alias("common_readers"))
+    # A pair found both ways counts in full only among the usual ones. One that isn't among the best of those can't
+    # be with its lower count from busy readers either.
+    order = F.desc("n"), "other_book_id"
+    pairs = best(from_usual, "book_id", k, *order).drop("rank").union(from_busy).groupBy("book_id", "other_book_id").agg(F.max("n").alias("common_readers"))
     return best(pairs, "book_id", k, F.desc("common_readers"), "other_book_id").select(
         "book_id", "rank", "other_book_id", "common_readers")
 

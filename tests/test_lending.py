@@ -1,6 +1,7 @@
 """Books lent together against SQL over the tables and against a count of all pairs."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from lakeforge.plans import lending
 from tests.conftest import assert_same_rows
@@ -52,3 +53,11 @@ def test_a_reader_of_ten_thousand_books(spark):
 
 def test_no_loans_and_single_loans(spark):
     assert suggestions(spark, []) == {} == suggestions(spark, [(1, 1), (2, 2)])
+
+
+def test_tasks_grow_with_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(lending, "TASK_PAIRS", 1_000)
+    lent = spark.createDataFrame([(r, 40 * r + b) for r in range(50) for b in range(40)], "reader_id bigint, book_id bigint")
+    pairs = lending.pair_counts(lending.with_group_size(lent, "reader_id"), "reader_id", "book_id")
+    sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50 * 40 * 40 and max(sizes) < 4_000
