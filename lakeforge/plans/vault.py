@@ -8,7 +8,8 @@ closes that row. Loads are idempotent: keys, pairs and unchanged values already
 in the vault add nothing.
 
 Every step is a partial aggregation or an anti join on hash keys, so a customer
-with a third of all orders costs no more than any other key.
+with a third of all orders costs no more than any other key. Hash keys are long
+and don't compress well, so they are made after rows are shuffled by them.
 """
 
 from __future__ import annotations
@@ -66,48 +67,56 @@ def load_time(as_of: dt.datetime | None) -> Column:
     return F.lit((as_of or DEFAULT_AS_OF).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
-# Columns of the stored tables and the key that their rows are bucketed by.
+# Columns of the stored tables and the key that their rows are bucketed by. Links are beside their order in its hub
+# and satellite, so they are checked and read back per order without a shuffle.
 TABLES = {
     "hub": ("hub string, business_key string, hash_key string, record_source string, load_date timestamp_ntz", "hash_key"),
     "sat": ("satellite string, hash_key string, value string, load_date timestamp_ntz", "hash_key"),
-    "link": ("link string, link_hash string, order_hashkey string, other_hashkey string, load_date timestamp_ntz", "link_hash"),
+    "link": ("link string, link_hash string, order_hashkey string, other_hashkey string, load_date timestamp_ntz", "order_hashkey"),
 }
 
 
 class Vault:
     """A vault stored as one bucketed Parquet table per hub, satellite and link under ``root``.
 
-    The number of buckets is fixed when the vault is created and kept beside its tables; a later ``buckets`` has
-    no effect. Spark plans by buckets only for tables in its catalog, so each table is entered there when first
+    The number of buckets and the key of the links' buckets are fixed when the vault is created and kept beside its
+    tables; a later ``buckets`` has no effect. Spark plans by buckets only for tables in its catalog, so each table is entered there when first
     used; a catalog that forgets them between sessions is filled again from ``root``.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
         self.spark, self.root = spark, root.rstrip("/")
         layout = f"{self.root}/layout"
+        self.keys = {kind: key for kind, (_, key) in TABLES.items()}
         try:
-            self.buckets = spark.read.parquet(layout).first()["buckets"]
+            stored = spark.read.parquet(layout).first().asDict()
+            self.buckets = stored["buckets"]
+            self.keys["link"] = stored.get("link_key", "link_hash")  # older vaults don't name it
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             self.buckets = buckets
-            spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(layout)
+            spark.range(1).select(F.lit(buckets).alias("buckets"), F.lit(self.keys["link"]).alias("link_key")).write.parquet(layout)
 
     def table(self, kind: str, name: str) -> str:
         """The catalog name of a vault table; an empty one is created if need be."""
         found = f"vault_{kind}_{name}_{hashlib.md5(self.root.encode()).hexdigest()[:12]}"
         if not self.spark.catalog.tableExists(found):
-            columns, key = TABLES[kind]
-            self.spark.sql(f"CREATE TABLE {found} ({columns}) USING parquet CLUSTERED BY ({key}) "
+            self.spark.sql(f"CREATE TABLE {found} ({TABLES[kind][0]}) USING parquet OPTIONS (compression 'zstd') "
+                           f"CLUSTERED BY ({self.keys[kind]}) "
                            f"INTO {self.buckets} BUCKETS LOCATION '{self.root}/{kind}_{name}'")
         return found
 
     def read(self, kind: str, name: str, columns: list[str]) -> DataFrame:
         return self.spark.table(self.table(kind, name)).select(*columns)
 
-    def at_buckets(self, kind: str, rows: DataFrame) -> DataFrame:
-        """``rows`` in one partition per bucket: joins with stored rows and appends need no other shuffle."""
-        return rows.repartition(self.buckets, TABLES[kind][1])
+    def at_buckets(self, kind: str, rows: DataFrame, hashes: dict[str, Column] | None = None) -> DataFrame:
+        """``rows`` in one partition per bucket: joins with stored rows and appends need no other shuffle.
+
+        The columns ``hashes`` are added after the shuffle, even if one of them is the key of the buckets.
+        """
+        hashes, key = hashes or {}, self.keys[kind]
+        return rows.repartition(self.buckets, hashes.get(key, F.col(key))).withColumns(hashes)
 
     def append(self, kind: str, name: str, rows: DataFrame) -> None:
         rows.write.insertInto(self.table(kind, name))
@@ -116,7 +125,7 @@ class Vault:
 # ---------------------------------------------------------------- hubs
 
 def hub_candidates(tables: dict[str, DataFrame], hub: str) -> DataFrame:
-    """Distinct business keys of a hub with the first source table that holds each.
+    """Distinct business keys of a hub (``_key``) with the rank of the first source table that holds each.
 
     Keys are grouped in their stored type with an integer source rank, so the
     aggregation is a hash aggregation; text and hashes are made per distinct key.
@@ -128,17 +137,16 @@ def hub_candidates(tables: dict[str, DataFrame], hub: str) -> DataFrame:
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    names = F.array(*[F.lit(s.table) for s in sources])
-    return (union.groupBy("_key").agg(F.min("_rank").alias("_rank"))
-            .select(F.col("_key").cast("string").alias("business_key"),
-                    F.element_at(names, F.col("_rank") + 1).alias("record_source")))
+    return union.groupBy("_key").agg(F.min("_rank").alias("_rank"))
 
 
 def new_hub_rows(vault: Vault, tables: dict[str, DataFrame], hub: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Business keys that the hub doesn't hold yet."""
-    keys = vault.at_buckets("hub", hub_candidates(tables, hub).withColumn("hash_key", F.md5("business_key")))
+    keys = vault.at_buckets("hub", hub_candidates(tables, hub), {"hash_key": F.md5(key_text("_key"))})
+    source = F.element_at(F.array(*[F.lit(s.table) for s in HUB_SOURCES[hub]]), F.col("_rank") + 1)
     return (keys.join(vault.read("hub", hub, ["hash_key"]), "hash_key", "left_anti")
-            .select(F.lit(hub).alias("hub"), "business_key", "hash_key", "record_source", load_time(as_of).alias("load_date")))
+            .select(F.lit(hub).alias("hub"), key_text("_key").alias("business_key"), "hash_key",
+                    source.alias("record_source"), load_time(as_of).alias("load_date")))
 
 
 def load_hubs(vault: Vault, tables: dict[str, DataFrame], as_of: dt.datetime | None = None) -> None:
@@ -152,8 +160,7 @@ def load_hubs(vault: Vault, tables: dict[str, DataFrame], as_of: dt.datetime | N
 def satellite_snapshot(tables: dict[str, DataFrame], satellite: str) -> DataFrame:
     table, key, attr = SATELLITE_SOURCES[satellite]
     rows = tables[table].where(F.col(key).isNotNull() & F.col(attr).isNotNull())
-    return (rows.groupBy(F.col(key).alias("_key")).agg(F.min(F.col(attr).cast("string")).alias("value"))
-            .select(F.md5(key_text("_key")).alias("hash_key"), "value"))
+    return rows.groupBy(F.col(key).alias("_key")).agg(F.min(F.col(attr).cast("string")).alias("value"))
 
 
 def satellite_history(stored: DataFrame) -> DataFrame:
@@ -184,7 +191,8 @@ def load_satellites(vault: Vault, tables: dict[str, DataFrame], as_of: dt.dateti
     for sat in SATELLITE_SOURCES:
         when = load_time(as_of)
         stored = vault.read("sat", sat, ["satellite", "hash_key", "value", "load_date"])
-        snap = (vault.at_buckets("sat", satellite_snapshot(tables, sat)).join(open_values(stored), "hash_key", "left")
+        snap = (vault.at_buckets("sat", satellite_snapshot(tables, sat), {"hash_key": F.md5(key_text("_key"))})
+                .join(open_values(stored), "hash_key", "left")
                 .where(F.col("_open_value").isNull() | (F.col("_open_value") != F.col("value"))))
         when = F.when(F.col("_open_since") >= when, F.raise_error(F.lit(
             f"satellite {sat}: this load is not later than the last change of a key"))).otherwise(when)
@@ -239,18 +247,23 @@ GROUP BY satellite, business_key
 # ---------------------------------------------------------------- links
 
 def link_candidates(tables: dict[str, DataFrame], link: str) -> DataFrame:
+    """Distinct pairs of an order's key (``_o``) and the other key (``_x``)."""
     table, order_key, other_key, _ = LINK_SOURCES[link]
-    pairs = (tables[table].where(F.col(order_key).isNotNull() & F.col(other_key).isNotNull())
-             .select(F.col(order_key).alias("_o"), F.col(other_key).alias("_x")).distinct()
-             .select(F.col("_o").cast("string").alias("_o"), F.col("_x").cast("string").alias("_x")))
-    return pairs.select(F.md5(F.concat(F.col("_o"), F.lit("|"), F.col("_x"))).alias("link_hash"),
-                        F.md5("_o").alias("order_hashkey"), F.md5("_x").alias("other_hashkey"))
+    return (tables[table].where(F.col(order_key).isNotNull() & F.col(other_key).isNotNull())
+            .select(F.col(order_key).alias("_o"), F.col(other_key).alias("_x")).distinct())
 
 
 def new_link_rows(vault: Vault, tables: dict[str, DataFrame], link: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Key pairs that the link doesn't hold yet."""
-    pairs = vault.at_buckets("link", link_candidates(tables, link))
-    return (pairs.join(vault.read("link", link, ["link_hash"]), "link_hash", "left_anti")
+    """Key pairs that the link doesn't hold yet.
+
+    Pairs meet the stored links of their order, since a join by more than the key of the buckets would shuffle both.
+    """
+    pairs = vault.at_buckets("link", link_candidates(tables, link), {
+        "link_hash": F.md5(F.concat(key_text("_o"), F.lit("|"), key_text("_x"))),
+        "order_hashkey": F.md5(key_text("_o")), "other_hashkey": F.md5(key_text("_x"))})
+    known = (vault.read("link", link, ["order_hashkey", "link_hash"])
+             .groupBy("order_hashkey").agg(F.collect_set("link_hash").alias("_known")))
+    return (pairs.join(known, "order_hashkey", "left").where("_known is null or not array_contains(_known, link_hash)")
             .select(F.lit(link).alias("link"), "link_hash", "order_hashkey", "other_hashkey", load_time(as_of).alias("load_date")))
 
 

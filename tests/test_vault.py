@@ -1,6 +1,8 @@
 import datetime as dt
+import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeforge.plans import vault as V
 from tests.conftest import assert_same_rows, exchanges_above_scans, plan_of
@@ -94,3 +96,20 @@ def test_a_forgotten_catalog_finds_the_vault_again(spark, tmp_path):
     again = V.Vault(spark, root, buckets=5)
     assert again.buckets == 3 and again.read("hub", "orders", ["hash_key"]).distinct().count() == 20
     assert again.read("hub", "orders", ["hash_key"]).where("hash_key = 'h7'").count() == 1
+
+
+def test_hash_keys_are_made_after_the_shuffle(spark, data_root, tmp_path):
+    vault, tables = V.Vault(spark, str(tmp_path / "vault")), V._sources(spark, data_root)
+    for rows in (V.new_link_rows(vault, tables, "order_product"), V.new_hub_rows(vault, tables, "orders")):
+        first = plan_of(rows).split("REPARTITION_BY_NUM")
+        assert len(first) == 2 and " AS order_hashkey" not in first[1] and " AS hash_key" not in first[1]
+
+
+def test_a_vault_with_links_bucketed_by_their_own_hash(spark, data_root, tmp_path):
+    root = str(tmp_path / "vault")
+    spark.range(1).select(F.lit(8).alias("buckets")).write.parquet(root + "/layout")
+    first = V.vault_links(spark, data_root, root).count()
+    assert V.Vault(spark, root).keys["link"] == "link_hash"
+    assert V.vault_links(spark, data_root, root).count() == first > 0
+    V.vault_hubs(spark, data_root, root)
+    assert not [r for r in V.integrity_violations(V.Vault(spark, root)).collect() if r.table_name.startswith("link")]
