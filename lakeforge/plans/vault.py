@@ -74,6 +74,8 @@ TABLES = {
     "sat": ("satellite string, hash_key string, value string, load_date timestamp_ntz", "hash_key"),
     "link": ("link string, link_hash string, order_hashkey string, other_hashkey string, load_date timestamp_ntz", "order_hashkey"),
 }
+#: Rows of the largest source for which a new vault has a bucket. One task loads, checks or reads a bucket.
+BUCKET_ROWS = 1_000_000
 
 
 class Vault:
@@ -356,9 +358,9 @@ def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def open_vault(spark: SparkSession, vault_root: str | None, tables: dict[str, DataFrame]) -> Vault:
-    """The vault at ``vault_root``, or a new one with a bucket for every four file splits of the largest source."""
-    splits = tables["lineitem"].rdd.getNumPartitions()
-    return Vault(spark, vault_root or work_path(spark, "vault"), min(100_000, max(8, splits // 4)))
+    """The vault at ``vault_root``, or a new one with a bucket for every ``BUCKET_ROWS`` rows of the largest source."""
+    rows = tables["lineitem"].count()
+    return Vault(spark, vault_root or work_path(spark, "vault"), min(100_000, max(8, rows // BUCKET_ROWS)))
 
 
 def vault_hubs(spark: SparkSession, root: str, vault_root: str | None = None,

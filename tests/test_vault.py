@@ -105,6 +105,12 @@ def test_hash_keys_are_made_after_the_shuffle(spark, data_root, tmp_path):
         assert len(first) == 2 and " AS order_hashkey" not in first[1] and " AS hash_key" not in first[1]
 
 
+def test_buckets_grow_with_the_sources(spark, data_root, monkeypatch):
+    tables = V._sources(spark, data_root)
+    monkeypatch.setattr(V, "BUCKET_ROWS", tables["lineitem"].count() // 20)
+    assert V.open_vault(spark, None, tables).buckets >= 20
+
+
 def test_a_vault_with_links_bucketed_by_their_own_hash(spark, data_root, tmp_path):
     root = str(tmp_path / "vault")
     spark.range(1).select(F.lit(8).alias("buckets")).write.parquet(root + "/layout")
