@@ -311,17 +311,39 @@ def order_view(vault: Vault) -> DataFrame:
 
 # ---------------------------------------------------------------- integrity
 
+def packed(col: str) -> Column:
+    """A hash key in half its bytes, for shuffles. Other text stays different from any hash key and from other text."""
+    return F.when(F.col(col).rlike("^[0-9a-f]{32}\\z"), F.unhex(col)).otherwise(
+        F.encode(F.concat(F.col(col), F.lit("-" * 17)), "UTF-8"))
+
+
+def unpacked(col: str) -> Column:
+    """The text that ``packed`` was given."""
+    c = F.col(col)
+    text = F.decode(c, "UTF-8")
+    return F.when(F.octet_length(c) == 16, F.lower(F.hex(c))).otherwise(F.left(text, F.length(text) - 17))
+
+
+def _report(rows: DataFrame, table: str, rule: str, key: str | Column) -> DataFrame:
+    key = F.col(key) if isinstance(key, str) else key
+    return rows.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule_name"), key.alias("hash_key"))
+
+
 def _dupes(df: DataFrame, table: str, rule: str, key: list[str], report: str = "hash_key") -> DataFrame:
-    clash = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    return df.join(clash, key, "left_semi").select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule_name"), F.col(report).alias("hash_key"))
+    """The ``report`` of all rows that share their ``key``; keys with a null don't clash."""
+    alike = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    return _report(df.select(*{*key, report}).dropna(subset=key).withColumn("_n", alike).where("_n > 1"), table, rule, report)
+
+
+def _repeated(df: DataFrame, table: str, rule: str, key: str) -> DataFrame:
+    """Hash keys ``key`` on more than one row, for tables that aren't bucketed by it."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(packed(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    return _report(counts.where("_n > 1"), table, rule, unpacked("_key"))
 
 
-def _missing(df: DataFrame, col: str, hub: DataFrame, table: str) -> DataFrame:
-    keys = hub.select(F.col("hash_key").alias(col))
-    return (df.select(col).distinct().join(keys, col, "left_anti")
-            .select(F.lit(table).alias("table_name"), F.lit("missing_in_hub").alias("rule_name"),
-                    F.col(col).alias("hash_key")))
+def _missing(keys: DataFrame, hub: DataFrame, table: str) -> DataFrame:
+    """Of the distinct ``hash_key`` in ``keys``, those that the hub doesn't hold."""
+    return _report(keys.join(hub.select("hash_key"), "hash_key", "left_anti"), table, "missing_in_hub", "hash_key")
 
 
 def integrity_violations(vault: Vault) -> DataFrame:
@@ -333,13 +355,14 @@ def integrity_violations(vault: Vault) -> DataFrame:
     for s in SATELLITE_SOURCES:
         df = satellite_history(vault.read("sat", s, ["satellite", "hash_key", "value", "load_date"]))
         parts += [_dupes(df, f"sat_{s}", "duplicate_key", ["hash_key", "load_date"]),
-                  _missing(df, "hash_key", hubs[s], f"sat_{s}")]
+                  _missing(df.select("hash_key").distinct(), hubs[s], f"sat_{s}")]
     for link, (_, _, _, other_hub) in LINK_SOURCES.items():
         df = vault.read("link", link, LINK_COLUMNS)
-        parts += [_dupes(df, f"link_{link}", "duplicate_link_hash", ["link_hash"], "link_hash"),
+        orders = df.select(F.col("order_hashkey").alias("hash_key")).distinct()
+        others = df.select(packed("other_hashkey").alias("_key")).distinct().select(unpacked("_key").alias("hash_key"))
+        parts += [_repeated(df, f"link_{link}", "duplicate_link_hash", "link_hash"),
                   _dupes(df, f"link_{link}", "duplicate_pair", ["order_hashkey", "other_hashkey"], "link_hash"),
-                  _missing(df, "order_hashkey", hubs["orders"], f"link_{link}"),
-                  _missing(df, "other_hashkey", hubs[other_hub], f"link_{link}")]
+                  _missing(orders, hubs["orders"], f"link_{link}"), _missing(others, hubs[other_hub], f"link_{link}")]
     return _union(parts).distinct()
 
 

@@ -98,6 +98,40 @@ def test_a_forgotten_catalog_finds_the_vault_again(spark, tmp_path):
     assert again.read("hub", "orders", ["hash_key"]).where("hash_key = 'h7'").count() == 1
 
 
+def test_every_broken_rule_is_reported(spark, tmp_path):
+    # Hash keys made up for the test: real ones, other text, and one that is missing.
+    vault, day = V.Vault(spark, str(tmp_path / "vault")), V.load_time(None)
+    h = [hashlib.md5(str(i).encode()).hexdigest() for i in range(9)]
+
+    def add(kind, name, columns, rows):
+        made = spark.createDataFrame(rows, columns).withColumn("load_date", day)
+        vault.append(kind, name, vault.at_buckets(kind, made))
+
+    hub = "hub string, business_key string, hash_key string, record_source string"
+    add("hub", "orders", hub, [("orders", "1", h[1], "o"), ("orders", "2", h[2], "o"), ("orders", "2", "odd", "o"), ("orders", "3", h[1], "o")])
+    add("hub", "products", hub, [("products", "5", h[5], "p"), ("products", None, "sixteen letters.", "p"), ("products", None, h[6], "p")])
+    add("sat", "orders", "satellite string, hash_key string, value string", [("orders", h[2], "a"), ("orders", h[2], "b"), ("orders", h[7], "a")])
+    add("link", "order_product", "link string, link_hash string, order_hashkey string, other_hashkey string", [
+        ("l", "x" * 16, h[1], h[5]), ("l", "x" * 16, h[2], "sixteen letters."), ("l", h[3], h[2], h[8]), ("l", h[4], h[2], h[8]),
+        ("l", h[5], "é", "no such key"), ("l", None, h[1], None), ("l", None, h[1], None)])
+    assert {tuple(r) for r in V.integrity_violations(vault).collect()} == {
+        ("hub_orders", "duplicate_hash_key", h[1]), ("hub_orders", "duplicate_business_key", h[2]),
+        ("hub_orders", "duplicate_business_key", "odd"), ("sat_orders", "duplicate_key", h[2]), ("sat_orders", "missing_in_hub", h[7]),
+        ("link_order_product", "duplicate_link_hash", "x" * 16), ("link_order_product", "duplicate_pair", h[3]),
+        ("link_order_product", "duplicate_pair", h[4]), ("link_order_product", "missing_in_hub", h[8]),
+        ("link_order_product", "missing_in_hub", "é"), ("link_order_product", "missing_in_hub", "no such key"),
+        ("link_order_product", "missing_in_hub", None)}
+
+
+def test_links_are_read_and_checked_per_order_without_a_shuffle(spark, data_root, tmp_path):
+    vault = V.load_vault(spark, data_root, str(tmp_path / "vault"), None)
+    links = vault.read("link", "order_product", V.LINK_COLUMNS)
+    orders = links.select(F.col("order_hashkey").alias("hash_key")).distinct()
+    for rows in (V._dupes(links, "l", "r", ["order_hashkey", "other_hashkey"], "link_hash"),
+                 V._missing(orders, vault.read("hub", "orders", ["hash_key"]).hint("merge"), "l")):
+        assert "Exchange" not in plan_of(rows) and rows.count() == 0
+
+
 def test_hash_keys_are_made_after_the_shuffle(spark, data_root, tmp_path):
     vault, tables = V.Vault(spark, str(tmp_path / "vault")), V._sources(spark, data_root)
     for rows in (V.new_link_rows(vault, tables, "order_product"), V.new_hub_rows(vault, tables, "orders")):
